@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.plans import approximate, feed, localisation, people, quality, series, titles
 from marquee.plans import described_reports as described
 from marquee.plans import menu_reports as menu
 from marquee.plans.report_files import write_report
@@ -118,3 +119,225 @@ def run_popular_by_genre(spark: SparkSession, root: str) -> DataFrame:
     c = Catalogue(spark, root)
     return _written(spark, "popular_by_genre",
                     described.popular_by_genre(c.title_basics, c.title_ratings))
+
+
+# Title, genre and rating statistics.
+
+
+def run_rated_titles(spark: SparkSession, root: str) -> DataFrame:
+    c = Catalogue(spark, root)
+    return titles.rated_titles(c.title_basics, c.title_ratings)
+
+
+def run_titles_per_type_and_year(spark: SparkSession, root: str) -> DataFrame:
+    return titles.titles_per_type_and_year(Catalogue(spark, root).title_basics)
+
+
+def run_genre_statistics(spark: SparkSession, root: str) -> DataFrame:
+    c = Catalogue(spark, root)
+    return titles.genre_statistics(c.title_basics, c.title_ratings)
+
+
+def run_genre_pair_counts(spark: SparkSession, root: str) -> DataFrame:
+    return titles.genre_pair_counts(Catalogue(spark, root).title_basics)
+
+
+def run_runtime_stats_by_type(spark: SparkSession, root: str) -> DataFrame:
+    return titles.runtime_stats_by_type(Catalogue(spark, root).title_basics)
+
+
+def run_adult_share_by_genre(spark: SparkSession, root: str) -> DataFrame:
+    return titles.adult_share_by_genre(Catalogue(spark, root).title_basics)
+
+
+def run_decade_genre_share(spark: SparkSession, root: str) -> DataFrame:
+    return titles.decade_genre_share(Catalogue(spark, root).title_basics)
+
+
+def run_weighted_top_titles(spark: SparkSession, root: str) -> DataFrame:
+    c = Catalogue(spark, root)
+    return titles.weighted_top_titles(c.title_basics, c.title_ratings)
+
+
+def run_vote_count_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return titles.vote_count_histogram(Catalogue(spark, root).title_ratings)
+
+
+# Series and episodes.
+
+def run_season_episode_counts(spark: SparkSession, root: str) -> DataFrame:
+    return series.season_episode_counts(Catalogue(spark, root).title_episode)
+
+
+def run_series_summary(spark: SparkSession, root: str) -> DataFrame:
+    c = Catalogue(spark, root)
+    return series.series_summary(c.title_episode, c.title_basics, c.title_ratings)
+
+
+def run_episode_number_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return series.episode_number_gaps(Catalogue(spark, root).title_episode)
+
+
+def run_best_episode_per_series(spark: SparkSession, root: str) -> DataFrame:
+    c = Catalogue(spark, root)
+    return series.best_episode_per_series(c.title_episode, c.title_ratings, c.title_basics)
+
+
+def run_season_rating_trend(spark: SparkSession, root: str) -> DataFrame:
+    c = Catalogue(spark, root)
+    return series.season_rating_trend(c.title_episode, c.title_ratings)
+
+
+def run_series_episode_guide(spark: SparkSession, root: str) -> DataFrame:
+    c = Catalogue(spark, root)
+    return series.series_episode_guide(c.title_episode, c.title_basics)
+
+
+# People and credits.
+
+def run_person_filmography(spark: SparkSession, root: str) -> DataFrame:
+    c = Catalogue(spark, root)
+    return people.person_filmography(c.title_principals, c.name_basics, c.title_basics)
+
+
+def run_most_credited_people(spark: SparkSession, root: str) -> DataFrame:
+    c = Catalogue(spark, root)
+    return people.most_credited_people(c.title_principals, c.name_basics)
+
+
+def run_director_rating_summary(spark: SparkSession, root: str) -> DataFrame:
+    c = Catalogue(spark, root)
+    return people.director_rating_summary(c.title_principals, c.title_ratings, c.name_basics)
+
+
+def run_career_span_per_person(spark: SparkSession, root: str) -> DataFrame:
+    c = Catalogue(spark, root)
+    return people.career_span_per_person(c.title_principals, c.title_basics)
+
+
+def run_cast_size_by_title_type(spark: SparkSession, root: str) -> DataFrame:
+    c = Catalogue(spark, root)
+    return people.cast_size_by_title_type(c.title_principals, c.title_basics)
+
+
+def run_profession_counts(spark: SparkSession, root: str) -> DataFrame:
+    return people.profession_counts(Catalogue(spark, root).name_basics)
+
+
+def run_known_for_resolution(spark: SparkSession, root: str) -> DataFrame:
+    c = Catalogue(spark, root)
+    return people.known_for_resolution(c.name_basics, c.title_basics)
+
+
+def run_namesake_people(spark: SparkSession, root: str) -> DataFrame:
+    return people.namesake_people(Catalogue(spark, root).name_basics)
+
+
+def run_character_names(spark: SparkSession, root: str) -> DataFrame:
+    return people.character_names(Catalogue(spark, root).title_principals)
+
+
+def run_most_played_characters(spark: SparkSession, root: str) -> DataFrame:
+    return people.most_played_characters(Catalogue(spark, root).title_principals)
+
+
+def run_people_age_at_release(spark: SparkSession, root: str) -> DataFrame:
+    c = Catalogue(spark, root)
+    return people.people_age_at_release(c.title_principals, c.name_basics, c.title_basics)
+
+
+# Localised names.
+
+def run_title_counts_by_region(spark: SparkSession, root: str) -> DataFrame:
+    return localisation.title_counts_by_region(Catalogue(spark, root).title_akas)
+
+
+def run_localisation_coverage(spark: SparkSession, root: str) -> DataFrame:
+    c = Catalogue(spark, root)
+    return localisation.localisation_coverage(c.title_basics, c.title_akas)
+
+
+def run_region_language_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return localisation.region_language_matrix(Catalogue(spark, root).title_akas)
+
+
+def run_title_word_search(spark: SparkSession, root: str) -> DataFrame:
+    c = Catalogue(spark, root)
+    return localisation.title_word_search(c.title_basics, c.title_akas)
+
+
+def run_original_title_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    c = Catalogue(spark, root)
+    return localisation.original_title_mismatch(c.title_basics, c.title_akas)
+
+
+# Data quality.
+
+def run_repeated_rows_report(spark: SparkSession, root: str) -> DataFrame:
+    c = Catalogue(spark, root)
+    names = ["title_basics", "title_akas", "name_basics", "title_principals", "title_episode",
+             "title_ratings", "rating_feed"]
+    return quality.repeated_rows_report({n: c.table(n) for n in names})
+
+
+def run_catalogue_integrity_checks(spark: SparkSession, root: str) -> DataFrame:
+    c = Catalogue(spark, root)
+    return quality.catalogue_integrity_checks(c.title_basics, c.title_akas, c.name_basics,
+                                              c.title_principals, c.title_episode, c.title_ratings)
+
+
+def run_orphan_credits(spark: SparkSession, root: str) -> DataFrame:
+    c = Catalogue(spark, root)
+    return quality.orphan_credits(c.title_principals, c.title_basics, c.name_basics)
+
+
+def run_orphan_episodes(spark: SparkSession, root: str) -> DataFrame:
+    c = Catalogue(spark, root)
+    return quality.orphan_episodes(c.title_episode, c.title_basics)
+
+
+def run_duplicate_title_candidates(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_title_candidates(Catalogue(spark, root).title_basics)
+
+
+# Approximate reports.
+
+def run_approx_distinct_people_per_category(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.approx_distinct_people_per_category(Catalogue(spark, root).title_principals)
+
+
+def run_approx_distinct_titles_per_region(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.approx_distinct_titles_per_region(Catalogue(spark, root).title_akas)
+
+
+def run_approx_rating_quantiles_by_genre(spark: SparkSession, root: str) -> DataFrame:
+    c = Catalogue(spark, root)
+    return approximate.approx_rating_quantiles_by_genre(c.title_basics, c.title_ratings)
+
+
+def run_approx_heavy_credit_people(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.approx_heavy_credit_people(Catalogue(spark, root).title_principals)
+
+
+def run_approx_credit_category_mix_sample(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.approx_credit_category_mix_sample(Catalogue(spark, root).title_principals)
+
+
+# Ratings feed, batch.
+
+def run_upsert_ratings_from_feed(spark: SparkSession, root: str) -> DataFrame:
+    c = Catalogue(spark, root)
+    return feed.upsert_ratings(c.title_ratings, c.rating_feed)
+
+
+def run_feed_daily_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    c = Catalogue(spark, root)
+    return feed.feed_daily_snapshot(c.title_ratings, c.rating_feed)
+
+
+def run_rating_trend_per_title(spark: SparkSession, root: str) -> DataFrame:
+    return feed.rating_trend_per_title(Catalogue(spark, root).rating_feed)
+
+
+def run_vote_corrections(spark: SparkSession, root: str) -> DataFrame:
+    return feed.vote_corrections(Catalogue(spark, root).rating_feed)
