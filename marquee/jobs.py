@@ -12,12 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.plans import approximate, feed, localisation, people, quality, series, titles
+from marquee.plans import (approximate, feed, ingest, localisation, people, quality, report_files, series,
+                           titles)
 from marquee.plans import described_reports as described
 from marquee.plans import menu_reports as menu
 from marquee.plans.report_files import write_report
 from marquee.session import new_run_dir
 from marquee.sources.catalogue import Catalogue
+from marquee.streaming import feed_streams as streams
 
 
 def _written(spark: SparkSession, name: str, df: DataFrame, order_by=None) -> DataFrame:
@@ -341,3 +343,85 @@ def run_rating_trend_per_title(spark: SparkSession, root: str) -> DataFrame:
 
 def run_vote_corrections(spark: SparkSession, root: str) -> DataFrame:
     return feed.vote_corrections(Catalogue(spark, root).rating_feed)
+
+
+# Loading raw tables.
+
+def _ingest(spark: SparkSession, root: str, table: str) -> DataFrame:
+    raw = Catalogue(spark, root).table(table)
+    clean, _ = ingest.ingest_table(spark, raw, table, f"{new_run_dir(spark, 'ingest')}/{table}")
+    return clean
+
+
+def run_ingest_title_basics(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest(spark, root, "title_basics")
+
+
+def run_ingest_title_akas(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest(spark, root, "title_akas")
+
+
+def run_ingest_name_basics(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest(spark, root, "name_basics")
+
+
+def run_ingest_title_principals(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest(spark, root, "title_principals")
+
+
+def run_ingest_title_episode(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest(spark, root, "title_episode")
+
+
+def run_ingest_title_ratings(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest(spark, root, "title_ratings")
+
+
+# Streaming jobs over the ratings feed: each processes the feed files under
+# ``root`` to the end and returns the job's output table.
+
+def _stream_work_dir(spark: SparkSession, name: str) -> str:
+    return f"{new_run_dir(spark, 'streams')}/{name}"
+
+
+def run_ingest_rating_feed(spark: SparkSession, root: str) -> DataFrame:
+    work = _stream_work_dir(spark, "ingest_rating_feed")
+    streams.run_to_completion(streams.start_ingest_rating_feed, spark, root, work)
+    return streams.read_ingested_feed(spark, f"{work}/out")
+
+
+def run_stream_latest_ratings(spark: SparkSession, root: str) -> DataFrame:
+    work = _stream_work_dir(spark, "stream_latest_ratings")
+    streams.run_to_completion(streams.start_stream_latest_ratings, spark, root, work)
+    return streams.read_latest_ratings(spark, f"{work}/out")
+
+
+def run_stream_daily_feed_volume(spark: SparkSession, root: str) -> DataFrame:
+    work = _stream_work_dir(spark, "stream_daily_feed_volume")
+    streams.run_to_completion(streams.start_stream_daily_feed_volume, spark, root, work)
+    return streams.read_daily_feed_volume(spark, f"{work}/out")
+
+
+def run_stream_vote_gain_leaders(spark: SparkSession, root: str) -> DataFrame:
+    work = _stream_work_dir(spark, "stream_vote_gain_leaders")
+    streams.run_to_completion(streams.start_stream_vote_gain, spark, root, work)
+    return streams.read_vote_gain_leaders(spark, f"{work}/out")
+
+
+def run_stream_late_updates(spark: SparkSession, root: str) -> DataFrame:
+    work = _stream_work_dir(spark, "stream_late_updates")
+    streams.run_to_completion(streams.start_stream_late_updates, spark, root, work)
+    return streams.read_late_updates(spark, f"{work}/out")
+
+
+# Report files.
+
+def run_run_all_reports(spark: SparkSession, root: str) -> DataFrame:
+    out = f"{new_run_dir(spark, 'menu-reports')}"
+    return report_files.run_menu_reports(spark, Catalogue(spark, root), out)
+
+
+def run_export_report_csv(spark: SparkSession, root: str) -> DataFrame:
+    c = Catalogue(spark, root)
+    return _written(spark, "popular_by_genre",
+                    described.popular_by_genre(c.title_basics, c.title_ratings))

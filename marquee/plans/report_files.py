@@ -24,3 +24,37 @@ def write_report(spark: SparkSession, df: DataFrame, path: str,
     write_csv(df, path)
     back = read_csv(spark, path, schema)
     return back.orderBy(*order_by) if order_by else back
+
+
+def run_menu_reports(spark: SparkSession, catalogue, out_root: str) -> DataFrame:
+    """Write the eight menu reports to ``out_root/task1`` ... ``task8``.
+
+    Each report is written to a staging folder and renamed into place only
+    once complete, so a ``taskN`` folder is always whole.  A rerun after a
+    stop skips every report whose folder already exists and writes the
+    rest; it rewrites nothing.  Returns one row per report: its number,
+    name and the rows its folder holds.
+    """
+    import uuid
+
+    from pyspark.sql import types as T
+
+    from marquee.plans.menu_reports import MENU
+    from marquee.sources.files import exists, rename
+
+    out_root = out_root.rstrip("/")
+    rows = []
+    for number, (name, build) in sorted(MENU.items()):
+        final = f"{out_root}/task{number}"
+        df = build(catalogue)
+        if not exists(spark, final):
+            staging = f"{out_root}/_staging/task{number}-{uuid.uuid4().hex[:12]}"
+            write_csv(df, staging)
+            if not rename(spark, staging, final) and not exists(spark, final):
+                raise OSError(f"could not move {staging} to {final}")
+        written = read_csv(spark, final, df.schema).count()
+        rows.append((number, name, written))
+    schema = T.StructType([T.StructField("report", T.IntegerType()),
+                           T.StructField("name", T.StringType()),
+                           T.StructField("row_count", T.LongType())])
+    return spark.createDataFrame(rows, schema)
