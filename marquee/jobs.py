@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.plans import (approximate, feed, ingest, localisation, people, quality, report_files, series,
+from marquee.plans import (approximate, collaboration, feed, ingest, localisation, people, quality, report_files, series,
                            titles)
 from marquee.plans import described_reports as described
 from marquee.plans import menu_reports as menu
@@ -425,3 +425,25 @@ def run_export_report_csv(spark: SparkSession, root: str) -> DataFrame:
     c = Catalogue(spark, root)
     return _written(spark, "popular_by_genre",
                     described.popular_by_genre(c.title_basics, c.title_ratings))
+
+
+# Collaboration graph.
+
+def run_collaboration_components(spark: SparkSession, root: str) -> DataFrame:
+    return collaboration.collaboration_components(Catalogue(spark, root).title_principals)
+
+
+def run_collaboration_distance(spark: SparkSession, root: str) -> DataFrame:
+    return collaboration.collaboration_distance(Catalogue(spark, root).title_principals)
+
+
+def run_collaboration_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    return collaboration.collaboration_pagerank(Catalogue(spark, root).title_principals)
+
+
+def run_actor_pair_collaborations(spark: SparkSession, root: str) -> DataFrame:
+    return collaboration.actor_pair_collaborations(Catalogue(spark, root).title_principals)
+
+
+def run_similar_titles_by_cast(spark: SparkSession, root: str) -> DataFrame:
+    return collaboration.similar_titles_by_cast(Catalogue(spark, root).title_principals)
