@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.plans import (approximate, collaboration, feed, ingest, localisation, people, quality, report_files, series,
+from marquee.plans import (approximate, collaboration, feed, ingest, learning, localisation, people, quality, report_files, series,
                            titles)
 from marquee.plans import described_reports as described
 from marquee.plans import menu_reports as menu
@@ -447,3 +447,15 @@ def run_actor_pair_collaborations(spark: SparkSession, root: str) -> DataFrame:
 
 def run_similar_titles_by_cast(spark: SparkSession, root: str) -> DataFrame:
     return collaboration.similar_titles_by_cast(Catalogue(spark, root).title_principals)
+
+
+# Models.
+
+def run_rating_prediction(spark: SparkSession, root: str) -> DataFrame:
+    c = Catalogue(spark, root)
+    return learning.rating_prediction(c.title_basics, c.title_ratings, c.title_principals)
+
+
+def run_title_feature_clusters(spark: SparkSession, root: str) -> DataFrame:
+    c = Catalogue(spark, root)
+    return learning.title_feature_clusters(c.title_basics, c.title_ratings)
