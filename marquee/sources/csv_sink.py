@@ -39,6 +39,20 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", **options:
     df.write.mode(mode).options(**opts).csv(path)
 
 
+# Spark's reader turns a quoted empty field into its ``emptyValue`` and then
+# compares that with ``nullValue``, so with both empty, "" and null collapse.
+# Quoted empty fields are therefore read as a NUL character, which text data
+# does not hold, and mapped back to the empty string in string columns.
+_EMPTY_ON_READ = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, **options: str) -> DataFrame:
     """Read a folder written by ``write_csv`` back with the given column types."""
-    return spark.read.options(**{**ROUND_TRIP_OPTIONS, **options}).schema(schema).csv(path)
+    from pyspark.sql import functions as F
+
+    opts = {**ROUND_TRIP_OPTIONS, **options, "emptyValue": _EMPTY_ON_READ}
+    raw = spark.read.options(**opts).schema(schema).csv(path)
+    return raw.select(*[
+        F.when(F.col(f.name) == _EMPTY_ON_READ, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in schema.fields])
