@@ -222,6 +222,11 @@ def run_cast_size_by_title_type(spark: SparkSession, root: str) -> DataFrame:
     return people.cast_size_by_title_type(c.title_principals, c.title_basics)
 
 
+def run_credit_counts_rollup(spark: SparkSession, root: str) -> DataFrame:
+    c = Catalogue(spark, root)
+    return people.credit_counts_rollup(c.title_principals, c.title_basics)
+
+
 def run_profession_counts(spark: SparkSession, root: str) -> DataFrame:
     return people.profession_counts(Catalogue(spark, root).name_basics)
 

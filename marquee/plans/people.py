@@ -74,6 +74,23 @@ def cast_size_by_title_type(principals: DataFrame, basics: DataFrame) -> DataFra
                 F.max("people").alias("max_people")))
 
 
+def credit_counts_rollup(principals: DataFrame, basics: DataFrame) -> DataFrame:
+    """Credits and distinct people per (title type, category), with a subtotal
+    per title type and a grand total.
+
+    ``level`` is 2 for a (type, category) row, 1 for a type subtotal and 0
+    for the grand total; it comes from the grouping itself, so a null type
+    or category in the data is never taken for a subtotal.
+    """
+    joined = principals.select("tconst", "nconst", "category").join(
+        basics.select("tconst", "title_type"), "tconst")
+    rolled = joined.rollup("title_type", "category").agg(
+        (F.lit(2) - F.grouping("title_type") - F.grouping("category")).cast("int").alias("level"),
+        F.count("*").alias("credits"),
+        F.count_distinct("nconst").alias("people"))
+    return rolled.select("level", "title_type", "category", "credits", "people")
+
+
 def profession_counts(names: DataFrame) -> DataFrame:
     """People per single listed profession (each once per person)."""
     professions = names.select(
@@ -168,6 +185,13 @@ FROM (SELECT tconst, count(DISTINCT nconst) AS people FROM title_principals GROU
 JOIN title_basics b ON c.tconst = b.tconst GROUP BY b.title_type
 """
 
+CREDIT_COUNTS_ROLLUP_SQL = """
+SELECT CAST(2 - GROUPING(b.title_type) - GROUPING(p.category) AS INT) AS level, b.title_type, p.category,
+       count(*) AS credits, count(DISTINCT p.nconst) AS people
+FROM title_principals p JOIN title_basics b ON p.tconst = b.tconst
+GROUP BY ROLLUP (b.title_type, p.category)
+"""
+
 PROFESSION_COUNTS_SQL = """
 SELECT profession, count(DISTINCT nconst) AS people
 FROM (SELECT nconst, unnest(string_split(primary_profession, ',')) AS profession
