@@ -77,13 +77,30 @@ def nfkc_lower(s: pd.Series) -> pd.Series:
     return s.map(lambda v: unicodedata.normalize("NFKC", v).lower() if isinstance(v, str) else None)
 
 
+def is_ascii(c: Column | str) -> Column:
+    """True when the text holds only ASCII characters."""
+    return F.regexp_like(_col(c), F.lit("^[\\x00-\\x7F]*$"))
+
+
+def folded(c: Column | str) -> Column:
+    """NFKC followed by lower case, computed in the JVM wherever it can be.
+
+    ASCII text is unchanged by NFKC and lower-cases the same everywhere, so
+    only non-ASCII values are handed to the Python helper; the others reach
+    it as nulls, which cost nothing to transfer.
+    """
+    c = _col(c)
+    ascii_text = is_ascii(c)
+    return F.when(ascii_text, F.lower(c)).otherwise(nfkc_lower(F.when(~ascii_text, c)))
+
+
 def normalized_name(c: Column | str) -> Column:
     """Name key for look-ups: NFKC, lower case, white space trimmed and collapsed.
 
     Case, padding and runs of white space then no longer matter.
     """
-    folded = nfkc_lower(_col(c))
-    trimmed = F.regexp_replace(folded, f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+    folded_text = folded(c)
+    trimmed = F.regexp_replace(folded_text, f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
     return F.regexp_replace(trimmed, f"{WHITESPACE_CLASS}+", " ")
 
 

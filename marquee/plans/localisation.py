@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.text import WHITESPACE_CLASS, contains_word, nfkc_lower
+from marquee.functions.text import WHITESPACE_CLASS, contains_word, folded, is_ascii
 from marquee.plans.described_reports import known_regions
 
 # Languages that get their own column in the region-language matrix.
@@ -72,7 +72,9 @@ def title_word_search(basics: DataFrame, akas: DataFrame, word: str = "live") ->
 
     wanted = unicodedata.normalize("NFKC", word).lower()
     names = title_names(basics, akas)
-    return names.where(contains_word(nfkc_lower("name"), wanted)).select("tconst", "name")
+    # An ASCII name can only match if its lower-cased text contains the word.
+    candidates = names.where(~is_ascii("name") | F.lower("name").contains(wanted))
+    return candidates.where(contains_word(folded("name"), wanted)).select("tconst", "name")
 
 
 def original_title_mismatch(basics: DataFrame, akas: DataFrame) -> DataFrame:
