@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marquee.plans import (approximate, collaboration, feed, ingest, learning, localisation, people, quality, report_files, series,
                            titles)
+from marquee.plans import building_blocks as blocks
 from marquee.plans import described_reports as described
 from marquee.plans import menu_reports as menu
 from marquee.plans.report_files import write_report
@@ -464,3 +465,92 @@ def run_rating_prediction(spark: SparkSession, root: str) -> DataFrame:
 def run_title_feature_clusters(spark: SparkSession, root: str) -> DataFrame:
     c = Catalogue(spark, root)
     return learning.title_feature_clusters(c.title_basics, c.title_ratings)
+
+
+# Building blocks of the menu reports, each on its own.
+
+def run_project_columns(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.titles_projected(Catalogue(spark, root).title_basics)
+
+
+def run_drop_columns(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.credits_without_order_and_job(Catalogue(spark, root).title_principals)
+
+
+def run_filter_equals(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.actor_credits(Catalogue(spark, root).title_principals)
+
+
+def run_filter_range(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.births_in_range(Catalogue(spark, root).name_basics)
+
+
+def run_filter_threshold_and(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.long_movie_keys(Catalogue(spark, root).title_basics)
+
+
+def run_filter_known_years(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.titles_with_known_years(Catalogue(spark, root).title_basics)
+
+
+def run_filter_not_equals(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.titles_with_genre_text(Catalogue(spark, root).title_basics)
+
+
+def run_fill_numeric_nulls(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.titles_zero_filled(Catalogue(spark, root).title_basics)
+
+
+def run_join_people_credits(spark: SparkSession, root: str) -> DataFrame:
+    c = Catalogue(spark, root)
+    return blocks.people_with_credits(c.name_basics, c.title_principals)
+
+
+def run_join_credits_titles(spark: SparkSession, root: str) -> DataFrame:
+    c = Catalogue(spark, root)
+    return blocks.credits_with_titles(c.name_basics, c.title_principals, c.title_basics)
+
+
+def run_join_titles_episodes(spark: SparkSession, root: str) -> DataFrame:
+    c = Catalogue(spark, root)
+    return blocks.titles_with_episodes(c.title_basics, c.title_episode)
+
+
+def run_join_titles_ratings(spark: SparkSession, root: str) -> DataFrame:
+    c = Catalogue(spark, root)
+    return blocks.titles_with_ratings(c.title_basics, c.title_ratings)
+
+
+def run_count_by_group(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.rows_per_region(Catalogue(spark, root).title_akas)
+
+
+def run_rank_in_group(spark: SparkSession, root: str) -> DataFrame:
+    c = Catalogue(spark, root)
+    return blocks.genre_string_ranks(c.title_basics, c.title_ratings)
+
+
+def run_top_n_per_group(spark: SparkSession, root: str) -> DataFrame:
+    c = Catalogue(spark, root)
+    return blocks.genre_string_top_ten(c.title_basics, c.title_ratings)
+
+
+def run_bottom_k(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.smallest_region_counts(Catalogue(spark, root).title_akas)
+
+
+def run_top_k(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.highest_episode_keys(Catalogue(spark, root).title_episode)
+
+
+def run_reorder_limited(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.largest_of_smallest_regions(Catalogue(spark, root).title_akas)
+
+
+def run_decade_index(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.end_year_decade_index(Catalogue(spark, root).title_basics)
+
+
+def run_sink_csv(spark: SparkSession, root: str) -> DataFrame:
+    """The title table written as a new CSV folder and read back with its types."""
+    return _written(spark, "title_basics", Catalogue(spark, root).title_basics)
