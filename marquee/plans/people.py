@@ -100,7 +100,7 @@ def profession_counts(names: DataFrame) -> DataFrame:
 
 
 def known_for_resolution(names: DataFrame, basics: DataFrame) -> DataFrame:
-    """Each person's known-for list as title references, resolved against the titles."""
+    """Each person's known-for list as title keys, resolved against the titles."""
     refs = names.select("nconst", F.posexplode(list_items("known_for_titles", (NULL_MARKER,)))
                         .alias("pos", "tconst"))
     titles = basics.select("tconst", "primary_title", F.lit(True).alias("found"))

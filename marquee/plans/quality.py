@@ -1,6 +1,6 @@
-"""Data-quality reports: repeated rows, broken references and look-alike titles.
+"""Data-quality reports: repeated rows, keys pointing nowhere and look-alike titles.
 
-Reference checks are anti-joins on the key, so each costs one shuffle of the
+Key checks are anti-joins on the key, so each costs one shuffle of the
 two key columns and never materialises the matching rows.
 """
 
@@ -46,7 +46,7 @@ def _violations(name: str, rows: DataFrame) -> DataFrame:
 def catalogue_integrity_checks(basics: DataFrame, akas: DataFrame, names: DataFrame,
                                principals: DataFrame, episodes: DataFrame,
                                ratings: DataFrame) -> DataFrame:
-    """Rows breaking each reference or plausibility rule, one count per rule.
+    """Rows breaking each key or plausibility rule, one count per rule.
 
     Repeated rows count each time they occur.
     """

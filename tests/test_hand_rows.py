@@ -25,6 +25,7 @@ def _frame(spark, schema, cols, rows):
 
 @pytest.fixture(scope="module")
 def cat(spark):
+    # A made-up miniature catalogue; titles and names are invented for the test.
     basics = _frame(spark, TITLE_BASICS,
                     ["tconst", "title_type", "primary_title", "is_adult", "start_year", "end_year",
                      "runtime_minutes", "genres"],

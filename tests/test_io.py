@@ -108,9 +108,9 @@ def test_ingest_normalises_markers_only(spark):
 
 def test_menu_reports_resume_after_a_stop(spark, sf0001, tmp, monkeypatch):
     catalogue = Catalogue(spark, sf0001)
-    reference = {r.report: r.row_count for r in
+    clean_counts = {r.report: r.row_count for r in
                  run_menu_reports(spark, catalogue, os.path.join(tmp, "clean_run")).collect()}
-    assert sorted(reference) == list(range(1, 9))
+    assert sorted(clean_counts) == list(range(1, 9))
 
     out = os.path.join(tmp, "stopped_run")
     broken = dict(menu_reports.MENU)
@@ -127,8 +127,8 @@ def test_menu_reports_resume_after_a_stop(spark, sf0001, tmp, monkeypatch):
     assert not os.path.exists(os.path.join(out, "task5"))
 
     resumed = {r.report: r.row_count for r in run_menu_reports(spark, catalogue, out).collect()}
-    assert resumed == reference
+    assert resumed == clean_counts
     for n, mtime in written_before.items():
         assert os.path.getmtime(os.path.join(out, f"task{n}")) == mtime
     again = {r.report: r.row_count for r in run_menu_reports(spark, catalogue, out).collect()}
-    assert again == reference
+    assert again == clean_counts
