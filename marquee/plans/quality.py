@@ -96,7 +96,7 @@ def duplicate_title_candidates(basics: DataFrame) -> DataFrame:
             .where(F.col("titles") >= 2))
 
 
-def _except_all_sql(table: str) -> str:
+def _repeat_count_sql(table: str) -> str:
     return (f"SELECT '{table}' AS table_name, (SELECT count(*) FROM {table}) AS row_count, "
             f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS distinct_rows, "
             f"(SELECT count(*) FROM {table}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table}))"
@@ -104,7 +104,7 @@ def _except_all_sql(table: str) -> str:
 
 
 REPEATED_ROWS_REPORT_SQL = "\nUNION ALL\n".join(
-    _except_all_sql(t) for t in ("title_basics", "title_akas", "name_basics", "title_principals",
+    _repeat_count_sql(t) for t in ("title_basics", "title_akas", "name_basics", "title_principals",
                                  "title_episode", "title_ratings", "rating_feed"))
 
 CATALOGUE_INTEGRITY_CHECKS_SQL = """
