@@ -334,8 +334,12 @@ def run_approx_credit_category_mix_sample(spark: SparkSession, root: str) -> Dat
 # Ratings feed, batch.
 
 def run_upsert_ratings_from_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the feed into a ratings table started from the snapshot, publish
+    it as a new version, and return that version."""
     c = Catalogue(spark, root)
-    return feed.upsert_ratings(c.title_ratings, c.rating_feed)
+    table_dir = f"{new_run_dir(spark, 'ratings')}/title_ratings"
+    merged, _ = feed.merge_feed_into_ratings_table(spark, table_dir, c.rating_feed, c.title_ratings)
+    return merged
 
 
 def run_feed_daily_snapshot(spark: SparkSession, root: str) -> DataFrame:

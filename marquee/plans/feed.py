@@ -14,6 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.operators.best import best_per_key
 
@@ -58,6 +59,48 @@ def upsert_ratings(ratings: DataFrame, feed: DataFrame) -> DataFrame:
         "as_of")
 
 
+# The merged ratings table: the snapshot's columns plus the day its values hold for.
+MERGED_RATINGS_SCHEMA = T.StructType([
+    T.StructField("tconst", T.StringType()), T.StructField("average_rating", T.DoubleType()),
+    T.StructField("num_votes", T.IntegerType()), T.StructField("as_of", T.DateType())])
+
+
+def merge_feed_into_ratings_table(spark, table_dir: str, feed: DataFrame,
+                                  initial_ratings: DataFrame | None = None) -> tuple[DataFrame, int]:
+    """Merge ``feed`` into the ratings table kept under ``table_dir`` and
+    publish the result as the table's next version.
+
+    The table starts from ``initial_ratings`` (the snapshot) when it has no
+    version yet.  Feed rows missing a rating or a vote count are ignored and
+    counted.  Merging the same feed again publishes an identical table, so a
+    rerun after a failure is harmless.  Returns the new version as read back
+    and the number of ignored feed rows.
+    """
+    from marquee.sources import versioned
+
+    current_version = versioned.latest_version(spark, table_dir)
+    if current_version is None:
+        if initial_ratings is None:
+            raise ValueError(f"no ratings table under {table_dir} and no initial ratings given")
+        base = initial_ratings.select("tconst", "average_rating", "num_votes",
+                                      F.lit(None).cast("date").alias("as_of"))
+    else:
+        base = versioned.read_version(spark, table_dir, MERGED_RATINGS_SCHEMA, current_version)
+    ignored = feed.where(~is_valid()).count()
+    latest = latest_valid_per_title(feed).select(
+        "tconst", F.col("average_rating").alias("new_rating"),
+        F.col("num_votes").alias("new_votes"), F.col("as_of").alias("new_as_of"))
+    take_new = F.col("new_as_of").isNotNull() & (
+        F.col("as_of").isNull() | (F.col("new_as_of") >= F.col("as_of")))
+    merged = base.join(latest, "tconst", "full").select(
+        "tconst",
+        F.when(take_new, F.col("new_rating")).otherwise(F.col("average_rating")).alias("average_rating"),
+        F.when(take_new, F.col("new_votes")).otherwise(F.col("num_votes")).alias("num_votes"),
+        F.when(take_new, F.col("new_as_of")).otherwise(F.col("as_of")).alias("as_of"))
+    versioned.publish(spark, merged, table_dir)
+    return versioned.read_current(spark, table_dir, MERGED_RATINGS_SCHEMA), ignored
+
+
 def feed_known_at_end_of(feed: DataFrame, day: dt.date) -> DataFrame:
     """Feed rows valid on or before ``day`` and delivered before the midnight UTC ending it."""
     end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(0), tzinfo=dt.timezone.utc)

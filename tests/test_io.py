@@ -132,3 +132,17 @@ def test_menu_reports_resume_after_a_stop(spark, sf0001, tmp, monkeypatch):
         assert os.path.getmtime(os.path.join(out, f"task{n}")) == mtime
     again = {r.report: r.row_count for r in run_menu_reports(spark, catalogue, out).collect()}
     assert again == clean_counts
+
+
+def test_feed_merge_replaces_the_table_and_is_idempotent(spark, sf001, tmp):
+    from conftest import assert_same_rows, duck, rows_of, sql_rows
+    from marquee.plans import feed
+
+    c = Catalogue(spark, sf001)
+    table_dir = os.path.join(tmp, "ratings")
+    first, ignored = feed.merge_feed_into_ratings_table(spark, table_dir, c.rating_feed, c.title_ratings)
+    assert ignored == c.rating_feed.where("average_rating IS NULL OR num_votes IS NULL").count()
+    assert_same_rows(rows_of(first), sql_rows(duck(sf001), feed.UPSERT_RATINGS_FROM_FEED_SQL))
+    again, _ = feed.merge_feed_into_ratings_table(spark, table_dir, c.rating_feed)
+    assert versioned.complete_versions(spark, table_dir) == [0, 1]
+    assert_same_rows(rows_of(again), rows_of(first))
