@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.text import character_list, distinct_list_items, list_items, normalized_name
+from marquee.operators.joins import hot_values, split_hot_key_join
 from marquee.operators.ranking import top_k_ranked
 from marquee.sources.schemas import NULL_MARKER
 
@@ -21,7 +22,9 @@ def person_filmography(principals: DataFrame, names: DataFrame, basics: DataFram
     """Distinct (person, title, category) credits of catalogued people and titles."""
     credits = principals.select("nconst", "tconst", "category").distinct()
     titles = basics.select("tconst", "primary_title", "title_type", "start_year")
-    return (credits.join(titles, "tconst").join(names.select("nconst", "primary_name"), "nconst")
+    with_titles = credits.join(titles, "tconst")
+    return (split_hot_key_join(with_titles, names.select("nconst", "primary_name"), "nconst",
+                               hot=hot_values(principals, "nconst"))
             .select("nconst", "primary_name", "tconst", "primary_title", "title_type",
                     "start_year", "category"))
 
@@ -146,7 +149,8 @@ def people_age_at_release(principals: DataFrame, names: DataFrame, basics: DataF
     credits = principals.select("tconst", "nconst", "category").distinct()
     born = names.where(F.col("birth_year").isNotNull()).select("nconst", "birth_year")
     released = basics.where(F.col("start_year").isNotNull()).select("tconst", "start_year")
-    return (credits.join(released, "tconst").join(born, "nconst")
+    return (split_hot_key_join(credits.join(released, "tconst"), born, "nconst",
+                               hot=hot_values(principals, "nconst"))
             .select("tconst", "nconst", "category", "start_year", "birth_year",
                     (F.col("start_year") - F.col("birth_year")).cast("int").alias("age")))
 

@@ -87,3 +87,20 @@ def test_unicode_folding_matches_python(spark):
 def test_folding_sends_only_non_ascii_to_python(spark):
     df = spark.range(1000).select(F.concat(F.lit("Title "), F.col("id").cast("string")).alias("n"))
     assert df.where(folded("n") != F.lower("n")).count() == 0
+
+
+def test_split_hot_key_join_equals_the_plain_join(spark):
+    from marquee.operators.joins import hot_values, split_hot_key_join
+
+    # Made-up facts where one key holds a third of the rows, plus keys missing from the dimension.
+    facts = ([("hot", i) for i in range(300)] + [(f"k{i % 50}", i) for i in range(600)]
+             + [("absent", 1), (None, 2)])
+    dim = [("hot", "H")] + [(f"k{i}", f"name{i}") for i in range(40)]
+    f = spark.createDataFrame(facts, "key string, v int")
+    d = spark.createDataFrame(dim, "key string, name string")
+    assert "hot" in {r.key for r in hot_values(f, "key", 0.01).collect()}
+    for how in ("inner", "left"):
+        got = sorted(map(tuple, split_hot_key_join(f, d, "key", how, share=0.01)
+                         .select("key", "v", "name").collect()), key=repr)
+        want = sorted(map(tuple, f.join(d, "key", how).select("key", "v", "name").collect()), key=repr)
+        assert got == want
