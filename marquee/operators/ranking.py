@@ -21,16 +21,56 @@ def _cols(cols: Sequence[Column | str]) -> list[Column]:
 
 def number_within(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column | str],
                   name: str = "top") -> DataFrame:
-    """Add ``name``: 1, 2, ... within each partition in the given order (ties get
-    different numbers, so the order should end in a unique key)."""
-    w = Window.partitionBy(*partition_by).orderBy(*_cols(order_by))
-    return df.withColumn(name, F.row_number().over(w))
+    """Add ``name``: 1, 2, ... within each group in the given order.
+
+    The order must end in a unique key so that numbers are determined.
+    A window would sort each whole group inside one task.  Instead the rows
+    are range-partitioned on (group, order), so a group holding a large
+    share of the data spans many tasks of about equal size; each task
+    numbers its rows, and each (task, group) slice is offset by the rows of
+    the same group in earlier tasks, taken from a per-slice count (one row
+    per group per task, so that table stays small).
+
+    The range-partitioned rows feed both the per-slice counts and the final
+    join; Spark computes that exchange once and reuses it, so both see the
+    same slices.  Where exchange reuse is switched off, a plain window is
+    used instead.
+    """
+    if df.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
+        w = Window.partitionBy(*partition_by).orderBy(*_cols(order_by))
+        return df.withColumn(name, F.row_number().over(w))
+    keys = [F.col(c) for c in partition_by] + _cols(order_by)
+    placed = (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+              .withColumn("_row_id", F.monotonically_increasing_id()))
+    placed = (placed.withColumn("_slice", F.shiftright("_row_id", 33))
+              .withColumn("_index", F.col("_row_id").bitwiseAND(F.lit((1 << 33) - 1))))
+    earlier = (Window.partitionBy(*partition_by).orderBy("_slice")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    slices = (placed.groupBy(*partition_by, "_slice")
+              .agg(F.count("*").alias("_rows"), F.min("_index").alias("_first"))
+              .withColumn("_offset", F.coalesce(F.sum("_rows").over(earlier), F.lit(0))))
+    # A null group is a group too, so its slices must meet it: null-safe equality.
+    renamed = slices.select(*[F.col(c).alias(f"_s_{c}") for c in partition_by],
+                            F.col("_slice").alias("_s_slice"), "_first", "_offset")
+    same = [placed[c].eqNullSafe(renamed[f"_s_{c}"]) for c in partition_by]
+    same.append(placed["_slice"] == renamed["_s_slice"])
+    numbered = placed.join(renamed, same, "inner").drop(
+        *[f"_s_{c}" for c in partition_by], "_s_slice")
+    position = (F.col("_offset") + F.col("_index") - F.col("_first") + 1).cast("int")
+    return numbered.withColumn(name, position).drop("_row_id", "_slice", "_index", "_first",
+                                                    "_offset")
 
 
 def top_n_per_group(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column | str],
                     n: int, name: str = "top") -> DataFrame:
-    """Keep the first ``n`` rows of every group, numbered in ``name``."""
-    return number_within(df, partition_by, order_by, name).where(F.col(name) <= F.lit(int(n)))
+    """Keep the first ``n`` rows of every group, numbered in ``name``.
+
+    ``row_number`` compared with a literal lets Spark cut every group to
+    ``n`` rows in each map task before the shuffle, so hot groups cost at
+    most ``n`` rows per task.
+    """
+    w = Window.partitionBy(*partition_by).orderBy(*_cols(order_by))
+    return df.withColumn(name, F.row_number().over(w)).where(F.col(name) <= F.lit(int(n)))
 
 
 def top_k(df: DataFrame, order_by: Sequence[Column | str], k: int) -> DataFrame:

@@ -3,7 +3,7 @@
 One series may hold a large share of all episodes, so nothing here sorts
 or collects a whole series inside one task: counts and arg-max choices are
 aggregates computed partially in every task, and broadcast-order numbering
-works season by season.
+spreads a large series over many tasks.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.best import best_per_key
+from marquee.operators.ranking import number_within
 
 
 def season_episode_counts(episodes: DataFrame) -> DataFrame:
@@ -99,23 +100,16 @@ def season_rating_trend(episodes: DataFrame, ratings: DataFrame) -> DataFrame:
 def series_episode_guide(episodes: DataFrame, basics: DataFrame) -> DataFrame:
     """Each series' numbered episodes in broadcast order with their 1-based position.
 
-    Numbering a whole series in one window would sort its every episode in
-    one task.  Instead episodes are numbered within their season, and each
-    season is offset by the episode count of the series' earlier seasons,
-    taken from a per-season count.
+    Numbering is the balanced ``number_within``: a series holding a large
+    share of all episodes is spread over many tasks rather than sorted in one.
     """
     numbered = episodes.where(F.col("season_number").isNotNull() & F.col("episode_number").isNotNull())
-    in_season = Window.partitionBy("parent_tconst", "season_number").orderBy("episode_number", "tconst")
-    positioned = numbered.withColumn("in_season", F.row_number().over(in_season))
-    earlier = (Window.partitionBy("parent_tconst").orderBy("season_number")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = (numbered.groupBy("parent_tconst", "season_number").agg(F.count("*").alias("size"))
-               .withColumn("offset", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
-               .drop("size"))
+    positioned = number_within(numbered.select("parent_tconst", "tconst", "season_number",
+                                               "episode_number"),
+                               ["parent_tconst"], ["season_number", "episode_number", "tconst"],
+                               name="position")
     titles = basics.select("tconst", F.col("primary_title").alias("episode_title"))
-    return (positioned.join(offsets, ["parent_tconst", "season_number"])
-            .withColumn("position", (F.col("offset") + F.col("in_season")).cast("int"))
-            .join(titles, "tconst", "left")
+    return (positioned.join(titles, "tconst", "left")
             .select("parent_tconst", "position", "tconst", "season_number", "episode_number",
                     "episode_title"))
 

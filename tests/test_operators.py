@@ -104,3 +104,20 @@ def test_split_hot_key_join_equals_the_plain_join(spark):
                          .select("key", "v", "name").collect()), key=repr)
         want = sorted(map(tuple, f.join(d, "key", how).select("key", "v", "name").collect()), key=repr)
         assert got == want
+
+
+def test_number_within_matches_a_window_with_a_hot_group(spark):
+    from pyspark.sql import Window
+
+    from marquee.operators.ranking import number_within
+
+    rng = random.Random(11)
+    # Made-up rows: group "hot" holds most of them; order keys repeat, ids break ties.
+    rows = [("hot" if rng.random() < 0.6 else f"g{rng.randrange(30)}", rng.randrange(20), f"id{i:05d}")
+            for i in range(3000)] + [(None, 1, "idnull")]
+    df = spark.createDataFrame(rows, "grp string, score int, id string").repartition(9)
+    order = [F.col("score").desc(), F.col("id").asc()]
+    got = {r.id: r.top for r in number_within(df, ["grp"], order).collect()}
+    w = Window.partitionBy("grp").orderBy(*order)
+    want = {r.id: r.top for r in df.withColumn("top", F.row_number().over(w)).collect()}
+    assert got == want
