@@ -21,6 +21,17 @@ from pyspark.sql import functions as F
 # Keys above this share of the fact rows are joined by broadcast.
 DEFAULT_HOT_SHARE = 0.001
 
+# Below this estimated size of the fact side no task can be overloaded by one
+# key, so the plain join is used (the same bound adaptive execution uses for
+# a skewed partition).
+DEFAULT_SPLIT_ABOVE_BYTES = 256 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df``'s optimised plan (no job is run)."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size if isinstance(size, int) else size.toString())
+
 
 def hot_values(df: DataFrame, key: str, share: float = DEFAULT_HOT_SHARE) -> DataFrame:
     """Candidate values of ``key`` above ``share`` of the rows (every such value
@@ -30,17 +41,21 @@ def hot_values(df: DataFrame, key: str, share: float = DEFAULT_HOT_SHARE) -> Dat
 
 
 def split_hot_key_join(facts: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-                       share: float = DEFAULT_HOT_SHARE, hot: DataFrame | None = None) -> DataFrame:
+                       share: float = DEFAULT_HOT_SHARE, hot: DataFrame | None = None,
+                       split_above_bytes: int = DEFAULT_SPLIT_ABOVE_BYTES) -> DataFrame:
     """``facts.join(dim, key, how)`` with the hot values of ``key`` joined by broadcast.
 
     ``how`` is ``inner`` or ``left`` (facts kept when the dimension has no row).
     ``hot`` may hold candidate values found upstream (for example on the raw
     table before ``facts`` was narrowed); by default they are found on
     ``facts``.  Any candidate set gives the same result; the bound on its
-    size is what keeps the broadcast small.
+    size is what keeps the broadcast small.  When the fact side is
+    estimated below ``split_above_bytes`` the plain join is returned.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how!r}")
+    if estimated_bytes(facts) < split_above_bytes:
+        return facts.join(dim, key, how)
     hot = F.broadcast(hot if hot is not None else hot_values(facts, key, share))
     hot_facts = facts.join(hot, key, "left_semi")
     cold_facts = facts.join(hot, key, "left_anti")

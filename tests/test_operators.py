@@ -100,7 +100,7 @@ def test_split_hot_key_join_equals_the_plain_join(spark):
     d = spark.createDataFrame(dim, "key string, name string")
     assert "hot" in {r.key for r in hot_values(f, "key", 0.01).collect()}
     for how in ("inner", "left"):
-        got = sorted(map(tuple, split_hot_key_join(f, d, "key", how, share=0.01)
+        got = sorted(map(tuple, split_hot_key_join(f, d, "key", how, share=0.01, split_above_bytes=0)
                          .select("key", "v", "name").collect()), key=repr)
         want = sorted(map(tuple, f.join(d, "key", how).select("key", "v", "name").collect()), key=repr)
         assert got == want
@@ -121,3 +121,15 @@ def test_number_within_matches_a_window_with_a_hot_group(spark):
     w = Window.partitionBy("grp").orderBy(*order)
     want = {r.id: r.top for r in df.withColumn("top", F.row_number().over(w)).collect()}
     assert got == want
+
+
+def test_split_hot_key_join_plans_the_split_only_when_large(spark):
+    from marquee.operators.joins import split_hot_key_join
+
+    # Range-based inputs carry size statistics; local lists are assumed huge.
+    f = spark.range(10).select(F.lit("a").alias("key"), F.col("id").alias("v"))
+    d = spark.range(1).select(F.lit("a").alias("key"), F.lit("A").alias("name"))
+    small = split_hot_key_join(f, d, "key")
+    forced = split_hot_key_join(f, d, "key", split_above_bytes=0)
+    assert "Union" not in small._jdf.queryExecution().optimizedPlan().toString()
+    assert "Union" in forced._jdf.queryExecution().optimizedPlan().toString()
