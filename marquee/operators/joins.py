@@ -4,7 +4,7 @@ A fact table joined to a dimension on a key that one value dominates (one
 person holding a large share of all credits) sends all of that value's rows
 to one task of a shuffle join.  ``split_hot_key_join`` finds the values
 holding more than ``share`` of the fact rows with a frequent-items summary
-(at most ``2 / share`` candidates, so the list has a proven size bound),
+(at most ``1 / share`` candidates, so the list has a proven size bound),
 joins the fact rows of those values to a broadcast of their dimension rows
 inside each map task, and joins the remaining rows with an ordinary shuffle
 join.  The union of the two parts is exactly the plain join.
