@@ -41,16 +41,21 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for intermediate data.
 
     This is the folder named by ``spark.checkpoint.dir`` (or set with
-    ``SparkContext.setCheckpointDir``).  It must be visible to every executor,
-    so a machine-local temporary folder is never used in its place.
+    ``SparkContext.setCheckpointDir``).  When neither is set, a folder under
+    the session's warehouse directory is used: the warehouse is where the
+    cluster keeps its managed tables, so every executor can reach it.  A
+    machine-local temporary folder is never used.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; point it at a folder every "
-            "executor can reach before running jobs that write data")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise ValueError(
+                "spark.checkpoint.dir is not set; point it at a folder every "
+                "executor can reach before running jobs that write data")
+        path = f"{warehouse.rstrip('/')}/_marquee_work"
     return path.rstrip("/")
 
 
