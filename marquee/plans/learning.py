@@ -74,10 +74,13 @@ def rating_prediction(basics: DataFrame, ratings: DataFrame, principals: DataFra
     data = (title_features(basics, principals)
             .join(ratings.select("tconst", F.col("average_rating").alias("label")), "tconst"))
     train, test = data.randomSplit([1.0 - test_fraction, test_fraction], seed=seed)
+    # The fit passes over the training rows once per stage; hold them meanwhile.
+    train = train.persist()
     model = Pipeline(stages=[*_encoders(PREDICTION_NUMERIC),
                              LinearRegression(labelCol="label", featuresCol="features",
                                               regParam=reg_param, elasticNetParam=0.0,
                                               standardization=True)]).fit(train)
+    train.unpersist()
     scored = (model.transform(train.withColumn("split", F.lit("train")))
               .unionByName(model.transform(test.withColumn("split", F.lit("test")))))
     return scored.select("tconst", "split", F.col("label").alias("average_rating"),
@@ -108,7 +111,10 @@ def title_feature_clusters(basics: DataFrame, ratings: DataFrame, k: int = 12,
         VectorAssembler(inputCols=["genre_vec", "numeric_scaled"], outputCol="features"),
         KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed),
     ]
-    model = Pipeline(stages=stages).fit(data)
+    # k-means passes over the rows many times; hold the feature rows meanwhile.
+    held = data.persist()
+    model = Pipeline(stages=stages).fit(held)
+    held.unpersist()
     centres = model.stages[-1].clusterCenters()
     out = model.transform(data)
     return out.select("tconst", "primary_title", F.col("cluster").cast("int").alias("cluster"),
