@@ -558,3 +558,18 @@ def run_decade_index(spark: SparkSession, root: str) -> DataFrame:
 def run_sink_csv(spark: SparkSession, root: str) -> DataFrame:
     """The title table written as a new CSV folder and read back with its types."""
     return _written(spark, "title_basics", Catalogue(spark, root).title_basics)
+
+
+# Further catalogue reports.
+
+def run_season_finale_ratings(spark: SparkSession, root: str) -> DataFrame:
+    c = Catalogue(spark, root)
+    return series.season_finale_ratings(c.title_episode, c.title_ratings)
+
+
+def run_feed_rating_volatility(spark: SparkSession, root: str) -> DataFrame:
+    return feed.feed_rating_volatility(Catalogue(spark, root).rating_feed)
+
+
+def run_region_first_release(spark: SparkSession, root: str) -> DataFrame:
+    return localisation.region_first_release(Catalogue(spark, root).title_akas)

@@ -152,6 +152,35 @@ def vote_corrections(feed: DataFrame) -> DataFrame:
             .select("tconst", "as_of", "loaded_at", previous.alias("previous_votes"), "num_votes"))
 
 
+def feed_rating_volatility(feed: DataFrame) -> DataFrame:
+    """How much each title's rating moves from day to day over the feed.
+
+    A title's value on a day is its newest valid update for that day (latest
+    delivery, then most votes, then highest rating).  Per title: the number
+    of days with a value, their mean, sample standard deviation (null with a
+    single day) and range.
+    """
+    daily = best_per_key(valid_updates(feed), ["tconst", "as_of"],
+                         [("loaded_at", "desc"), ("num_votes", "desc"), ("average_rating", "desc")],
+                         ["average_rating"])
+    return daily.groupBy("tconst").agg(
+        F.count("*").alias("days"),
+        F.avg("average_rating").alias("mean_rating"),
+        F.stddev_samp("average_rating").alias("rating_stddev"),
+        (F.max("average_rating") - F.min("average_rating")).alias("rating_range"))
+
+
+FEED_RATING_VOLATILITY_SQL = """
+WITH d AS (SELECT * FROM (SELECT tconst, as_of, average_rating,
+                                 row_number() OVER (PARTITION BY tconst, as_of
+                                   ORDER BY loaded_at DESC, num_votes DESC, average_rating DESC) AS rn
+                          FROM rating_feed WHERE average_rating IS NOT NULL AND num_votes IS NOT NULL)
+           WHERE rn = 1)
+SELECT tconst, count(*) AS days, avg(average_rating) AS mean_rating,
+       stddev_samp(average_rating) AS rating_stddev, max(average_rating) - min(average_rating) AS rating_range
+FROM d GROUP BY tconst
+"""
+
 UPSERT_RATINGS_FROM_FEED_SQL = """
 WITH latest AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY tconst

@@ -93,6 +93,25 @@ def original_title_mismatch(basics: DataFrame, akas: DataFrame) -> DataFrame:
     return joined.where(differs).select("tconst", "original_title", "aka_title").distinct()
 
 
+def region_first_release(akas: DataFrame) -> DataFrame:
+    """Per title, the region of its first localised name with a known region.
+
+    "First" is the smallest ordering (ties: the smaller region); the
+    original-title row usually has no region, so this is the first market
+    the title was listed for.  Also the number of distinct known regions.
+    """
+    first = F.min(F.struct("ordering", "region")).alias("first")
+    per_title = known_regions(akas).groupBy(F.col("title_id").alias("tconst")).agg(
+        first, F.count_distinct("region").alias("regions"))
+    return per_title.select("tconst", F.col("first.region").alias("first_region"), "regions")
+
+
+REGION_FIRST_RELEASE_SQL = """
+SELECT title_id AS tconst, arg_min(region, (ordering, region)) AS first_region,
+       count(DISTINCT region) AS regions
+FROM title_akas WHERE region IS NOT NULL AND region <> '\\N' GROUP BY title_id
+"""
+
 TITLE_COUNTS_BY_REGION_SQL = """
 SELECT region, count(*) AS aka_rows, count(DISTINCT title_id) AS titles FROM title_akas
 WHERE region IS NOT NULL AND region <> '\\N' GROUP BY region

@@ -114,6 +114,46 @@ def series_episode_guide(episodes: DataFrame, basics: DataFrame) -> DataFrame:
                     "episode_title"))
 
 
+def season_finale_ratings(episodes: DataFrame, ratings: DataFrame, min_rated: int = 2) -> DataFrame:
+    """Each season's finale rating against the season's mean rating.
+
+    Over rated episodes with season and episode numbers known, per
+    (series, season) with at least ``min_rated`` rated episodes: the mean
+    rating, and the finale, the rated episode with the highest episode number
+    (ties: the smaller key), with its rating and its gap to the mean.  The
+    finale is an arg-max aggregate, so a large series costs one row per task.
+    """
+    rated = (episodes.where(F.col("season_number").isNotNull() & F.col("episode_number").isNotNull())
+             .join(ratings.select("tconst", "average_rating"), "tconst"))
+    finale = best_per_key(rated, ["parent_tconst", "season_number"],
+                          [("episode_number", "desc"), ("tconst", "asc")],
+                          ["tconst", "episode_number", "average_rating"])
+    stats = rated.groupBy("parent_tconst", "season_number").agg(
+        F.count("*").alias("rated_episodes"), F.avg("average_rating").alias("season_mean"))
+    return (stats.where(F.col("rated_episodes") >= min_rated)
+            .join(finale, ["parent_tconst", "season_number"])
+            .select("parent_tconst", "season_number", "rated_episodes", "season_mean",
+                    F.col("tconst").alias("finale_tconst"),
+                    F.col("episode_number").alias("finale_episode"),
+                    F.col("average_rating").alias("finale_rating"),
+                    (F.col("average_rating") - F.col("season_mean")).alias("finale_gap")))
+
+
+SEASON_FINALE_RATINGS_SQL = """
+WITH r AS (SELECT e.parent_tconst, e.season_number, e.tconst, e.episode_number, t.average_rating
+           FROM title_episode e JOIN title_ratings t ON e.tconst = t.tconst
+           WHERE e.season_number IS NOT NULL AND e.episode_number IS NOT NULL),
+s AS (SELECT parent_tconst, season_number, count(*) AS rated_episodes, avg(average_rating) AS season_mean
+      FROM r GROUP BY 1, 2 HAVING count(*) >= 2),
+f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY parent_tconst, season_number
+                                                  ORDER BY episode_number DESC, tconst) AS rn FROM r)
+      WHERE rn = 1)
+SELECT s.parent_tconst, s.season_number, s.rated_episodes, s.season_mean, f.tconst AS finale_tconst,
+       f.episode_number AS finale_episode, f.average_rating AS finale_rating,
+       f.average_rating - s.season_mean AS finale_gap
+FROM s JOIN f ON s.parent_tconst = f.parent_tconst AND s.season_number = f.season_number
+"""
+
 SEASON_EPISODE_COUNTS_SQL = """
 SELECT parent_tconst, season_number, count(*) AS episodes,
        count(DISTINCT episode_number) AS numbered_episodes
