@@ -40,6 +40,15 @@ def hot_values(df: DataFrame, key: str, share: float = DEFAULT_HOT_SHARE) -> Dat
     return items.select(F.explode(f"{key}_freqItems").alias(key)).where(F.col(key).isNotNull())
 
 
+def hot_values_if_large(df: DataFrame, key: str, share: float = DEFAULT_HOT_SHARE,
+                        split_above_bytes: int = DEFAULT_SPLIT_ABOVE_BYTES) -> DataFrame | None:
+    """``hot_values`` when ``df`` is large enough for one key to overload a
+    task, else None (so callers skip the frequent-items pass on small data)."""
+    if estimated_bytes(df) < split_above_bytes:
+        return None
+    return hot_values(df, key, share)
+
+
 def split_hot_key_join(facts: DataFrame, dim: DataFrame, key: str, how: str = "inner",
                        share: float = DEFAULT_HOT_SHARE, hot: DataFrame | None = None,
                        split_above_bytes: int = DEFAULT_SPLIT_ABOVE_BYTES) -> DataFrame:
