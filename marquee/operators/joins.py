@@ -40,18 +40,22 @@ def hot_values(df: DataFrame, key: str, share: float = DEFAULT_HOT_SHARE) -> Dat
     return items.select(F.explode(f"{key}_freqItems").alias(key)).where(F.col(key).isNotNull())
 
 
+def _threshold(split_above_bytes: int | None) -> int:
+    return DEFAULT_SPLIT_ABOVE_BYTES if split_above_bytes is None else split_above_bytes
+
+
 def hot_values_if_large(df: DataFrame, key: str, share: float = DEFAULT_HOT_SHARE,
-                        split_above_bytes: int = DEFAULT_SPLIT_ABOVE_BYTES) -> DataFrame | None:
+                        split_above_bytes: int | None = None) -> DataFrame | None:
     """``hot_values`` when ``df`` is large enough for one key to overload a
     task, else None (so callers skip the frequent-items pass on small data)."""
-    if estimated_bytes(df) < split_above_bytes:
+    if estimated_bytes(df) < _threshold(split_above_bytes):
         return None
     return hot_values(df, key, share)
 
 
 def split_hot_key_join(facts: DataFrame, dim: DataFrame, key: str, how: str = "inner",
                        share: float = DEFAULT_HOT_SHARE, hot: DataFrame | None = None,
-                       split_above_bytes: int = DEFAULT_SPLIT_ABOVE_BYTES) -> DataFrame:
+                       split_above_bytes: int | None = None) -> DataFrame:
     """``facts.join(dim, key, how)`` with the hot values of ``key`` joined by broadcast.
 
     ``how`` is ``inner`` or ``left`` (facts kept when the dimension has no row).
@@ -63,7 +67,7 @@ def split_hot_key_join(facts: DataFrame, dim: DataFrame, key: str, how: str = "i
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how!r}")
-    if estimated_bytes(facts) < split_above_bytes:
+    if estimated_bytes(facts) < _threshold(split_above_bytes):
         return facts.join(dim, key, how)
     hot = F.broadcast(hot if hot is not None else hot_values(facts, key, share))
     hot_facts = facts.join(hot, key, "left_semi")
