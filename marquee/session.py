@@ -26,13 +26,43 @@ RECOMMENDED_CONF = {
 }
 
 
+# Target bytes per task, for input splits and for shuffle partitions: large
+# enough that per-task overhead stays small, small enough that a task's
+# sort and aggregation buffers fit in executor memory without heavy spilling.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def scale_conf(input_bytes: int, total_cores: int) -> dict[str, str]:
+    """Partition settings for a job reading about ``input_bytes`` on ``total_cores`` cores.
+
+    Shuffle partitions start at one per ``TARGET_PARTITION_BYTES`` of input
+    (and at least three per core); adaptive execution then coalesces those
+    that turn out small and splits skewed ones, so the number only has to be
+    large enough.  For 100 TB on 1000 executors of 8 cores this gives about
+    400,000 partitions.
+    """
+    partitions = max(3 * total_cores, -(-int(input_bytes) // TARGET_PARTITION_BYTES), 8)
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_PARTITION_BYTES // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(TARGET_PARTITION_BYTES),
+    }
+
+
 def build_session(app_name: str = "marquee", master: str | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Return a session with RECOMMENDED_CONF plus ``conf`` applied."""
+                  conf: dict[str, str] | None = None, input_bytes: int | None = None,
+                  total_cores: int | None = None) -> SparkSession:
+    """Return a session with RECOMMENDED_CONF plus ``conf`` applied.
+
+    With ``input_bytes`` and ``total_cores`` the partition settings of
+    ``scale_conf`` are added (``conf`` still wins).
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
+    sized = scale_conf(input_bytes, total_cores) if input_bytes and total_cores else {}
+    for key, value in {**RECOMMENDED_CONF, **sized, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

@@ -133,3 +133,12 @@ def test_split_hot_key_join_plans_the_split_only_when_large(spark):
     forced = split_hot_key_join(f, d, "key", split_above_bytes=0)
     assert "Union" not in small._jdf.queryExecution().optimizedPlan().toString()
     assert "Union" in forced._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_scale_conf_sizes_partitions_from_input():
+    from marquee.session import TARGET_PARTITION_BYTES, scale_conf
+
+    big = scale_conf(100 * 1024 ** 4, 8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // TARGET_PARTITION_BYTES
+    small = scale_conf(1024, 8)
+    assert int(small["spark.sql.shuffle.partitions"]) == 24
