@@ -4,10 +4,11 @@ A fact table joined to a dimension on a key that one value dominates (one
 person holding a large share of all credits) sends all of that value's rows
 to one task of a shuffle join.  ``split_hot_key_join`` finds the values
 holding more than ``share`` of the fact rows with a frequent-items summary
-(at most ``1 / share`` candidates, so the list has a proven size bound),
-joins the fact rows of those values to a broadcast of their dimension rows
-inside each map task, and joins the remaining rows with an ordinary shuffle
-join.  The union of the two parts is exactly the plain join.
+(at most ``1 / share`` candidates, so the list has a proven size bound and
+is read once on the Spark driver), joins the fact rows of those values to a
+broadcast of their dimension rows inside each map task, and joins the
+remaining rows with an ordinary shuffle join.  The union of the two parts is
+exactly the plain join.
 
 The dimension's key must be unique (as catalogue keys are), which bounds the
 broadcast side to one row per candidate.
@@ -69,8 +70,15 @@ def split_hot_key_join(facts: DataFrame, dim: DataFrame, key: str, how: str = "i
         raise ValueError(f"unsupported join type {how!r}")
     if estimated_bytes(facts) < _threshold(split_above_bytes):
         return facts.join(dim, key, how)
-    hot = F.broadcast(hot if hot is not None else hot_values(facts, key, share))
-    hot_facts = facts.join(hot, key, "left_semi")
-    cold_facts = facts.join(hot, key, "left_anti")
-    hot_dim = F.broadcast(dim.join(hot, key, "left_semi"))
+    candidates = hot if hot is not None else hot_values(facts, key, share)
+    # The candidate list is bounded by the summary's size (at most 1 / share
+    # keys), so it is read once and used as one literal set in every branch;
+    # every branch then sees exactly the same keys.
+    keys = sorted({row[0] for row in candidates.select(key).collect() if row[0] is not None})
+    if not keys:
+        return facts.join(dim, key, how)
+    is_hot = F.col(key).isin(keys)
+    hot_facts = facts.where(is_hot)
+    cold_facts = facts.where(~is_hot | F.col(key).isNull())
+    hot_dim = F.broadcast(dim.where(is_hot))
     return hot_facts.join(hot_dim, key, how).unionByName(cold_facts.join(dim, key, how))

@@ -127,8 +127,9 @@ def test_split_hot_key_join_plans_the_split_only_when_large(spark):
     from marquee.operators.joins import split_hot_key_join
 
     # Range-based inputs carry size statistics; local lists are assumed huge.
-    f = spark.range(10).select(F.lit("a").alias("key"), F.col("id").alias("v"))
-    d = spark.range(1).select(F.lit("a").alias("key"), F.lit("A").alias("name"))
+    f = spark.range(100).select(F.when(F.col("id") < 90, "a").otherwise(F.col("id").cast("string"))
+                                .alias("key"), F.col("id").alias("v"))
+    d = spark.range(100).select(F.col("id").cast("string").alias("key"), F.lit("A").alias("name"))
     small = split_hot_key_join(f, d, "key")
     forced = split_hot_key_join(f, d, "key", split_above_bytes=0)
     assert "Union" not in small._jdf.queryExecution().optimizedPlan().toString()
