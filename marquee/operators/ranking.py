@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.operators.lineage import materialise
+
 
 def _cols(cols: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -32,18 +34,14 @@ def number_within(df: DataFrame, partition_by: Sequence[str], order_by: Sequence
     per group per task, so that table stays small).
 
     The range-partitioned rows feed both the per-slice counts and the final
-    join; Spark computes that exchange once and reuses it, so both see the
-    same slices.  Where exchange reuse is switched off, a plain window is
-    used instead.
+    join, and range partitioning samples its bounds each time it runs, so
+    they are materialised once in the checkpoint folder first.
     """
-    if df.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
-        w = Window.partitionBy(*partition_by).orderBy(*_cols(order_by))
-        return df.withColumn(name, F.row_number().over(w))
     keys = [F.col(c) for c in partition_by] + _cols(order_by)
     placed = (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
               .withColumn("_row_id", F.monotonically_increasing_id()))
-    placed = (placed.withColumn("_slice", F.shiftright("_row_id", 33))
-              .withColumn("_index", F.col("_row_id").bitwiseAND(F.lit((1 << 33) - 1))))
+    placed = materialise(placed.withColumn("_slice", F.shiftright("_row_id", 33))
+                         .withColumn("_index", F.col("_row_id").bitwiseAND(F.lit((1 << 33) - 1))))
     earlier = (Window.partitionBy(*partition_by).orderBy("_slice")
                .rowsBetween(Window.unboundedPreceding, -1))
     slices = (placed.groupBy(*partition_by, "_slice")

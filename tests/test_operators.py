@@ -143,3 +143,21 @@ def test_scale_conf_sizes_partitions_from_input():
     assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // TARGET_PARTITION_BYTES
     small = scale_conf(1024, 8)
     assert int(small["spark.sql.shuffle.partitions"]) == 24
+
+
+def test_number_within_is_stable_under_column_pruning(spark):
+    from pyspark.sql import Window
+
+    from marquee.operators.ranking import number_within
+
+    rng = random.Random(3)
+    # Made-up rows with a wide payload, so that reading only the numbers
+    # prunes columns differently from reading whole rows.
+    rows = [(f"p{rng.randrange(5)}", rng.randrange(50), f"t{i:05d}", "x" * rng.randrange(30))
+            for i in range(4000)]
+    df = spark.createDataFrame(rows, "grp string, cast int, id string, payload string").repartition(7)
+    numbered = number_within(df, ["grp"], ["cast", "id"], name="pos")
+    want = {r.id: r.pos for r in df.withColumn(
+        "pos", F.row_number().over(Window.partitionBy("grp").orderBy("cast", "id"))).collect()}
+    assert {r.id: r.pos for r in numbered.select("id", "pos").collect()} == want
+    assert numbered.where(F.col("pos") <= 3).count() == 15
