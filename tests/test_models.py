@@ -1,4 +1,4 @@
-"""The model reports judged on held-out data and against trivial baselines."""
+"""The model reports checked on held-out data and against trivial baselines."""
 
 from __future__ import annotations
 
