@@ -6,11 +6,13 @@ checkpoint folder (so a restart resumes where it stopped, neither losing
 nor repeating rows) and writes each micro-batch idempotently: a replayed
 batch rewrites exactly what its first attempt wrote.
 
-Redelivered rows are identical copies, including their delivery time.
-Streaming deduplication on the whole row keeps a row's key only while the
-watermark on ``loaded_at`` has not passed it; because rows come in delivery
-order, a copy arrives within ``redelivery_horizon`` of its original, and the
-state stays bounded by that horizon instead of growing with the feed.
+Redelivered rows are identical copies, including their delivery time.  Jobs
+that must count each row once deduplicate batch by batch: ``distinct`` inside
+the batch (combined in every map task, so even a row whose copies make up a
+large share of the batch costs one row per task), then an anti-join against
+the rows recorded by earlier batches for the same days of validity.  The
+recorded rows are the job's own output, partitioned by batch and day, so the
+check reads only the days the batch touches and needs no streaming state.
 
 Each ``start_*`` function starts the query and returns it; each
 ``read_*`` function reads the job's output table as it stands.
@@ -35,9 +37,6 @@ from marquee.sources.schemas import RATING_FEED
 MICROS_PER_DAY = 86_400 * 1_000_000
 MICROS_PER_HOUR = 3_600 * 1_000_000
 
-# How long after its original a redelivered copy may still arrive.
-DEFAULT_REDELIVERY_HORIZON = "30 days"
-
 # A row is late when delivered this many days after midnight UTC of its day.
 LATE_AFTER_DAYS = 2
 
@@ -51,9 +50,41 @@ def read_feed_stream(spark: SparkSession, folder: str, file_glob: str = "rating_
     return reader.parquet(folder)
 
 
-def deduplicated(stream: DataFrame, horizon: str = DEFAULT_REDELIVERY_HORIZON) -> DataFrame:
-    """The stream with redelivered identical rows dropped, across batches."""
-    return stream.withWatermark("loaded_at", horizon).dropDuplicates(list(FEED_COLUMNS))
+def _recorded(spark: SparkSession, folders: list[str], before_batch: int, days: list) -> DataFrame:
+    """Feed rows recorded under ``folders`` by batches before ``before_batch``
+    for the given days of validity."""
+    parts = []
+    for folder in folders:
+        if any(n.startswith("batch_id=") for n in child_names(spark, folder)):
+            recorded = spark.read.schema(RECORDED_SCHEMA).parquet(folder)
+            parts.append(recorded.where((F.col("batch_id") < before_batch) & F.col("as_of").isin(days))
+                         .select(*FEED_COLUMNS))
+    if not parts:
+        return spark.createDataFrame([], RATING_FEED)
+    out = parts[0]
+    for more in parts[1:]:
+        out = out.unionByName(more)
+    return out
+
+
+def new_rows(batch: DataFrame, batch_id: int, recorded_in: list[str]) -> DataFrame:
+    """The batch's distinct rows that no earlier batch recorded under ``recorded_in``.
+
+    The days the batch touches are read on the Spark driver to prune the
+    recorded rows; they are bounded by the feed's span of days.
+    """
+    spark = batch.sparkSession
+    rows = batch.select(*FEED_COLUMNS).distinct()
+    days = [r[0] for r in rows.select("as_of").distinct().collect() if r[0] is not None]
+    seen = _recorded(spark, recorded_in, batch_id, days)
+    same = [rows[c].eqNullSafe(seen[c]) for c in FEED_COLUMNS]
+    return rows.join(seen, same, "left_anti")
+
+
+def _record(df: DataFrame, folder: str, batch_id: int) -> None:
+    """Write a batch's rows under ``folder``, partitioned by batch and day;
+    a replay of the batch replaces exactly its own earlier attempt."""
+    df.write.mode("overwrite").partitionBy("as_of").parquet(f"{folder}/batch_id={batch_id}")
 
 
 def midnight_after(days: int) -> Column:
@@ -77,6 +108,9 @@ def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
 
 
+RECORDED_SCHEMA = T.StructType(RATING_FEED.fields + [T.StructField("batch_id", T.LongType())])
+
+
 def _partitioned(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """All batch partitions written under ``folder`` (empty when none yet)."""
     if not any(n.startswith("batch_id=") for n in child_names(spark, folder)):
@@ -86,31 +120,29 @@ def _partitioned(spark: SparkSession, folder: str, schema: T.StructType) -> Data
 
 # Clean ingest of the feed.
 
-QUARANTINE_SCHEMA = T.StructType(RATING_FEED.fields + [T.StructField("reason", T.StringType())])
-
-
 def start_ingest_rating_feed(stream: DataFrame, out_dir: str, checkpoint: str,
-                             horizon: str = DEFAULT_REDELIVERY_HORIZON,
                              trigger_once: bool = False) -> StreamingQuery:
     """Append each distinct valid row to ``out_dir/clean`` once; rows missing a
     rating or a vote count go to ``out_dir/quarantine`` with a reason."""
+    clean_dir, quarantine_dir = f"{out_dir}/clean", f"{out_dir}/quarantine"
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        valid = batch.where(is_valid())
-        bad = batch.where(~is_valid()).withColumn("reason", F.lit("missing rating or votes"))
-        valid.write.mode("overwrite").parquet(f"{out_dir}/clean/batch_id={batch_id}")
-        bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
-        batch.unpersist()
+        fresh = new_rows(batch, batch_id, [clean_dir, quarantine_dir]).persist()
+        _record(fresh.where(is_valid()), clean_dir, batch_id)
+        _record(fresh.where(~is_valid()).withColumn("reason", F.lit("missing rating or votes")),
+                quarantine_dir, batch_id)
+        fresh.unpersist()
 
-    return _start(deduplicated(stream, horizon), checkpoint, handle, trigger_once)
+    return _start(stream, checkpoint, handle, trigger_once)
 
 
 def read_ingested_feed(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _partitioned(spark, f"{out_dir}/clean", RATING_FEED).select(*FEED_COLUMNS)
+    return _partitioned(spark, f"{out_dir}/clean", RECORDED_SCHEMA).select(*FEED_COLUMNS)
 
 
 def read_feed_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _partitioned(spark, f"{out_dir}/quarantine", QUARANTINE_SCHEMA)
+    schema = T.StructType(RECORDED_SCHEMA.fields + [T.StructField("reason", T.StringType())])
+    return _partitioned(spark, f"{out_dir}/quarantine", schema).select(*FEED_COLUMNS, "reason")
 
 
 # Latest valid rating per title, upserted batch by batch.
@@ -152,22 +184,27 @@ DAY_TITLE_SCHEMA = T.StructType([
 
 
 def start_stream_daily_feed_volume(stream: DataFrame, out_dir: str, checkpoint: str,
-                                   horizon: str = DEFAULT_REDELIVERY_HORIZON,
                                    trigger_once: bool = False) -> StreamingQuery:
-    """Write, per batch, counts of distinct new rows per (day, title): all,
-    invalid and late.  Summing them per day gives the daily volume."""
+    """Record each batch's new distinct rows under ``out_dir/rows`` and their
+    counts per (day, title) under ``out_dir/counts``: all, invalid and late.
+    Summing the counts per day gives the daily volume."""
+    rows_dir, counts_dir = f"{out_dir}/rows", f"{out_dir}/counts"
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("as_of", "tconst").agg(
+        fresh = new_rows(batch, batch_id, [rows_dir]).persist()
+        _record(fresh, rows_dir, batch_id)
+        counts = fresh.groupBy("as_of", "tconst").agg(
             F.count("*").alias("updates"),
             F.count(F.when(~is_valid(), True)).alias("invalid"),
             F.count(F.when(is_late(), True)).alias("late"))
-        counts.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        counts.write.mode("overwrite").parquet(f"{counts_dir}/batch_id={batch_id}")
+        fresh.unpersist()
 
-    return _start(deduplicated(stream, horizon), checkpoint, handle, trigger_once)
+    return _start(stream, checkpoint, handle, trigger_once)
 
 
 def read_daily_feed_volume(spark: SparkSession, out_dir: str) -> DataFrame:
-    parts = _partitioned(spark, out_dir, DAY_TITLE_SCHEMA)
+    parts = _partitioned(spark, f"{out_dir}/counts", DAY_TITLE_SCHEMA)
     return parts.groupBy("as_of").agg(
         F.sum("updates").alias("updates"),
         F.count_distinct("tconst").alias("titles"),
@@ -222,31 +259,30 @@ def late_rows(stream: DataFrame, days: int = LATE_AFTER_DAYS) -> DataFrame:
 
 
 def start_stream_late_updates(stream: DataFrame, out_dir: str, checkpoint: str,
-                              horizon: str = DEFAULT_REDELIVERY_HORIZON,
                               trigger_once: bool = False) -> StreamingQuery:
-    """Route each distinct late row to its own Parquet table.
+    """Route each distinct late row to its own table under ``out_dir``.
 
-    The file sink records every committed batch in its metadata log, which
-    readers of the folder honour, so each late row lands exactly once.
+    A copy of a late row is late too, so the late table itself is the record
+    new late rows are checked against.
     """
-    writer = (late_rows(deduplicated(stream, horizon)).writeStream.format("parquet")
-              .option("path", out_dir).option("checkpointLocation", checkpoint)
-              .outputMode("append"))
-    if trigger_once:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    rows_dir = f"{out_dir}/rows"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        late = batch.where(is_late())
+        _record(late_rows(new_rows(late, batch_id, [rows_dir])), rows_dir, batch_id)
+
+    return _start(stream, checkpoint, handle, trigger_once)
 
 
 LATE_SCHEMA = T.StructType([
     RATING_FEED["tconst"], RATING_FEED["as_of"], RATING_FEED["loaded_at"],
     RATING_FEED["average_rating"], RATING_FEED["num_votes"],
-    T.StructField("lateness_hours", T.LongType())])
+    T.StructField("lateness_hours", T.LongType()), T.StructField("batch_id", T.LongType())])
 
 
 def read_late_updates(spark: SparkSession, out_dir: str) -> DataFrame:
-    if not child_names(spark, out_dir):
-        return spark.createDataFrame([], LATE_SCHEMA)
-    return spark.read.schema(LATE_SCHEMA).parquet(out_dir)
+    return _partitioned(spark, f"{out_dir}/rows", LATE_SCHEMA).select(
+        "tconst", "as_of", "loaded_at", "average_rating", "num_votes", "lateness_hours")
 
 
 # Run a job over a feed already in place.

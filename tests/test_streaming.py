@@ -108,3 +108,33 @@ def test_replayed_batch_is_idempotent(spark, sf001, work_dir, feed_parts):
     handler(batch, 0)
     assert versioned.complete_versions(spark, table_dir) == [0]
     assert_same_rows(rows_of(fs.read_latest_ratings(spark, table_dir)), first)
+
+
+def test_copies_across_batches_are_kept_once(spark, work_dir):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    # Made-up feed rows: one row delivered 300 times over three files, the
+    # last copies months after the original, next to two ordinary rows.
+    utc = dt.timezone.utc
+    hot = ("tt0000001", 7.5, 100, dt.date(2026, 1, 5), dt.datetime(2026, 1, 6, 3, 0, tzinfo=utc))
+    other = ("tt0000002", None, 12, dt.date(2026, 1, 5), dt.datetime(2026, 1, 9, 1, 0, tzinfo=utc))
+    later = ("tt0000003", 6.0, 40, dt.date(2026, 5, 1), dt.datetime(2026, 5, 2, 8, 0, tzinfo=utc))
+    files = [[hot] * 100 + [other], [hot] * 100, [hot] * 100 + [later, other]]
+    job_dir = tempfile.mkdtemp(prefix="copies-", dir=work_dir)
+    incoming = os.path.join(job_dir, "incoming")
+    os.makedirs(incoming)
+    schema = pa.schema([("tconst", pa.string()), ("average_rating", pa.float64()),
+                        ("num_votes", pa.int32()), ("as_of", pa.date32()),
+                        ("loaded_at", pa.timestamp("us", tz="UTC"))])
+    for i, rows in enumerate(files):
+        table = pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema)
+        pq.write_table(table, os.path.join(incoming, f"rating_feed-{i}.parquet"))
+    out, checkpoint = os.path.join(job_dir, "out"), os.path.join(job_dir, "checkpoint")
+    stream = fs.read_feed_stream(spark, incoming, max_files_per_trigger=1)
+    fs.start_ingest_rating_feed(stream, out, checkpoint, trigger_once=True).awaitTermination()
+    clean = sorted(r.tconst for r in fs.read_ingested_feed(spark, out).collect())
+    quarantined = [(r.tconst, r.reason) for r in fs.read_feed_quarantine(spark, out).collect()]
+    assert clean == ["tt0000001", "tt0000003"]
+    assert quarantined == [("tt0000002", "missing rating or votes")]
