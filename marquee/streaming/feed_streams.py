@@ -10,9 +10,10 @@ Redelivered rows are identical copies, including their delivery time.  Jobs
 that must count each row once deduplicate batch by batch: ``distinct`` inside
 the batch (combined in every map task, so even a row whose copies make up a
 large share of the batch costs one row per task), then an anti-join against
-the rows recorded by earlier batches for the same days of validity.  The
-recorded rows are the job's own output, partitioned by batch and day, so the
-check reads only the days the batch touches and needs no streaming state.
+the rows recorded by earlier batches for the same months of validity.  The
+recorded rows are the job's own output, partitioned by batch and by month of
+validity, so the check reads only the months the batch touches and needs no
+streaming state.
 
 Each ``start_*`` function starts the query and returns it; each
 ``read_*`` function reads the job's output table as it stands.
@@ -50,14 +51,19 @@ def read_feed_stream(spark: SparkSession, folder: str, file_glob: str = "rating_
     return reader.parquet(folder)
 
 
-def _recorded(spark: SparkSession, folders: list[str], before_batch: int, days: list) -> DataFrame:
+def _month(c: str = "as_of") -> Column:
+    return F.date_format(c, "yyyy-MM")
+
+
+def _recorded(spark: SparkSession, folders: list[str], before_batch: int, months: list) -> DataFrame:
     """Feed rows recorded under ``folders`` by batches before ``before_batch``
-    for the given days of validity."""
+    for the given months of validity."""
     parts = []
     for folder in folders:
         if any(n.startswith("batch_id=") for n in child_names(spark, folder)):
             recorded = spark.read.schema(RECORDED_SCHEMA).parquet(folder)
-            parts.append(recorded.where((F.col("batch_id") < before_batch) & F.col("as_of").isin(days))
+            parts.append(recorded.where((F.col("batch_id") < before_batch)
+                                        & F.col("as_of_month").isin(months))
                          .select(*FEED_COLUMNS))
     if not parts:
         return spark.createDataFrame([], RATING_FEED)
@@ -70,21 +76,22 @@ def _recorded(spark: SparkSession, folders: list[str], before_batch: int, days:
 def new_rows(batch: DataFrame, batch_id: int, recorded_in: list[str]) -> DataFrame:
     """The batch's distinct rows that no earlier batch recorded under ``recorded_in``.
 
-    The days the batch touches are read on the Spark driver to prune the
+    The months the batch touches are read on the Spark driver to prune the
     recorded rows; they are bounded by the feed's span of days.
     """
     spark = batch.sparkSession
     rows = batch.select(*FEED_COLUMNS).distinct()
-    days = [r[0] for r in rows.select("as_of").distinct().collect() if r[0] is not None]
-    seen = _recorded(spark, recorded_in, batch_id, days)
+    months = [r[0] for r in rows.select(_month().alias("m")).distinct().collect() if r[0] is not None]
+    seen = _recorded(spark, recorded_in, batch_id, months)
     same = [rows[c].eqNullSafe(seen[c]) for c in FEED_COLUMNS]
     return rows.join(seen, same, "left_anti")
 
 
 def _record(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Write a batch's rows under ``folder``, partitioned by batch and day;
-    a replay of the batch replaces exactly its own earlier attempt."""
-    df.write.mode("overwrite").partitionBy("as_of").parquet(f"{folder}/batch_id={batch_id}")
+    """Write a batch's rows under ``folder``, partitioned by batch and month of
+    validity; a replay of the batch replaces exactly its own earlier attempt."""
+    (df.withColumn("as_of_month", _month()).write.mode("overwrite").partitionBy("as_of_month")
+     .parquet(f"{folder}/batch_id={batch_id}"))
 
 
 def midnight_after(days: int) -> Column:
@@ -108,7 +115,8 @@ def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
 
 
-RECORDED_SCHEMA = T.StructType(RATING_FEED.fields + [T.StructField("batch_id", T.LongType())])
+RECORDED_SCHEMA = T.StructType(RATING_FEED.fields + [T.StructField("batch_id", T.LongType()),
+                                                     T.StructField("as_of_month", T.StringType())])
 
 
 def _partitioned(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
@@ -277,7 +285,8 @@ def start_stream_late_updates(stream: DataFrame, out_dir: str, checkpoint: str,
 LATE_SCHEMA = T.StructType([
     RATING_FEED["tconst"], RATING_FEED["as_of"], RATING_FEED["loaded_at"],
     RATING_FEED["average_rating"], RATING_FEED["num_votes"],
-    T.StructField("lateness_hours", T.LongType()), T.StructField("batch_id", T.LongType())])
+    T.StructField("lateness_hours", T.LongType()), T.StructField("batch_id", T.LongType()),
+    T.StructField("as_of_month", T.StringType())])
 
 
 def read_late_updates(spark: SparkSession, out_dir: str) -> DataFrame:
