@@ -127,6 +127,30 @@ def rating_trend_per_title(feed: DataFrame) -> DataFrame:
         (F.col("last.num_votes").cast("long") - F.col("first.num_votes")).alias("vote_change"))
 
 
+def _with_previous_in_day(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``prev_in_day``: the vote count of the update before it on
+    the same title and day, ordered by delivery, then votes descending (then
+    rating, so the order is total over distinct rows).
+
+    A window sorts each (title, day) in one task.  Once the input is large
+    enough for one such group to overload a task, the rows are numbered with
+    the balanced ``number_within`` instead and each row finds its
+    predecessor by an equi-join on (title, day, position - 1), which has no
+    hot key.
+    """
+    from marquee.operators.joins import DEFAULT_SPLIT_ABOVE_BYTES, estimated_bytes
+    from marquee.operators.ranking import number_within
+
+    order = [F.col("loaded_at").asc(), F.col("num_votes").desc(), F.col("average_rating").asc()]
+    if estimated_bytes(rows) < DEFAULT_SPLIT_ABOVE_BYTES:
+        w = Window.partitionBy("tconst", "as_of").orderBy(*order)
+        return rows.withColumn("prev_in_day", F.lag("num_votes").over(w))
+    numbered = number_within(rows, ["tconst", "as_of"], order, name="_pos")
+    before = numbered.select("tconst", "as_of", (F.col("_pos") + 1).alias("_pos"),
+                             F.col("num_votes").alias("prev_in_day"))
+    return numbered.join(before, ["tconst", "as_of", "_pos"], "left").drop("_pos")
+
+
 def vote_corrections(feed: DataFrame) -> DataFrame:
     """Updates whose vote count is lower than the title's previous update.
 
@@ -138,9 +162,7 @@ def vote_corrections(feed: DataFrame) -> DataFrame:
     """
     rows = (feed.where(F.col("num_votes").isNotNull())
             .select(*FEED_COLUMNS).distinct())
-    day_order = Window.partitionBy("tconst", "as_of").orderBy(
-        "loaded_at", F.col("num_votes").desc())
-    within_day = rows.withColumn("prev_in_day", F.lag("num_votes").over(day_order))
+    within_day = _with_previous_in_day(rows)
     last_of_day = best_per_key(rows, ["tconst", "as_of"],
                                [("loaded_at", "desc"), ("num_votes", "asc")], ["num_votes"])
     by_day = Window.partitionBy("tconst").orderBy("as_of")

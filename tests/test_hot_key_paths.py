@@ -48,3 +48,10 @@ def test_graph_jobs_with_split(spark, sf0001, always_split):
     ranks = {r.nconst: r.pagerank for r in collaboration.collaboration_pagerank(principals).collect()}
     assert set(ranks) == {p for p, _ in memberships}
     assert abs(sum(ranks.values()) - 1.0) < 1e-6
+
+
+def test_vote_corrections_with_balanced_ordering(spark, sf001, always_split):
+    from marquee.plans import feed
+
+    run = jobs.run_vote_corrections
+    assert_same_rows(rows_of(run(spark, sf001)), sql_rows(duck(sf001), feed.VOTE_CORRECTIONS_SQL))
