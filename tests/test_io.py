@@ -146,3 +146,17 @@ def test_feed_merge_replaces_the_table_and_is_idempotent(spark, sf001, tmp):
     again, _ = feed.merge_feed_into_ratings_table(spark, table_dir, c.rating_feed)
     assert versioned.complete_versions(spark, table_dir) == [0, 1]
     assert_same_rows(rows_of(again), rows_of(first))
+
+
+def test_feed_daily_snapshot_at_another_day(spark, sf001):
+    import datetime as dt
+
+    from conftest import assert_same_rows, duck, rows_of, sql_rows
+    from marquee.plans import feed
+
+    c = Catalogue(spark, sf001)
+    got = rows_of(feed.feed_daily_snapshot(c.title_ratings, c.rating_feed, dt.date(2026, 2, 14)))
+    sql = feed.FEED_DAILY_SNAPSHOT_SQL.replace("2026-03-31", "2026-02-14").replace(
+        "2026-04-01 00:00:00+00", "2026-02-15 00:00:00+00")
+    assert "2026-02-14" in sql and "2026-02-15" in sql
+    assert_same_rows(got, sql_rows(duck(sf001), sql))
