@@ -21,8 +21,8 @@ from marquee.llm.quality import labelled_documents
 
 PREFIXES = (4, 5, 6)
 MOST_FEATURES = 20_000
-# Harmless texts get chances near 0, texts with a single abusive word about a third.
-TOXIC_AT = 0.3
+# Texts count as toxic from this chance of a grade above 0.
+TOXIC_AT = 0.5
 
 
 def text_features(text: str | None) -> set[str]:
@@ -43,8 +43,8 @@ class SeverityModel:
         return 1 / (1 + np.exp(self.thresholds - total))
 
 
-def fit_thresholds(present: np.ndarray, grades: np.ndarray, levels: int, penalty: float = 1e-5,
-                   rounds: int = 600, rate: float = 0.05) -> tuple[np.ndarray, np.ndarray]:
+def fit_thresholds(present: np.ndarray, grades: np.ndarray, levels: int, penalty: float = 1e-6,
+                   rounds: int = 1500, rate: float = 0.05) -> tuple[np.ndarray, np.ndarray]:
     """Weights and ordered thresholds that make ``grades`` likeliest (Adam on the log-likelihood).
 
     ``present`` holds (row, feature) pairs; a row's features share its score as one over
@@ -77,7 +77,7 @@ def fit_thresholds(present: np.ndarray, grades: np.ndarray, levels: int, penalty
     return place[:width], place[width] + np.r_[0.0, np.cumsum(np.exp(place[width + 1:]))]
 
 
-def fit_severity(graded: DataFrame, least_texts: int = 5, least_share: float = 0.02,
+def fit_severity(graded: DataFrame, least_texts: int = 5, least_share: float = 0.01,
                  least_lift: float = 20.0) -> SeverityModel:
     """Fit on ``graded`` (doc_id, text, label): label 0 is harmless, higher grades are worse.
 
