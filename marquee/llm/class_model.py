@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.common import read_table, spaced_words, stored
 
-BLOCK_WORDS = 4_000_000
+BLOCK_WORDS = 3_000_000
 FREQUENT_WORDS = 600
 CLASSES = 60
 # Taken off every known word's count and given to unknown words of its class.
