@@ -53,7 +53,7 @@ def fit_thresholds(present: np.ndarray, grades: np.ndarray, levels: int, penalty
     """
     rows, columns = present
     value = 1 / np.sqrt(np.bincount(rows, minlength=len(grades)))[rows]
-    width = columns.max(initial=-1) + 1
+    width = int(columns.max(initial=-1)) + 1
     place = np.r_[np.full(width, 0.0), 2.0, np.full(levels - 1, 0.5)]
     first, second = np.zeros_like(place), np.zeros_like(place)
     index = np.arange(len(grades))
@@ -106,20 +106,25 @@ def fit_severity(graded: DataFrame, least_texts: int = 5, least_share: float = 0
         number = sent.value
         for frame in frames:
             yield pd.DataFrame({"label": frame["label"], "found": [
-                np.array([number[f] for f in text_features(text) & number.keys()], np.int32).tobytes() for text in frame["text"]]})
+                [number[f] for f in text_features(text) & number.keys()] for text in frame["text"]]})
 
-    rows = graded.mapInPandas(lookup, "label int, found binary").toPandas()
-    grades = rows["label"].to_numpy(np.int64).copy()
-    found = [np.frombuffer(f, np.int32) for f in rows["found"]]
+    rows = stored(graded.mapInPandas(lookup, "label int, found array<int>"), "graded-features")
+    harmful = F.col("label") > 0
+    texts = rows.groupBy().agg(F.count_if(harmful), F.count_if(~harmful)).first()
+    counts = (rows.select(harmful.alias("bad"), F.explode("found").alias("feature")).groupBy("feature")
+              .agg(F.count_if("bad").alias("bad"), F.count_if(~F.col("bad")).alias("good")).toPandas())
+    lift = (counts["bad"] / max(1, texts[0])) / ((counts["good"] + 0.5) / max(1, texts[1]))
+    kept = np.sort(counts["feature"][(lift >= least_lift) & (counts["bad"] >= max(least_texts, least_share * texts[0]))].to_numpy(np.int64))
+
+    def narrow(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            found = [np.flatnonzero(np.isin(kept, f)).astype(np.int32).tobytes() for f in frame["found"]]
+            yield pd.DataFrame({"label": frame["label"], "found": found})
+
+    marked = rows.mapInPandas(narrow, "label int, found binary").toPandas()
+    grades = marked["label"].to_numpy(np.int64).copy()
+    found = [np.frombuffer(f, np.int32) for f in marked["found"]]
     row, column = np.repeat(np.arange(len(found)), [len(f) for f in found]), np.concatenate(found)
-    bad = grades[row] > 0
-    in_bad, in_good = (np.bincount(column[part], minlength=len(often)) for part in (bad, ~bad))
-    lift = (in_bad / max(1, (grades > 0).sum())) / ((in_good + 0.5) / max(1, (grades == 0).sum()))
-    kept = np.flatnonzero((lift >= least_lift) & (in_bad >= max(least_texts, least_share * (grades > 0).sum())))
-    to_kept = np.full(len(often), -1)
-    to_kept[kept] = np.arange(len(kept))
-    column = to_kept[column]
-    row, column = row[column >= 0], column[column >= 0]
     if grades.max() == 1:
         marks = np.bincount(row, minlength=len(grades))
         grades[(grades == 1) & (marks > np.median(marks[grades == 1]))] = 2
