@@ -1,6 +1,6 @@
 """Finding benchmark passages in training documents.
 
-Each task indexes its documents in shards of about a million words and looks
+Each task indexes its documents in shards of half a million words and looks
 up every benchmark phrase by backward search; the cost of a phrase does not
 depend on how often its words occur.  Nothing is shuffled.  Overlapping
 occurrences merge into removal spans.
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from marquee.llm.common import letter_words, read_table
 from marquee.llm.fm_index import FmIndex
 
-SHARD_WORDS = 1_000_000
+SHARD_WORDS = 500_000
 # Benchmark words sent to the tasks at once; a larger benchmark is searched in several passes.
 BLOCK_WORDS = 1_000_000
 
