@@ -4,14 +4,14 @@ A fact table joined to a dimension on a key that one value dominates (one
 person holding a large share of all credits) sends all of that value's rows
 to one task of a shuffle join.  ``split_hot_key_join`` finds the values
 holding more than ``share`` of the fact rows with a frequent-items summary
-(at most ``1 / share`` candidates, so the list has a proven size bound and
-is read once on the Spark driver), joins the fact rows of those values to a
-broadcast of their dimension rows inside each map task, and joins the
-remaining rows with an ordinary shuffle join.  The union of the two parts is
-exactly the plain join.
-
-The dimension's key must be unique (as catalogue keys are), which bounds the
-broadcast side to one row per candidate.
+(at most ``1 / share`` candidates, so the list has a proven size bound) and
+joins their dimension rows by broadcast.  The other rows then meet the
+dimension in a shuffle join; rows already served take part under a hash of
+their own content, which spreads them over all tasks.
+
+The plan is the same at every size and reads the facts once besides the
+summary.  The dimension's key must be unique (as catalogue keys are), which
+bounds the broadcast side to one row per candidate.
 """
 
 from __future__ import annotations
@@ -22,63 +22,38 @@ from pyspark.sql import functions as F
 # Keys above this share of the fact rows are joined by broadcast.
 DEFAULT_HOT_SHARE = 0.001
 
-# Below this estimated size of the fact side no task can be overloaded by one
-# key, so the plain join is used (the same bound adaptive execution uses for
-# a skewed partition).
-DEFAULT_SPLIT_ABOVE_BYTES = 256 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of ``df``'s optimised plan (no job is run)."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size if isinstance(size, int) else size.toString())
-
 
 def hot_values(df: DataFrame, key: str, share: float = DEFAULT_HOT_SHARE) -> DataFrame:
     """Candidate values of ``key`` above ``share`` of the rows (every such value
     is included; a few rarer ones may be too), one row each."""
     items = df.select(key).stat.freqItems([key], share)
-    return items.select(F.explode(f"{key}_freqItems").alias(key)).where(F.col(key).isNotNull())
-
-
-def _threshold(split_above_bytes: int | None) -> int:
-    return DEFAULT_SPLIT_ABOVE_BYTES if split_above_bytes is None else split_above_bytes
-
-
-def hot_values_if_large(df: DataFrame, key: str, share: float = DEFAULT_HOT_SHARE,
-                        split_above_bytes: int | None = None) -> DataFrame | None:
-    """``hot_values`` when ``df`` is large enough for one key to overload a
-    task, else None (so callers skip the frequent-items pass on small data)."""
-    if estimated_bytes(df) < _threshold(split_above_bytes):
-        return None
-    return hot_values(df, key, share)
+    return items.select(F.explode(f"{key}_freqItems").alias(key)).where(F.col(key).isNotNull()).distinct()
 
 
 def split_hot_key_join(facts: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-                       share: float = DEFAULT_HOT_SHARE, hot: DataFrame | None = None,
-                       split_above_bytes: int | None = None) -> DataFrame:
+                       share: float = DEFAULT_HOT_SHARE, hot: DataFrame | None = None) -> DataFrame:
     """``facts.join(dim, key, how)`` with the hot values of ``key`` joined by broadcast.
 
     ``how`` is ``inner`` or ``left`` (facts kept when the dimension has no row).
     ``hot`` may hold candidate values found upstream (for example on the raw
     table before ``facts`` was narrowed); by default they are found on
     ``facts``.  Any candidate set gives the same result; the bound on its
-    size is what keeps the broadcast small.  When the fact side is
-    estimated below ``split_above_bytes`` the plain join is returned.
+    size is what keeps the broadcast small.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how!r}")
-    if estimated_bytes(facts) < _threshold(split_above_bytes):
-        return facts.join(dim, key, how)
     candidates = hot if hot is not None else hot_values(facts, key, share)
-    # The candidate list is bounded by the summary's size (at most 1 / share
-    # keys), so it is read once and used as one literal set in every branch;
-    # every branch then sees exactly the same keys.
-    keys = sorted({row[0] for row in candidates.select(key).collect() if row[0] is not None})
-    if not keys:
-        return facts.join(dim, key, how)
-    is_hot = F.col(key).isin(keys)
-    hot_facts = facts.where(is_hot)
-    cold_facts = facts.where(~is_hot | F.col(key).isNull())
-    hot_dim = F.broadcast(dim.where(is_hot))
-    return hot_facts.join(hot_dim, key, how).unionByName(cold_facts.join(dim, key, how))
+    values = [c for c in dim.columns if c != key]
+    packed = dim.select(key, F.struct(*values).alias("_found"))
+    served = F.broadcast(packed.join(F.broadcast(candidates.select(key)), key, "left_semi")
+                         .withColumnRenamed("_found", "_hot"))
+    own = F.concat(F.lit("row "), F.xxhash64(*facts.columns).cast("string"))
+    left = facts.join(served, key, "left").withColumn(
+        "_key", F.when(F.col("_hot").isNull() & F.col(key).isNotNull(),
+                       F.concat(F.lit("key "), F.col(key).cast("string"))).otherwise(own))
+    right = packed.select(F.concat(F.lit("key "), F.col(key).cast("string")).alias("_key"), "_found")
+    joined = left.join(right, "_key", "left").withColumn("_found", F.coalesce("_hot", "_found"))
+    if how == "inner":
+        joined = joined.where(F.col("_found").isNotNull())
+    others = [c for c in facts.columns if c != key]
+    return joined.select(key, *others, *[F.col("_found")[c].alias(c) for c in values])

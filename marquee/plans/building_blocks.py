@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.years import decade_index
 from marquee.operators import relational as rel
-from marquee.operators.ranking import number_within, top_k
+from marquee.operators.ranking import number_within, top_k, top_n_per_group
 from marquee.plans.menu_reports import rated_genre_strings
 
 
@@ -97,7 +97,9 @@ def genre_string_ranks(basics: DataFrame, ratings: DataFrame) -> DataFrame:
 
 def genre_string_top_ten(basics: DataFrame, ratings: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` of each genres text."""
-    return genre_string_ranks(basics, ratings).where(F.col("top") <= n)
+    first = top_n_per_group(rated_genre_strings(basics, ratings), ["genres"],
+                            [F.col("average_rating").desc(), "tconst"], n)
+    return first.select("tconst", "genres", "top")
 
 
 def _smallest_first():

@@ -59,10 +59,12 @@ def upsert_ratings(ratings: DataFrame, feed: DataFrame) -> DataFrame:
         "as_of")
 
 
-# The merged ratings table: the snapshot's columns plus the day its values hold for.
+# The merged ratings table: the snapshot's columns, the day its values hold for and their delivery,
+# which decides between updates of one day that arrive in different merges.
 MERGED_RATINGS_SCHEMA = T.StructType([
     T.StructField("tconst", T.StringType()), T.StructField("average_rating", T.DoubleType()),
-    T.StructField("num_votes", T.IntegerType()), T.StructField("as_of", T.DateType())])
+    T.StructField("num_votes", T.IntegerType()), T.StructField("as_of", T.DateType()),
+    T.StructField("loaded_at", T.TimestampType())])
 
 
 def merge_feed_into_ratings_table(spark, table_dir: str, feed: DataFrame,
@@ -83,22 +85,21 @@ def merge_feed_into_ratings_table(spark, table_dir: str, feed: DataFrame,
         if initial_ratings is None:
             raise ValueError(f"no ratings table under {table_dir} and no initial ratings given")
         base = initial_ratings.select("tconst", "average_rating", "num_votes",
-                                      F.lit(None).cast("date").alias("as_of"))
+                                      F.lit(None).cast("date").alias("as_of"),
+                                      F.lit(None).cast("timestamp").alias("loaded_at"))
     else:
         base = versioned.read_version(spark, table_dir, MERGED_RATINGS_SCHEMA, current_version)
     ignored = feed.where(~is_valid()).count()
-    latest = latest_valid_per_title(feed).select(
-        "tconst", F.col("average_rating").alias("new_rating"),
-        F.col("num_votes").alias("new_votes"), F.col("as_of").alias("new_as_of"))
-    take_new = F.col("new_as_of").isNotNull() & (
-        F.col("as_of").isNull() | (F.col("new_as_of") >= F.col("as_of")))
-    merged = base.join(latest, "tconst", "full").select(
-        "tconst",
-        F.when(take_new, F.col("new_rating")).otherwise(F.col("average_rating")).alias("average_rating"),
-        F.when(take_new, F.col("new_votes")).otherwise(F.col("num_votes")).alias("num_votes"),
-        F.when(take_new, F.col("new_as_of")).otherwise(F.col("as_of")).alias("as_of"))
-    versioned.publish(spark, merged, table_dir)
-    return versioned.read_current(spark, table_dir, MERGED_RATINGS_SCHEMA), ignored
+    # The order that picks a title's newest row within one feed also decides between merges.
+    order = [name for name, _ in LATEST_FIRST]
+    new, old = (F.struct(*[F.col(f"{side}.{name}") for name in order]) for side in ("new", "old"))
+    values = F.struct("average_rating", "num_votes", "as_of", "loaded_at")
+    merged = (base.select("tconst", values.alias("old"))
+              .join(latest_valid_per_title(feed).select("tconst", values.alias("new")), "tconst", "full")
+              .withColumn("kept", F.when(F.col("new").isNotNull() & (F.col("old.as_of").isNull() | (new > old)), F.col("new"))
+                          .otherwise(F.col("old"))))
+    versioned.publish(spark, merged.select("tconst", "kept.*"), table_dir)
+    return versioned.read_current(spark, table_dir, MERGED_RATINGS_SCHEMA).drop("loaded_at"), ignored
 
 
 def feed_known_at_end_of(feed: DataFrame, day: dt.date) -> DataFrame:
@@ -132,19 +133,13 @@ def _with_previous_in_day(rows: DataFrame) -> DataFrame:
     the same title and day, ordered by delivery, then votes descending (then
     rating, so the order is total over distinct rows).
 
-    A window sorts each (title, day) in one task.  Once the input is large
-    enough for one such group to overload a task, the rows are numbered with
-    the balanced ``number_within`` instead and each row finds its
-    predecessor by an equi-join on (title, day, position - 1), which has no
-    hot key.
+    The rows are numbered with the balanced ``number_within`` and each finds
+    its predecessor by an equi-join on (title, day, position - 1), so no task
+    has to sort a title's whole day.
     """
-    from marquee.operators.joins import DEFAULT_SPLIT_ABOVE_BYTES, estimated_bytes
     from marquee.operators.ranking import number_within
 
     order = [F.col("loaded_at").asc(), F.col("num_votes").desc(), F.col("average_rating").asc()]
-    if estimated_bytes(rows) < DEFAULT_SPLIT_ABOVE_BYTES:
-        w = Window.partitionBy("tconst", "as_of").orderBy(*order)
-        return rows.withColumn("prev_in_day", F.lag("num_votes").over(w))
     numbered = number_within(rows, ["tconst", "as_of"], order, name="_pos")
     before = numbered.select("tconst", "as_of", (F.col("_pos") + 1).alias("_pos"),
                              F.col("num_votes").alias("prev_in_day"))

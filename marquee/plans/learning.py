@@ -73,7 +73,9 @@ def rating_prediction(basics: DataFrame, ratings: DataFrame, principals: DataFra
     """
     data = (title_features(basics, principals)
             .join(ratings.select("tconst", F.col("average_rating").alias("label")), "tconst"))
-    train, test = data.randomSplit([1.0 - test_fraction, test_fraction], seed=seed)
+    # A hash of the key, so that a title is on the same side however the rows are laid out.
+    held_out = F.pmod(F.xxhash64(F.lit(seed), "tconst"), F.lit(10_000)) < int(test_fraction * 10_000)
+    train, test = data.where(~held_out), data.where(held_out)
     # The fit passes over the training rows once per stage; hold them meanwhile.
     train = train.persist()
     model = Pipeline(stages=[*_encoders(PREDICTION_NUMERIC),

@@ -40,19 +40,24 @@ def run_menu_reports(spark: SparkSession, catalogue, out_root: str) -> DataFrame
     from pyspark.sql import types as T
 
     from marquee.plans.menu_reports import MENU
-    from marquee.sources.files import exists, rename
+    from marquee.sources.files import delete, exists, rename
 
     out_root = out_root.rstrip("/")
     rows = []
     for number, (name, build) in sorted(MENU.items()):
         final = f"{out_root}/task{number}"
-        df = build(catalogue)
         if not exists(spark, final):
             staging = f"{out_root}/_staging/task{number}-{uuid.uuid4().hex[:12]}"
-            write_csv(df, staging)
-            if not rename(spark, staging, final) and not exists(spark, final):
-                raise OSError(f"could not move {staging} to {final}")
-        written = read_csv(spark, final, df.schema).count()
+            try:
+                write_csv(build(catalogue), staging)
+                if not rename(spark, staging, final) and not exists(spark, final):
+                    raise OSError(f"could not move {staging} to {final}")
+            finally:
+                # What this run staged goes, whether it was moved or failed; the parent when empty.
+                delete(spark, staging)
+                delete(spark, f"{out_root}/_staging", only_if_empty=True)
+        names = spark.read.option("header", True).csv(final).columns
+        written = read_csv(spark, final, T.StructType([T.StructField(n, T.StringType()) for n in names])).count()
         rows.append((number, name, written))
     schema = T.StructType([T.StructField("report", T.IntegerType()),
                            T.StructField("name", T.StringType()),

@@ -44,3 +44,10 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [status.getPath().getName() for status in fs.listStatus(p)]
+
+
+def delete(spark: SparkSession, folder: str, only_if_empty: bool = False) -> None:
+    """Remove a folder that the caller made; with ``only_if_empty``, not if it holds anything."""
+    fs, p = _fs_and_path(spark, folder)
+    if fs.exists(p) and not (only_if_empty and fs.listStatus(p)):
+        fs.delete(p, True)

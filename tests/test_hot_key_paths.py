@@ -1,10 +1,4 @@
-"""Reports give the same rows when hot keys are split off at any size.
-
-On the test tables the credits are far below the size at which hot keys are
-split off, so the plain joins run.  Here the threshold is set to zero, which
-sends every credit-to-person join and every graph round through the split
-path, and the results must not change.
-"""
+"""Reports whose joins split hot keys off give the rows of plain SQL, the host person included."""
 
 from __future__ import annotations
 
@@ -15,28 +9,22 @@ import pytest
 
 from conftest import assert_same_rows, duck, rows_of, sql_rows
 from marquee import jobs
-from marquee.operators import joins
 from marquee.plans import collaboration, described_reports, menu_reports, people
 from marquee.sources.catalogue import Catalogue
 from test_brute_force import components_by_union_find
 
 
-@pytest.fixture
-def always_split(monkeypatch):
-    monkeypatch.setattr(joins, "DEFAULT_SPLIT_ABOVE_BYTES", 0)
-
-
 @pytest.mark.parametrize("run, sql", [
     (jobs.run_actor_roles, menu_reports.ACTOR_ROLES_SQL),
     (jobs.run_character_roles, described_reports.CHARACTER_ROLES_SQL),
     (jobs.run_person_filmography, people.PERSON_FILMOGRAPHY_SQL),
     (jobs.run_people_age_at_release, people.PEOPLE_AGE_AT_RELEASE_SQL),
 ])
-def test_person_joins_with_split(spark, sf001, always_split, run, sql):
+def test_person_joins_with_split(spark, sf001, run, sql):
     assert_same_rows(rows_of(run(spark, sf001)), sql_rows(duck(sf001), sql))
 
 
-def test_graph_jobs_with_split(spark, sf0001, always_split):
+def test_graph_jobs_with_split(spark, sf0001):
     principals = Catalogue(spark, sf0001).title_principals
     memberships = {(r["nconst"], r["tconst"]) for r in
                    pq.read_table(f"{sf0001}/title_principals.parquet").to_pylist()}
@@ -50,7 +38,7 @@ def test_graph_jobs_with_split(spark, sf0001, always_split):
     assert abs(sum(ranks.values()) - 1.0) < 1e-6
 
 
-def test_vote_corrections_with_balanced_ordering(spark, sf001, always_split):
+def test_vote_corrections_with_balanced_ordering(spark, sf001):
     from marquee.plans import feed
 
     run = jobs.run_vote_corrections

@@ -160,3 +160,42 @@ def test_feed_daily_snapshot_at_another_day(spark, sf001):
         "2026-04-01 00:00:00+00", "2026-02-15 00:00:00+00")
     assert "2026-02-14" in sql and "2026-02-15" in sql
     assert_same_rows(got, sql_rows(duck(sf001), sql))
+
+
+def test_merging_the_feed_in_parts_gives_the_table_of_one_merge(spark, tmp_path):
+    import datetime as dt
+
+    from marquee.plans import feed
+
+    def row(title, rating, votes, hour):
+        return title, rating, votes, dt.date(2026, 1, 5), dt.datetime(2026, 1, 6, hour)
+
+    rows = [row("tt1", 8.0, 200, 12), row("tt1", 7.0, 100, 3), row("tt2", 5.0, 9, 4), row("tt2", 5.0, 11, 4), row("tt1", None, 1, 20)]
+    names = "tconst string, average_rating double, num_votes int, as_of date, loaded_at timestamp"
+    start = spark.createDataFrame([("tt1", 1.0, 5), ("tt3", 2.0, 6)], "tconst string, average_rating double, num_votes int")
+    want = None
+    for i, parts in enumerate([[rows], [rows[:1], rows[1:]], [rows[3:], rows[2:3], rows[1:2], rows[:1]]]):
+        for part in parts:
+            table, _ = feed.merge_feed_into_ratings_table(spark, f"{tmp_path}/table{i}", spark.createDataFrame(part, names), start)
+        got = sorted(map(tuple, table.collect()))
+        want = want or got
+        assert got == want and table.columns == ["tconst", "average_rating", "num_votes", "as_of"]
+    assert want[0][1:3] == (8.0, 200)
+
+
+def test_a_failed_report_leaves_no_folder(spark, sf0001, tmp_path, monkeypatch):
+    from marquee.plans import menu_reports
+    from marquee.sources.catalogue import Catalogue
+
+    name, build = menu_reports.MENU[5]
+    broken = dict(menu_reports.MENU)
+    broken[5] = (name, lambda c: build(c).selectExpr("*", "CAST(raise_error('stopped while writing') AS STRING) AS x"))
+    monkeypatch.setattr(menu_reports, "MENU", broken)
+    with pytest.raises(Exception, match="stopped while writing"):
+        run_menu_reports(spark, Catalogue(spark, sf0001), str(tmp_path))
+    assert sorted(os.listdir(tmp_path)) == ["task1", "task2", "task3", "task4"]
+    # Finished reports are not built again, so they need no function.
+    finished = {n: (label, build if n == 5 else make if n > 5 else None) for n, (label, make) in broken.items()}
+    monkeypatch.setattr(menu_reports, "MENU", finished)
+    run_menu_reports(spark, Catalogue(spark, sf0001), str(tmp_path))
+    assert sorted(os.listdir(tmp_path)) == [f"task{i}" for i in range(1, 9)]

@@ -6,6 +6,7 @@ import itertools
 import random
 import unicodedata
 
+import pytest
 from pyspark.sql import functions as F
 
 from marquee.functions.text import character_list, distinct_list_items, folded, normalized_name
@@ -100,7 +101,7 @@ def test_split_hot_key_join_equals_the_plain_join(spark):
     d = spark.createDataFrame(dim, "key string, name string")
     assert "hot" in {r.key for r in hot_values(f, "key", 0.01).collect()}
     for how in ("inner", "left"):
-        got = sorted(map(tuple, split_hot_key_join(f, d, "key", how, share=0.01, split_above_bytes=0)
+        got = sorted(map(tuple, split_hot_key_join(f, d, "key", how, share=0.01)
                          .select("key", "v", "name").collect()), key=repr)
         want = sorted(map(tuple, f.join(d, "key", how).select("key", "v", "name").collect()), key=repr)
         assert got == want
@@ -123,17 +124,16 @@ def test_number_within_matches_a_window_with_a_hot_group(spark):
     assert got == want
 
 
-def test_split_hot_key_join_plans_the_split_only_when_large(spark):
-    from marquee.operators.joins import split_hot_key_join
+def test_graph_jobs_raise_at_their_round_limit(spark):
+    from marquee.operators.graph import membership_distances, pagerank
 
-    # Range-based inputs carry size statistics; local lists are assumed huge.
-    f = spark.range(100).select(F.when(F.col("id") < 90, "a").otherwise(F.col("id").cast("string"))
-                                .alias("key"), F.col("id").alias("v"))
-    d = spark.range(100).select(F.col("id").cast("string").alias("key"), F.lit("A").alias("name"))
-    small = split_hot_key_join(f, d, "key")
-    forced = split_hot_key_join(f, d, "key", split_above_bytes=0)
-    assert "Union" not in small._jdf.queryExecution().optimizedPlan().toString()
-    assert "Union" in forced._jdf.queryExecution().optimizedPlan().toString()
+    chain = spark.createDataFrame([(f"p{i + j}", f"t{i}") for i in range(5) for j in (0, 1)], "p string, t string")
+    with pytest.raises(RuntimeError):
+        membership_distances(chain, "p", "t", "p0", max_rounds=2)
+    edges = spark.createDataFrame([("a", "b"), ("b", "a"), ("b", "c"), ("c", "b")], "src string, dst string")
+    nodes = spark.createDataFrame([("a",), ("b",), ("c",)], "node string")
+    with pytest.raises(RuntimeError):
+        pagerank(edges, nodes, max_rounds=2)
 
 
 def test_scale_conf_sizes_partitions_from_input():
