@@ -2,9 +2,10 @@
 
 Each reads the catalogue tables stored under ``root`` with their declared
 column types and returns the report as a DataFrame.  The menu reports and
-their described versions also write their result as a CSV folder named
-after the report, under a fresh run folder in the shared working folder
-(``spark.checkpoint.dir``), and return the folder read back.
+their described versions also write their result as a CSV folder and return
+that folder read back.  It is ``out``, which must not exist yet, or else a new
+folder named after the report in the shared working folder
+(``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
@@ -23,53 +24,52 @@ from marquee.sources.catalogue import Catalogue
 from marquee.streaming import feed_streams as streams
 
 
-def _written(spark: SparkSession, name: str, df: DataFrame, order_by=None) -> DataFrame:
-    path = f"{new_run_dir(spark, 'reports')}/{name}"
-    return write_report(spark, df, path, order_by)
+def _written(spark: SparkSession, name: str, df: DataFrame, out: str | None, order_by=None) -> DataFrame:
+    return write_report(spark, df, out or f"{new_run_dir(spark, 'reports')}/{name}", order_by)
 
 
 # Menu reports as computed by the menu.
 
-def run_titles_in_region(spark: SparkSession, root: str) -> DataFrame:
-    return _written(spark, "titles_in_region", menu.titles_in_region(Catalogue(spark, root).title_akas))
+def run_titles_in_region(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _written(spark, "titles_in_region", menu.titles_in_region(Catalogue(spark, root).title_akas), out)
 
 
-def run_people_born_between(spark: SparkSession, root: str) -> DataFrame:
+def run_people_born_between(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     return _written(spark, "people_born_between",
-                    menu.people_born_between(Catalogue(spark, root).name_basics))
+                    menu.people_born_between(Catalogue(spark, root).name_basics), out)
 
 
-def run_long_movies(spark: SparkSession, root: str) -> DataFrame:
-    return _written(spark, "long_movies", menu.long_movies(Catalogue(spark, root).title_basics))
+def run_long_movies(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _written(spark, "long_movies", menu.long_movies(Catalogue(spark, root).title_basics), out)
 
 
-def run_actor_roles(spark: SparkSession, root: str) -> DataFrame:
+def run_actor_roles(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     c = Catalogue(spark, root)
     return _written(spark, "actor_roles",
-                    menu.actor_roles(c.title_principals, c.name_basics, c.title_basics))
+                    menu.actor_roles(c.title_principals, c.name_basics, c.title_basics), out)
 
 
-def run_smallest_regions(spark: SparkSession, root: str) -> DataFrame:
-    return _written(spark, "smallest_regions", menu.smallest_regions(Catalogue(spark, root).title_akas),
+def run_smallest_regions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _written(spark, "smallest_regions", menu.smallest_regions(Catalogue(spark, root).title_akas), out,
                     [F.col("count").desc(), F.col("region").asc_nulls_first()])
 
 
-def run_highest_episode_numbers(spark: SparkSession, root: str) -> DataFrame:
+def run_highest_episode_numbers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     c = Catalogue(spark, root)
     return _written(spark, "highest_episode_numbers",
-                    menu.highest_episode_numbers(c.title_basics, c.title_episode))
+                    menu.highest_episode_numbers(c.title_basics, c.title_episode), out)
 
 
-def run_top_rated_by_decade_index(spark: SparkSession, root: str) -> DataFrame:
+def run_top_rated_by_decade_index(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     c = Catalogue(spark, root)
     return _written(spark, "top_rated_by_decade_index",
-                    menu.top_rated_by_decade_index(c.title_basics, c.title_ratings))
+                    menu.top_rated_by_decade_index(c.title_basics, c.title_ratings), out)
 
 
-def run_top_rated_by_genre_string(spark: SparkSession, root: str) -> DataFrame:
+def run_top_rated_by_genre_string(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     c = Catalogue(spark, root)
     return _written(spark, "top_rated_by_genre_string",
-                    menu.top_rated_by_genre_string(c.title_basics, c.title_ratings))
+                    menu.top_rated_by_genre_string(c.title_basics, c.title_ratings), out)
 
 
 def run_rank_all_by_genre_string(spark: SparkSession, root: str) -> DataFrame:
@@ -87,41 +87,41 @@ def run_preview_rows(spark: SparkSession, root: str) -> DataFrame:
 
 # Menu reports as described by the menu text.
 
-def run_titles_in_language(spark: SparkSession, root: str) -> DataFrame:
+def run_titles_in_language(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     return _written(spark, "titles_in_language",
-                    described.titles_in_language(Catalogue(spark, root).title_akas))
+                    described.titles_in_language(Catalogue(spark, root).title_akas), out)
 
 
-def run_character_roles(spark: SparkSession, root: str) -> DataFrame:
+def run_character_roles(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     c = Catalogue(spark, root)
     return _written(spark, "character_roles",
-                    described.character_roles(c.title_principals, c.name_basics, c.title_basics))
+                    described.character_roles(c.title_principals, c.name_basics, c.title_basics), out)
 
 
-def run_adult_titles_by_region(spark: SparkSession, root: str) -> DataFrame:
+def run_adult_titles_by_region(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     c = Catalogue(spark, root)
     return _written(spark, "adult_titles_by_region",
-                    described.adult_titles_by_region(c.title_akas, c.title_basics),
+                    described.adult_titles_by_region(c.title_akas, c.title_basics), out,
                     [F.col("adult_titles").desc(), F.col("region").asc()])
 
 
-def run_series_episode_counts(spark: SparkSession, root: str) -> DataFrame:
+def run_series_episode_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     c = Catalogue(spark, root)
     return _written(spark, "series_episode_counts",
-                    described.series_episode_counts(c.title_episode, c.title_basics),
+                    described.series_episode_counts(c.title_episode, c.title_basics), out,
                     [F.col("episodes").desc(), F.col("tconst").asc()])
 
 
-def run_popular_by_decade(spark: SparkSession, root: str) -> DataFrame:
+def run_popular_by_decade(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     c = Catalogue(spark, root)
     return _written(spark, "popular_by_decade",
-                    described.popular_by_decade(c.title_basics, c.title_ratings))
+                    described.popular_by_decade(c.title_basics, c.title_ratings), out)
 
 
-def run_popular_by_genre(spark: SparkSession, root: str) -> DataFrame:
+def run_popular_by_genre(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     c = Catalogue(spark, root)
     return _written(spark, "popular_by_genre",
-                    described.popular_by_genre(c.title_basics, c.title_ratings))
+                    described.popular_by_genre(c.title_basics, c.title_ratings), out)
 
 
 # Title, genre and rating statistics.
@@ -431,10 +431,10 @@ def run_run_all_reports(spark: SparkSession, root: str) -> DataFrame:
     return report_files.run_menu_reports(spark, Catalogue(spark, root), out)
 
 
-def run_export_report_csv(spark: SparkSession, root: str) -> DataFrame:
+def run_export_report_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     c = Catalogue(spark, root)
     return _written(spark, "popular_by_genre",
-                    described.popular_by_genre(c.title_basics, c.title_ratings))
+                    described.popular_by_genre(c.title_basics, c.title_ratings), out)
 
 
 # Collaboration graph.
@@ -555,9 +555,9 @@ def run_decade_index(spark: SparkSession, root: str) -> DataFrame:
     return blocks.end_year_decade_index(Catalogue(spark, root).title_basics)
 
 
-def run_sink_csv(spark: SparkSession, root: str) -> DataFrame:
+def run_sink_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The title table written as a new CSV folder and read back with its types."""
-    return _written(spark, "title_basics", Catalogue(spark, root).title_basics)
+    return _written(spark, "title_basics", Catalogue(spark, root).title_basics, out)
 
 
 # Further catalogue reports.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.years import decade_index
 from marquee.operators import relational as rel
+from marquee.operators.joins import split_hot_key_join
 from marquee.operators.ranking import number_within, top_k, top_n_per_group
 from marquee.plans.menu_reports import rated_genre_strings
 
@@ -60,7 +61,7 @@ def titles_zero_filled(basics: DataFrame) -> DataFrame:
 
 def people_with_credits(names: DataFrame, principals: DataFrame) -> DataFrame:
     """People joined to their credits."""
-    return (names.select("nconst", "primary_name").join(principals, "nconst")
+    return (split_hot_key_join(principals, names.select("nconst", "primary_name"), "nconst")
             .select("nconst", "primary_name", "tconst", "category"))
 
 

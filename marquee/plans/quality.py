@@ -1,7 +1,8 @@
 """Data-quality reports: repeated rows, keys pointing nowhere and look-alike titles.
 
-Key checks are anti-joins on the key, so each costs one shuffle of the
-two key columns and never materialises the matching rows.
+Keys that hold a large share of the rows never meet in one task: checks that
+only count rows first count them per key, and those that return rows split
+such keys off.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.text import normalized_name
+from marquee.operators.joins import split_hot_key_join
 
 
 def repeated_rows(df: DataFrame, table_name: str) -> DataFrame:
@@ -33,14 +35,20 @@ def repeated_rows_report(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def _missing(df: DataFrame, key: str, ref: DataFrame, ref_key: str) -> DataFrame:
-    """Rows of ``df`` whose ``key`` has no match in ``ref``'s ``ref_key``."""
+    """Keys of ``df`` without a match in ``ref``'s ``ref_key``, with their number of ``rows``."""
     keys = ref.select(F.col(ref_key).alias(key))
-    return df.select(key).join(keys, key, "left_anti")
+    return df.groupBy(key).agg(F.count("*").alias("rows")).join(keys, key, "left_anti")
+
+
+def _found(ref: DataFrame, ref_key: str, key: str, flag: str) -> DataFrame:
+    """Each key of ``ref`` once as ``key``, with a true ``flag``."""
+    return ref.select(F.col(ref_key).alias(key)).distinct().withColumn(flag, F.lit(True))
 
 
 def _violations(name: str, rows: DataFrame) -> DataFrame:
-    return rows.agg(F.count("*").alias("violations")).select(
-        F.lit(name).alias("check_name"), "violations")
+    """One row: the sum of ``rows``, or the number of rows where there is no such column."""
+    number = F.coalesce(F.sum("rows"), F.lit(0)) if "rows" in rows.columns else F.count("*")
+    return rows.agg(number.cast("long").alias("violations")).select(F.lit(name).alias("check_name"), "violations")
 
 
 def catalogue_integrity_checks(basics: DataFrame, akas: DataFrame, names: DataFrame,
@@ -66,9 +74,8 @@ def catalogue_integrity_checks(basics: DataFrame, akas: DataFrame, names: DataFr
 def orphan_credits(principals: DataFrame, basics: DataFrame, names: DataFrame) -> DataFrame:
     """Distinct credits whose title or person is missing, saying which."""
     credits = principals.select("tconst", "ordering", "nconst", "category").distinct()
-    titles = basics.select("tconst", F.lit(True).alias("title_found"))
-    people = names.select("nconst", F.lit(True).alias("person_found"))
-    flagged = (credits.join(titles, "tconst", "left").join(people, "nconst", "left")
+    titled = credits.join(_found(basics, "tconst", "tconst", "title_found"), "tconst", "left")
+    flagged = (split_hot_key_join(titled, _found(names, "nconst", "nconst", "person_found"), "nconst", how="left")
                .withColumn("missing_title", F.col("title_found").isNull())
                .withColumn("missing_person", F.col("person_found").isNull()))
     return (flagged.where(F.col("missing_title") | F.col("missing_person"))
@@ -77,8 +84,8 @@ def orphan_credits(principals: DataFrame, basics: DataFrame, names: DataFrame) -
 
 def orphan_episodes(episodes: DataFrame, basics: DataFrame) -> DataFrame:
     """Episodes whose parent series is missing from the title table."""
-    parents = basics.select(F.col("tconst").alias("parent_tconst"))
-    return (episodes.join(parents, "parent_tconst", "left_anti")
+    parents = _found(basics, "tconst", "parent_tconst", "parent_found")
+    return (split_hot_key_join(episodes, parents, "parent_tconst", how="left").where("parent_found is null")
             .select("tconst", "parent_tconst", "season_number", "episode_number"))
 
 

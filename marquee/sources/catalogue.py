@@ -21,14 +21,16 @@ def table_path(root: str, name: str, fmt: str = "parquet") -> str:
     return f"{root.rstrip('/')}/{name}.{fmt}"
 
 
-def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
+               dialect: str = "clean", null_marker: str = NULL_MARKER) -> DataFrame:
     """Read catalogue table ``name`` stored under ``root`` with its declared types.
 
     ``fmt`` is ``parquet`` (one ``<name>.parquet`` file or folder per table)
-    or ``tsv`` (the raw dumps, read with the ``clean`` dialect).
+    or ``tsv`` (the dumps, read as ``read_tsv_dump`` does with ``dialect`` and
+    ``null_marker``).
     """
     if fmt == "tsv":
-        return read_tsv_dump(spark, table_path(root, name, "tsv"), name)
+        return read_tsv_dump(spark, table_path(root, name, "tsv"), name, dialect, null_marker)
     return spark.read.schema(SCHEMAS[name]).format(fmt).load(table_path(root, name, fmt))
 
 
@@ -60,13 +62,19 @@ def read_tsv_dump(spark: SparkSession, path: str, name: str, dialect: str = "cle
 
 
 class Catalogue:
-    """The catalogue tables under one root folder, read lazily by name."""
+    """The catalogue tables under one root folder, read lazily by name.
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+    ``dialect`` and ``null_marker`` apply to ``fmt="tsv"``: with ``raw``, text
+    columns keep the null marker as a value, and reports group by it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet",
+                 dialect: str = "clean", null_marker: str = NULL_MARKER):
         self.spark, self.root, self.fmt = spark, root, fmt
+        self.dialect, self.null_marker = dialect, null_marker
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name, self.fmt)
+        return read_table(self.spark, self.root, name, self.fmt, self.dialect, self.null_marker)
 
     @cached_property
     def title_basics(self) -> DataFrame:

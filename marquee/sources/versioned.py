@@ -21,20 +21,20 @@ def version_path(table_dir: str, version: int) -> str:
     return f"{table_dir.rstrip('/')}/v={version}"
 
 
+def _started_versions(spark: SparkSession, table_dir: str) -> list[int]:
+    return [int(name[2:]) for name in child_names(spark, table_dir) if name.startswith("v=") and name[2:].isdigit()]
+
+
 def complete_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    versions = []
-    for name in child_names(spark, table_dir):
-        if name.startswith("v=") and name[2:].isdigit():
-            n = int(name[2:])
-            if is_complete(spark, version_path(table_dir, n)):
-                versions.append(n)
-    return sorted(versions)
+    return sorted(n for n in _started_versions(spark, table_dir) if is_complete(spark, version_path(table_dir, n)))
 
 
 def latest_version(spark: SparkSession, table_dir: str, below: int | None = None) -> int | None:
     """Highest complete version, optionally only among versions below ``below``."""
-    versions = [v for v in complete_versions(spark, table_dir) if below is None or v < below]
-    return versions[-1] if versions else None
+    for n in sorted(_started_versions(spark, table_dir), reverse=True):
+        if (below is None or n < below) and is_complete(spark, version_path(table_dir, n)):
+            return n
+    return None
 
 
 def write_version(df: DataFrame, table_dir: str, version: int) -> None:

@@ -6,8 +6,10 @@ import os
 import tempfile
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import types as T
 
+from marquee import jobs
 from marquee.plans import ingest, menu_reports
 from marquee.plans.report_files import run_menu_reports
 from marquee.sources import versioned
@@ -50,6 +52,32 @@ def test_tsv_dialects(spark, tmp):
     assert clean["f"].ordering is None and clean["f"].category == "actor"
 
 
+def test_raw_dumps_keep_the_null_marker_as_a_group(spark, tmp):
+    _write(os.path.join(tmp, "title.akas.tsv"), [
+        "titleId\tordering\ttitle\tregion\tlanguage\ttypes\tattributes\tisOriginalTitle",
+        "t1\t1\tA\t\\N\t\\N\t\\N\t\\N\t1", "t1\t2\tB\tUA\tuk\t\\N\t\\N\t0", "t2\t1\tC\t\\N\t\\N\t\\N\t\\N\t1"])
+    _write(os.path.join(tmp, "title.basics.tsv"), [
+        "tconst\ttitleType\tprimaryTitle\toriginalTitle\tisAdult\tstartYear\tendYear\truntimeMinutes\tgenres",
+        "t1\tmovie\tA\tA\t0\t1999\t\\N\t90\t\\N", "t2\tmovie\tC\tC\t0\t1999\t\\N\t90\tDrama"])
+    _write(os.path.join(tmp, "title.ratings.tsv"), ["tconst\taverageRating\tnumVotes", "t1\t7.5\t10", "t2\t8.0\t20"])
+
+    def reports(**how):
+        c = Catalogue(spark, tmp, "tsv", **how)
+        regions = {r.region: r["count"] for r in menu_reports.smallest_regions(c.title_akas).collect()}
+        return regions, {r.genres for r in menu_reports.top_rated_by_genre_string(c.title_basics, c.title_ratings).collect()}
+
+    assert reports(dialect="raw") == ({"\\N": 2, "UA": 1}, {"\\N", "Drama"})
+    assert reports() == ({None: 2, "UA": 1}, {"Drama"})
+
+
+def test_a_report_is_written_where_the_caller_says_and_never_over_a_folder(spark, sf0001, tmp):
+    out = os.path.join(tmp, "regions")
+    rows = jobs.run_smallest_regions(spark, sf0001, out).collect()
+    assert rows and os.path.exists(os.path.join(out, "_SUCCESS"))
+    with pytest.raises(AnalysisException):
+        jobs.run_smallest_regions(spark, sf0001, out)
+
+
 def test_csv_round_trip_keeps_every_value(spark, tmp):
     schema = T.StructType([T.StructField("s", T.StringType()), T.StructField("n", T.IntegerType()),
                            T.StructField("x", T.DoubleType())])
