@@ -25,6 +25,8 @@ from marquee.llm.common import read_table
 GROUP_PAGES = 32
 # Template text is only told from content that copies share when this many different pages agree on it.
 LEAST_PAGES = 8
+# Elements nested deeper hang on the element at this depth, as in browsers.
+MOST_DEPTH = 400
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|title|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
                     r"|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
@@ -47,12 +49,15 @@ _ENDED_BY = {"p": frozenset("address article aside blockquote div dl fieldset fo
 
 
 class Node:
-    """An element: its tag, child elements, and text pieces with their place in the page."""
+    """An element: its tag, child elements, and text pieces with their place in the page.
 
-    __slots__ = ("tag", "children", "blocks", "never", "constant")
+    ``shape`` is equal for elements with equal trees of tags below them.
+    """
+
+    __slots__ = ("tag", "children", "blocks", "never", "in_article", "constant", "shape")
 
-    def __init__(self, tag: str, never: bool):
-        self.tag, self.never, self.constant = tag, never, 0
+    def __init__(self, tag: str, never: bool, in_article: bool = False):
+        self.tag, self.never, self.in_article, self.constant, self.shape = tag, never, in_article, 0, 0
         self.children: list[Node] = []
         self.blocks: list[list] = []
 
@@ -75,7 +80,7 @@ def parse(page: str) -> tuple[Node, list[str]]:
     ends them.  White space in a block becomes one space.
     """
     root = Node("", False)
-    stack, blocks, text, at = [root], [], [], 0
+    stack, nodes, blocks, text, at = [root], [root], [], [], 0
 
     def flush():
         block = _SPACE.sub(" ", html.unescape("".join(text))).strip()
@@ -104,12 +109,15 @@ def parse(page: str) -> tuple[Node, list[str]]:
         while len(stack) > 1 and tag in _ENDED_BY.get(stack[-1].tag, ()):
             stack.pop()
         if tag not in _VOID:
-            inside = any(n.tag == "article" for n in stack)
-            node = Node(tag, stack[-1].never or _unwanted(tag, token[4], inside))
-            stack[-1].children.append(node)
+            above = stack[-1]
+            node = Node(tag, above.never or _unwanted(tag, token[4], above.in_article), above.in_article or tag == "article")
+            stack[min(len(stack), MOST_DEPTH) - 1].children.append(node)
             stack.append(node)
+            nodes.append(node)
     text.append(page[at:])
     flush()
+    for node in reversed(nodes):
+        node.shape = hash((node.tag, node.never, *(() if node.never else (child.shape for child in node.children))))
     return root, blocks
 
 
@@ -121,16 +129,23 @@ def _match(a: Node, b: Node, pairs: list) -> int:
     if a.never:
         return 1
     left, right = a.children, b.children
+    # Equal branches at either end belong together in a best alignment; only the middle is searched.
+    short = min(len(left), len(right))
+    head = next((i for i in range(short) if left[i].shape != right[i].shape), short)
+    tail = next((i for i in range(short - head) if left[-1 - i].shape != right[-1 - i].shape), short - head)
+    ends = [*zip(left[:head], right[:head]), *zip(left[len(left) - tail:], right[len(right) - tail:])]
+    total = 1 + sum(_match(x, y, pairs) for x, y in ends)
+    left, right = left[head:len(left) - tail], right[head:len(right) - tail]
     size = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
     below = {}
     for i, x in enumerate(left):
         for j, y in enumerate(right):
             gain = 0
-            if x.tag == y.tag:
-                below[i, j] = inner = []
-                gain = _match(x, y, inner) if x.children or y.children else 1
-                if not inner:
-                    inner.append((x, y))
+            if x.tag == y.tag and x.never == y.never:
+                gain = 1
+                if x.children or y.children:
+                    below[i, j] = inner = []
+                    gain = _match(x, y, inner)
             size[i + 1][j + 1] = max(size[i][j + 1], size[i + 1][j], size[i][j] + gain)
     i, j = len(left), len(right)
     while i and j:
@@ -140,8 +155,8 @@ def _match(a: Node, b: Node, pairs: list) -> int:
             j -= 1
         else:
             i, j = i - 1, j - 1
-            pairs.extend(below[i, j])
-    return 1 + size[len(left)][len(right)]
+            pairs.extend(below.get((i, j)) or [(left[i], right[j])])
+    return total + size[len(left)][len(right)]
 
 
 def _walk(node: Node) -> Iterator[Node]:

@@ -101,6 +101,32 @@ def test_near_copies(spark, texts):
     assert kept.columns == docs.columns and kept.count() == sum(r.kept for r in rows)
 
 
+def test_links_between_classes_are_all_found(spark):
+    """Texts around a common passage, too unlike for one class, with some similar pairs among them."""
+    rng = np.random.default_rng(3)
+    passage, sets = rng.choice(10_000, 60, False), []
+    for i in range(60):
+        own = rng.choice(np.arange(10_000, 90_000), rng.integers(5, 40), False)
+        sets.append(np.r_[passage, own] if i % 4 else np.r_[sets[-1][4:], own[:3]] if i else passage)
+    rows = []
+    for i, members in enumerate(sets):
+        members = np.unique(members)
+        weights = np.where(members % 7 == 0, 48, 32).astype(np.uint8)
+        rows.append((bytes([i]), bytes([i // 3]), members.astype(np.uint32).tobytes(), weights.tobytes()))
+    expected = {(a[0], b[0]) for a in rows for b in rows if a[0] < b[0] and a[1] != b[1]
+                and near_copies.similarity(a[2], a[3], b[2], b[3]) >= near_copies.SIMILARITY}
+    table = spark.createDataFrame(rows, "node binary, label binary, shingles binary, weights binary")
+    found = near_copies._links_between(table.select("node", "label"), table.drop("label")).collect()
+    assert {(bytes(r.node), bytes(r.centre)) for r in found} == expected and len(expected) > 5
+
+
+def test_deep_and_long_pages():
+    deep = [f"{'<div>' * 3000}text {i}{'</div>' * 3000}<p>end {i}" for i in range(9)]
+    assert page_text.extract(deep) == [f"text {i}\nend {i}" for i in range(9)]
+    long = ["".join(f"<p>line {k} of {i}</p>" for k in range(3000 + i)) for i in range(9)]
+    assert [t.count("\n") for t in page_text.extract(long)] == [2999 + i for i in range(9)]
+
+
 def test_draws_agree_as_often_as_sets_are_alike():
     rng = np.random.default_rng(1)
     shingles = np.sort(rng.integers(0, 2 ** 63, 3000, dtype=np.uint64))
