@@ -573,3 +573,21 @@ def run_feed_rating_volatility(spark: SparkSession, root: str) -> DataFrame:
 
 def run_region_first_release(spark: SparkSession, root: str) -> DataFrame:
     return localisation.region_first_release(Catalogue(spark, root).title_akas)
+
+
+def run_title_release_gaps(spark: SparkSession, root: str) -> DataFrame:
+    c = Catalogue(spark, root)
+    return localisation.title_release_gaps(c.title_basics, c.title_akas, c.aka_releases)
+
+
+def run_person_collaboration_strength(spark: SparkSession, root: str) -> DataFrame:
+    c = Catalogue(spark, root)
+    return collaboration.person_collaboration_strength(c.title_principals, c.title_ratings)
+
+
+def run_rating_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the history as a Parquet table to ``out``, which must not exist yet, and return it read back."""
+    c = Catalogue(spark, root)
+    path = out or new_run_dir(spark, "rating-history")
+    feed.rating_history(c.title_ratings, c.rating_feed).write.parquet(path)
+    return spark.read.parquet(path)

@@ -187,6 +187,23 @@ def feed_rating_volatility(feed: DataFrame) -> DataFrame:
         (F.max("average_rating") - F.min("average_rating")).alias("rating_range"))
 
 
+def rating_history(ratings: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each title's ratings as periods of unchanged values.
+
+    The snapshot's value comes before all days of the feed (``valid_from`` null); a day's
+    value is its latest delivery with both rating and votes.  ``valid_to`` is exclusive
+    and null for the current period.
+    """
+    days = (updates.where("average_rating is not null and num_votes is not null and as_of is not null")
+            .select("tconst", "as_of", "loaded_at", "average_rating", "num_votes")
+            .unionByName(ratings, allowMissingColumns=True)
+            .groupBy("tconst", "as_of").agg(F.max(F.struct("loaded_at", "num_votes", "average_rating")).alias("day"))
+            .select("tconst", "as_of", F.struct("day.average_rating", "day.num_votes").alias("value")))
+    in_order = Window.partitionBy("tconst").orderBy(F.col("as_of").asc_nulls_first())
+    changes = days.withColumn("same", F.col("value").eqNullSafe(F.lag("value").over(in_order))).where("not same")
+    return changes.select("tconst", F.col("as_of").alias("valid_from"), F.lead("as_of").over(in_order).alias("valid_to"), "value.*")
+
+
 FEED_RATING_VOLATILITY_SQL = """
 WITH d AS (SELECT * FROM (SELECT tconst, as_of, average_rating,
                                  row_number() OVER (PARTITION BY tconst, as_of
@@ -243,3 +260,18 @@ o AS (SELECT tconst, as_of, loaded_at, num_votes,
                AS previous_votes FROM v)
 SELECT tconst, as_of, loaded_at, previous_votes, num_votes FROM o WHERE num_votes < previous_votes
 """
+
+RATING_HISTORY_SQL = """
+WITH v AS (
+  SELECT tconst, NULL::DATE AS as_of, NULL::TIMESTAMP AS loaded_at, average_rating, num_votes FROM title_ratings
+  UNION ALL
+  SELECT tconst, as_of, loaded_at, average_rating, num_votes FROM rating_feed
+  WHERE average_rating IS NOT NULL AND num_votes IS NOT NULL AND as_of IS NOT NULL),
+d AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY tconst, as_of
+  ORDER BY loaded_at DESC NULLS LAST, num_votes DESC NULLS LAST, average_rating DESC NULLS LAST) = 1),
+c AS (SELECT *, lag(average_rating) OVER w AS r, lag(num_votes) OVER w AS n, row_number() OVER w AS i FROM d
+  WINDOW w AS (PARTITION BY tconst ORDER BY as_of NULLS FIRST))
+SELECT tconst, as_of AS valid_from, lead(as_of) OVER (PARTITION BY tconst ORDER BY as_of NULLS FIRST) AS valid_to,
+  average_rating, num_votes
+FROM c WHERE i = 1 OR average_rating IS DISTINCT FROM r OR num_votes IS DISTINCT FROM n
+"""

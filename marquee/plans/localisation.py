@@ -106,6 +106,21 @@ def region_first_release(akas: DataFrame) -> DataFrame:
     return per_title.select("tconst", F.col("first.region").alias("first_region"), "regions")
 
 
+def title_release_gaps(basics: DataFrame, akas: DataFrame, releases: DataFrame) -> DataFrame:
+    """Per title and region, the years from the title's release to its first localised name there.
+
+    Only names with a known region and date count; a name dated before the title's
+    own release gives a negative gap.
+    """
+    dated = (releases.where(F.col("released_on").isNotNull()).groupBy("title_id", "ordering")
+             .agg(F.min("released_on").alias("released_on")))
+    first = (known_regions(akas).select("title_id", "ordering", "region").join(dated, ["title_id", "ordering"])
+             .groupBy(F.col("title_id").alias("tconst"), "region").agg(F.min("released_on").alias("first_release")))
+    years = basics.where(F.col("start_year").isNotNull()).select("tconst", "start_year").distinct()
+    return first.join(years, "tconst").select(
+        "tconst", "region", "first_release", (F.year("first_release") - F.col("start_year")).alias("gap_years"))
+
+
 REGION_FIRST_RELEASE_SQL = """
 SELECT title_id AS tconst, arg_min(region, (ordering, region)) AS first_region,
        count(DISTINCT region) AS regions
@@ -149,3 +164,12 @@ WHERE a.is_original_title = 1
        OR regexp_replace(b.original_title, '^[ \\t\\n\\r\\x0B\\x0C]+|[ \\t\\n\\r\\x0B\\x0C]+$', '', 'g')
           <> regexp_replace(a.title, '^[ \\t\\n\\r\\x0B\\x0C]+|[ \\t\\n\\r\\x0B\\x0C]+$', '', 'g'))
 """
+
+TITLE_RELEASE_GAPS_SQL = """
+SELECT b.tconst, a.region, min(r.released_on) AS first_release,
+  CAST(year(min(r.released_on)) - b.start_year AS INTEGER) AS gap_years
+FROM title_akas a JOIN aka_releases r ON a.title_id = r.title_id AND a.ordering = r.ordering
+JOIN title_basics b ON b.tconst = a.title_id
+WHERE a.region <> '\\N' AND r.released_on IS NOT NULL AND b.start_year IS NOT NULL
+GROUP BY b.tconst, a.region, b.start_year
+"""

@@ -103,3 +103,7 @@ class Catalogue:
     @cached_property
     def rating_feed(self) -> DataFrame:
         return self.table("rating_feed")
+
+    @cached_property
+    def aka_releases(self) -> DataFrame:
+        return self.table("aka_releases")

@@ -42,6 +42,8 @@ RATING_FEED = _schema(
     ("tconst", S), ("average_rating", D), ("num_votes", I), ("as_of", T.DateType()),
     ("loaded_at", T.TimestampType()))
 
+AKA_RELEASES = _schema(("title_id", S), ("ordering", I), ("released_on", T.DateType()))
+
 # Table name -> declared schema.
 SCHEMAS: dict[str, T.StructType] = {
     "title_basics": TITLE_BASICS,
@@ -51,6 +53,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "title_episode": TITLE_EPISODE,
     "title_ratings": TITLE_RATINGS,
     "rating_feed": RATING_FEED,
+    "aka_releases": AKA_RELEASES,
 }
 
 # Key columns per table: rows missing any of them cannot be loaded.
@@ -62,6 +65,7 @@ KEYS: dict[str, tuple[str, ...]] = {
     "title_episode": ("tconst",),
     "title_ratings": ("tconst",),
     "rating_feed": ("tconst", "as_of", "loaded_at"),
+    "aka_releases": ("title_id", "ordering"),
 }
 
 # File names of the tab-separated dumps as they are published.

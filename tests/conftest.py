@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ["title_basics", "title_akas", "name_basics", "title_principals", "title_episode",
-          "title_ratings", "rating_feed"]
+          "title_ratings", "rating_feed", "aka_releases"]
 
 
 @pytest.fixture(scope="session")
