@@ -11,9 +11,9 @@ up per block and distinct word instead of per word of text:
 
 1. each block reports its most frequent words; the corpus' most frequent ones
    (a fixed number) are exchanged on their bigram counts until no move helps;
-2. every other word of a block is moved to the class that suits its neighbours;
-3. counts and classes are merged over all blocks and handed back to each block,
-   which then scores its texts.
+2. every word is moved to the class that suits its neighbours in all blocks
+   together, and the pairs of classes are counted again with the new classes;
+3. counts and classes are handed back to each block, which then scores its texts.
 """
 
 from __future__ import annotations
@@ -21,14 +21,16 @@ from __future__ import annotations
 import secrets
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.common import read_table, spaced_words, stored
+from marquee.operators.lineage import materialise
 
 BLOCK_WORDS = 3_000_000
 FREQUENT_WORDS = 600
@@ -149,39 +151,151 @@ def _frequent_classes(blocks: DataFrame) -> tuple[dict[bytes, int], np.ndarray]:
     return {w: int(of[i]) for w, i in number.items()}, member.T @ pairs @ member
 
 
-def _assign(blocks: DataFrame) -> DataFrame:
-    """(word, block, code, n, class) of every block's words; and, with a null word, the number ``n`` of times
-    class ``class`` follows class ``code`` in the block's training texts."""
-    known, table = _frequent_classes(blocks)
-    size = np.maximum(table.sum(1)[:-1], 1)
-    smooth = table + 0.5
-    # What a word gains in each class from one occurrence between two classes.
-    gain = (np.log(smooth[:, None, :-1]) + np.log(smooth[:-1].T)[None]) - 2 * np.log(size)
-    sent = blocks.sparkSession.sparkContext.broadcast((known, gain.reshape(-1, CLASSES).T.astype(np.float32).copy()))
-
-    def assign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, gain = sent.value
+def _numbered(blocks: DataFrame, known: dict[bytes, int]) -> DataFrame:
+    """The blocks with their words looked up in the corpus' vocabulary, which is dealt in parts by a hash of the word.
+
+    ``order`` lists a block's words by part (``part``) and ``ids`` their numbers there.  ``counts`` (in all training
+    texts) and ``first`` (true in one block for each word) are in the order of the block's own numbers.  ``classes``
+    are those of ``known``, and ``CLASSES`` for all other words, in the order of ``order``.
+    """
+    parts, sent = max(1, blocks.count()), blocks.sparkSession.sparkContext.broadcast(known)
+
+    def deal(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for row in frame.itertuples():
-                of = np.array([known.get(w, CLASSES) for w in row.words], np.int64)
+                part = np.fromiter((crc32(w) % parts for w in row.words), np.int32, len(row.words))
+                order = np.argsort(part, kind="stable").astype(np.int32)
+                found, start = np.unique(part[order], return_index=True)
+                yield pd.DataFrame({"part": found, "block": row.block, "codes": np.split(order, start[1:]),
+                                    "words": np.split(np.asarray(row.words, object)[order], start[1:]),
+                                    "counts": np.split(np.asarray(row.counts)[order], start[1:])})
+
+    def number(group: pd.DataFrame) -> pd.DataFrame:
+        ids, words = pd.factorize(np.concatenate(group["words"].to_numpy()))
+        counts = np.bincount(ids, np.concatenate(group["counts"].to_numpy()), len(words)).astype(np.int64)
+        first = np.zeros(len(ids), bool)
+        first[np.unique(ids, return_index=True)[1]] = True
+        classes = np.array([sent.value.get(w, CLASSES) for w in words], np.int8)
+        ends = np.cumsum(group["codes"].map(len))[:-1]
+        return pd.DataFrame({"part": group["part"], "block": group["block"], "codes": group["codes"], "ids": np.split(ids.astype(np.int32), ends),
+                             "counts": np.split(counts[ids], ends), "first": np.split(first, ends), "classes": np.split(classes[ids], ends)})
+
+    def gather(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("part")
+        order = np.concatenate(group["codes"].to_numpy())
+        back = np.argsort(order)
+        return pd.DataFrame({
+            "block": group["block"].iloc[:1], "order": [order], "part": [np.repeat(group["part"], group["codes"].map(len)).to_numpy()],
+            "ids": [np.concatenate(group["ids"].to_numpy())], "counts": [np.concatenate(group["counts"].to_numpy())[back]],
+            "first": [np.concatenate(group["first"].to_numpy())[back]], "classes": [np.concatenate(group["classes"].to_numpy())]})
+
+    looked_up = (blocks.select("block", "words", "counts")
+                 .mapInPandas(deal, "part int, block long, codes array<int>, words array<binary>, counts array<long>").groupBy("part")
+                 .applyInPandas(number, "part int, block long, codes array<int>, ids array<int>, counts array<long>, first array<boolean>, classes array<tinyint>")
+                 .groupBy("block").applyInPandas(gather, "block long, order array<int>, part array<int>, ids array<int>, counts array<long>, "
+                                                         "first array<boolean>, classes array<tinyint>"))
+    # Dealt by block once, so that only the classes move when they change.
+    dealt = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return materialise(blocks.select("block", "docs", "trains", "lengths", "size", "codes").join(looked_up, "block").repartition(dealt, "block"))
+
+
+def _by_code(row) -> np.ndarray:
+    """The class of each of the block's words, in the order of the block's own numbers."""
+    of = np.empty(len(row.order), np.int64)
+    of[row.order] = row.classes
+    return of
+
+
+def best_classes(word: np.ndarray, near: np.ndarray, n: np.ndarray, now: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """The class in which each word makes the training text likeliest while all others stay in theirs.
+
+    Word ``word`` stands ``n`` times next to class ``near``: after it, or before it if ``near`` is ``CLASSES + 1`` or
+    more.  ``now`` is each word's class and ``table`` counts how often one class follows another; class ``CLASSES``
+    holds the words without one.
+    """
+    links = np.hstack([table[:, :CLASSES].T, table[:CLASSES]])
+    size, total = table.sum(0), np.bincount(word, n, len(now)) / 2
+    # Few different counts and neighbours: what they gain in each class is worked out once.
+    kinds, kind = np.unique(n.astype(np.int64) * links.shape[1] + near, return_inverse=True)
+    times, beside = np.divmod(kinds, links.shape[1])
+    gain = _information(links[:, beside] + times) - _information(links[:, beside])
+    best, choice = np.full(len(now), -np.inf), np.zeros(len(now), np.int64)
+    for c in range(CLASSES):
+        value = np.bincount(word, gain[c][kind], len(now)) - 2 * (_information(size[c] + total) - _information(size[c]))
+        better = (value > best) & (now != c)
+        best[better], choice[better] = value[better], c
+    # A word's own occurrences are taken out of its class before it is compared with the others.
+    placed = now < CLASSES
+    own = placed[word]
+    held = links[now[word[own]], near[own]]
+    stay = (np.bincount(word[own], _information(held) - _information(held - n[own]), len(now))
+            - 2 * (_information(size[now]) - _information(size[now] - total)))
+    return np.where(placed & (stay >= best - 1e-6), now, choice)
+
+
+def _reassign(blocks: DataFrame, table: np.ndarray) -> DataFrame:
+    """(block, classes) after every word moved to its best class, by its neighbours in all blocks together."""
+    width, sent = CLASSES + 1, blocks.sparkSession.sparkContext.broadcast(table)
+
+    def neighbours(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for row in frame.itertuples():
+                of, place = _by_code(row), np.empty(len(row.order), np.int64)
+                place[row.order] = np.arange(len(place))
                 word, before = _training(row, _unpack(row.codes, row.size))
                 after = np.r_[word[1:], np.int32(0)][:len(word)]
-                open_word = of[word] == CLASSES
-                rare = word[open_word]
-                between = (of[before] * (CLASSES + 1) + of[after])[open_word]
-                best, choice = np.full(len(of), -np.inf), np.zeros(len(of), np.int64)
-                for c in range(CLASSES):
-                    value = np.bincount(rare, gain[c][between], len(of))
-                    better = value > best
-                    best[better], choice[better] = value[better], c
-                of = np.where(of == CLASSES, choice, of)
-                yield pd.DataFrame({"word": row.words, "block": row.block, "code": np.arange(len(of)), "n": row.counts, "class": of})
-                steps = np.bincount(of[before] * CLASSES + of[word], minlength=CLASSES ** 2)
-                yield pd.DataFrame({"word": None, "block": row.block, "code": np.arange(CLASSES ** 2) // CLASSES, "n": steps,
-                                    "class": np.arange(CLASSES ** 2) % CLASSES})
-
-    return stored(blocks.select("block", "trains", "lengths", "size", "codes", "words", "counts")
-                  .mapInPandas(assign, "word binary, block long, code int, n long, class int"), "word-classes")
+                at = place[word] * (2 * width)
+                key, n = np.unique(np.r_[at + of[before], at + width + of[after]], return_counts=True)
+                at, near = np.divmod(key, 2 * width)
+                part, start = np.unique(row.part, return_index=True)
+                cuts = np.searchsorted(at, start[1:])
+                yield pd.DataFrame({"part": part, "block": row.block, "ids": np.split(row.ids, start[1:]), "now": np.split(row.classes, start[1:]),
+                                    "word": np.split(row.ids[at], cuts), "near": np.split(near.astype(np.int8), cuts),
+                                    "n": np.split(n.astype(np.int32), cuts)})
+
+    def choose(group: pd.DataFrame) -> pd.DataFrame:
+        ids, word, near, n = (np.concatenate(group[c].to_numpy()) for c in ("ids", "word", "near", "n"))
+        now = np.zeros(ids.max() + 1, np.int64)
+        now[ids] = np.concatenate(group["now"].to_numpy())
+        key, which = np.unique(word.astype(np.int64) * (2 * width) + near, return_inverse=True)
+        of = best_classes(*np.divmod(key, 2 * width), np.bincount(which, n, len(key)), now, sent.value).astype(np.int8)
+        return pd.DataFrame({"part": group["part"], "block": group["block"], "classes": np.split(of[ids], np.cumsum(group["ids"].map(len))[:-1])})
+
+    def gather(group: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"block": group["block"].iloc[:1], "classes": [np.concatenate(group.sort_values("part")["classes"].to_numpy())]})
+
+    return stored(blocks.select("block", "trains", "lengths", "size", "codes", "order", "part", "ids", "classes")
+                  .mapInPandas(neighbours, "part int, block long, ids array<int>, now array<tinyint>, word array<int>, near array<tinyint>, n array<int>")
+                  .groupBy("part").applyInPandas(choose, "part int, block long, classes array<tinyint>")
+                  .groupBy("block").applyInPandas(gather, "block long, classes array<tinyint>"), "word-classes")
+
+
+def _count_classes(blocks: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """How often each class follows another in the training texts, and how many different words of them each class has."""
+    width = CLASSES + 1
+
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for row in frame.itertuples():
+                of = _by_code(row)
+                word, before = _training(row, _unpack(row.codes, row.size))
+                yield pd.DataFrame({"cell": np.arange(width ** 2 + width), "n": np.r_[
+                    np.bincount(of[before] * width + of[word], minlength=width ** 2),
+                    np.bincount(of[np.asarray(row.first, bool) & (np.asarray(row.counts) > 0)], minlength=width)]})
+
+    found = (blocks.select("trains", "lengths", "size", "codes", "order", "counts", "first", "classes")
+             .mapInPandas(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas())
+    cells = np.zeros(width ** 2 + width)
+    cells[found["cell"]] = found["n"]
+    return cells[:width ** 2].reshape(width, width), cells[width ** 2:]
+
+
+def _with_classes(blocks: DataFrame) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """The numbered blocks with every word's class, and what ``_count_classes`` finds in them."""
+    known, table = _frequent_classes(blocks)
+    numbered = _numbered(blocks, known)
+    placed = numbered.drop("classes").join(_reassign(numbered, table), "block")
+    return placed, *_count_classes(placed)
 
 
 @dataclass(frozen=True)
@@ -211,13 +325,9 @@ class ClassModel:
         return np.where(known[1:], self.steps[before, now] + within, self.unknown[before]), base
 
 
-def _fit(words: DataFrame, steps: DataFrame) -> ClassModel:
-    sums = words.groupBy("class").agg(F.sum("n").alias("n"), F.sum((F.col("first") & (F.col("count") > 0)).cast("long")).alias("distinct")).toPandas()
-    size, distinct = np.zeros(CLASSES), np.zeros(CLASSES)
-    size[sums["class"]], distinct[sums["class"]] = sums["n"], sums["distinct"]
-    table = np.zeros((CLASSES, CLASSES))
-    found = steps.groupBy("code", "class").agg(F.sum("n").alias("n")).toPandas()
-    table[found["code"], found["class"]] = found["n"]
+def _fit(table: np.ndarray, distinct: np.ndarray) -> ClassModel:
+    table, distinct = table[:CLASSES, :CLASSES], distinct[:CLASSES]
+    size = table.sum(0)
     share = size / max(1, size.sum())
     chance = (table + share) / (table.sum(1, keepdims=True) + 1)
     with np.errstate(divide="ignore"):
@@ -236,34 +346,23 @@ def score_texts(docs: DataFrame, trains: Column) -> DataFrame:
     blocks = stored(docs.select("doc_id", "text", F.coalesce(trains, F.lit(False)).alias("trains")).mapInPandas(
         _blocks, "block long, docs array<long>, trains array<boolean>, lengths array<int>, size int, codes binary, "
                  "words array<binary>, counts array<long>, top array<struct<word:binary,n:long>>"), "text-blocks")
-    assigned = _assign(blocks)
-    same = Window.partitionBy("word")
-    merged = stored(assigned.where("word is not null").select(
-        "block", "code", "n", F.sum("n").over(same).alias("count"), F.max(F.struct("n", "class")).over(same)["class"].alias("class"),
-        (F.min("block").over(same) == F.col("block")).alias("first")), "vocabulary")
-    model = docs.sparkSession.sparkContext.broadcast(_fit(merged, assigned.where("word is null")))
-
-    def gather(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("code")
-        return pd.DataFrame({"block": group["block"].iloc[:1], "word_counts": [group["count"].to_numpy(np.int64).tobytes()],
-                             "word_classes": [group["class"].to_numpy(np.uint8).tobytes()]})
+    placed, table, distinct = _with_classes(blocks)
+    model = docs.sparkSession.sparkContext.broadcast(_fit(table, distinct))
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for row in frame.itertuples():
                 codes = np.r_[np.int32(0), _unpack(row.codes, row.size)]
-                counts = np.frombuffer(row.word_counts, np.int64)[codes]
-                ours, base = model.value.score(counts, np.frombuffer(row.word_classes, np.uint8)[codes])
+                counts = np.asarray(row.counts)[codes]
+                ours, base = model.value.score(counts, _by_code(row)[codes])
                 start = np.r_[0, np.cumsum(row.lengths)[:-1]]
                 yield pd.DataFrame({
                     "doc_id": row.docs, "trained": row.trains, "n_tokens": row.lengths,
                     "n_known": np.add.reduceat((counts[1:] > 0).astype(np.int64), start), "train_tokens": model.value.total,
                     "base_score": np.add.reduceat(base, start), "score": np.add.reduceat(ours, start)})
 
-    looked_up = (merged.select("block", "code", "count", "class").groupBy("block")
-                 .applyInPandas(gather, "block long, word_counts binary, word_classes binary"))
-    return (blocks.select("block", "docs", "trains", "lengths", "size", "codes").join(looked_up, "block").mapInPandas(
-        score, "doc_id long, trained boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"))
+    return placed.select("docs", "trains", "lengths", "size", "codes", "order", "counts", "classes").mapInPandas(
+        score, "doc_id long, trained boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def run_text_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -213,6 +213,15 @@ def test_class_model_is_a_distribution_and_beats_frequencies(spark):
     assert math.isclose(sum(after), 1)
 
 
+def test_classes_do_not_depend_on_blocks(spark, monkeypatch):
+    monkeypatch.setattr(class_model, "FREQUENT_WORDS", 20)
+    left, right = [f"l{i}" for i in range(60)], [f"r{i}" for i in range(60)]
+    texts = [" ".join(RANDOM.choice((left, right)[(i + d) % 2]) for i in range(30)) for d in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    one, many = ({r.doc_id: r.score for r in class_model.score_texts(docs.repartition(n), F.lit(True)).collect()} for n in (1, 12))
+    assert one.keys() == many.keys() and all(math.isclose(one[i], many[i], abs_tol=0.02 * 30) for i in one)
+
+
 def test_exchange_separates_word_kinds():
     pairs = np.zeros((8, 8))
     pairs[:4, 4:] = pairs[4:, :4] = 10
