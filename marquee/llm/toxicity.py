@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -31,6 +32,12 @@ def text_features(text: str | None) -> set[str]:
     return words.union(*({w[:n] + "*" for w in words if len(w) >= n} for n in PREFIXES))
 
 
+def family(text: str | None) -> int:
+    """A number that copies of a text share, mostly also if some words differ: the least hash of three words in a row."""
+    words = letter_words(text)
+    return min(crc32(b" ".join(words[i:i + 3])) for i in range(max(1, len(words) - 2)))
+
+
 @dataclass(frozen=True)
 class SeverityModel:
     weights: dict[str, float]
@@ -77,14 +84,13 @@ def fit_thresholds(present: np.ndarray, grades: np.ndarray, levels: int, penalty
     return place[:width], place[width] + np.r_[0.0, np.cumsum(np.exp(place[width + 1:]))]
 
 
-def fit_severity(graded: DataFrame, least_texts: int = 5, least_share: float = 0.01,
-                 least_lift: float = 20.0) -> SeverityModel:
+def fit_severity(graded: DataFrame, least_texts: int = 5, least_lift: float = 20.0) -> SeverityModel:
     """Fit on ``graded`` (doc_id, text, label): label 0 is harmless, higher grades are worse.
 
     Candidate features occur in ``least_texts`` texts above grade 0 (the most frequent
-    ``MOST_FEATURES`` of them).  Those kept occur in ``least_share`` of these texts, so that
-    the rare words of one copied text do not count, and are ``least_lift`` times as
-    frequent there as in harmless texts.
+    ``MOST_FEATURES`` of them).  Those kept are ``least_lift`` times as frequent there as in
+    harmless texts.  Copies of a text count once here (``family``), so that its rare words
+    do not pass for signs of toxicity.
     With fewer than ``least_texts`` such texts nothing is found toxic.
 
     Labels that only tell harmless (0) from harmful (1) are graded further: a harmful
@@ -92,11 +98,11 @@ def fit_severity(graded: DataFrame, least_texts: int = 5, least_share: float = 0
     """
     def features(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            yield pd.DataFrame({"feature": [list(text_features(text)) for text in frame["text"]]})
+            yield pd.DataFrame({"family": [family(text) for text in frame["text"]], "feature": [list(text_features(text)) for text in frame["text"]]})
 
     graded = stored(graded.where("label is not null").select("text", F.col("label").cast("int").alias("label")), "graded-texts")
-    often = [r["feature"] for r in graded.where("label > 0").select("text").mapInPandas(features, "feature array<string>")
-             .select(F.explode("feature").alias("feature")).groupBy("feature").count().where(F.col("count") >= least_texts)
+    often = [r["feature"] for r in graded.where("label > 0").select("text").mapInPandas(features, "family long, feature array<string>")
+             .select("family", F.explode("feature").alias("feature")).distinct().groupBy("feature").count().where(F.col("count") >= least_texts)
              .orderBy(F.desc("count"), "feature").limit(MOST_FEATURES).collect()]
     if not often:
         return SeverityModel({}, np.array([40.0]))
@@ -105,16 +111,16 @@ def fit_severity(graded: DataFrame, least_texts: int = 5, least_share: float = 0
     def lookup(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         number = sent.value
         for frame in frames:
-            yield pd.DataFrame({"label": frame["label"], "found": [
+            yield pd.DataFrame({"label": frame["label"], "family": [family(text) for text in frame["text"]], "found": [
                 [number[f] for f in text_features(text) & number.keys()] for text in frame["text"]]})
 
-    rows = stored(graded.mapInPandas(lookup, "label int, found array<int>"), "graded-features")
+    rows = stored(graded.mapInPandas(lookup, "label int, family long, found array<int>"), "graded-features")
     harmful = F.col("label") > 0
-    texts = rows.groupBy().agg(F.count_if(harmful), F.count_if(~harmful)).first()
-    counts = (rows.select(harmful.alias("bad"), F.explode("found").alias("feature")).groupBy("feature")
+    texts = rows.select("family", harmful.alias("bad")).distinct().groupBy().agg(F.count_if("bad"), F.count_if(~F.col("bad"))).first()
+    counts = (rows.select("family", harmful.alias("bad"), F.explode("found").alias("feature")).distinct().groupBy("feature")
               .agg(F.count_if("bad").alias("bad"), F.count_if(~F.col("bad")).alias("good")).toPandas())
     lift = (counts["bad"] / max(1, texts[0])) / ((counts["good"] + 0.5) / max(1, texts[1]))
-    kept = np.sort(counts["feature"][(lift >= least_lift) & (counts["bad"] >= max(least_texts, least_share * texts[0]))].to_numpy(np.int64))
+    kept = np.sort(counts["feature"][(lift >= least_lift) & (counts["bad"] >= least_texts)].to_numpy(np.int64))
 
     def narrow(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:

@@ -194,6 +194,15 @@ def test_toxicity_finds_abusive_words_and_their_forms(spark):
     assert toxicity.fit_severity(spark.createDataFrame([], "doc_id long, text string, label int")).at_least("x")[0] < 0.01
 
 
+def test_rare_abusive_words_count_however_many_texts_are_toxic(spark):
+    # "grobian" and "lumpazi" are made up as abusive words for this test.
+    bad = [prose(20) + (" lumpazi" if i < 12 else " grobian") for i in range(1500)]
+    copied = [prose(20) + " harmlos grobian"] * 30
+    rows = [(i, t, int(i < 1530)) for i, t in enumerate([*bad, *copied, *[prose(20) for _ in range(3000)]])]
+    model = toxicity.fit_severity(spark.createDataFrame(rows, "doc_id long, text string, label int"))
+    assert model.at_least(prose(20) + " lumpazi")[0] >= toxicity.TOXIC_AT > model.at_least(prose(20) + " harmlos")[0]
+
+
 def test_class_model_is_a_distribution_and_beats_frequencies(spark):
     left, right = [f"l{i}" for i in range(40)], [f"r{i}" for i in range(40)]
     texts = [" ".join(RANDOM.choice((left, right)[(i + d) % 2]) for i in range(60)) for d in range(300)] + [None, "", "UNSEEN l1"]
