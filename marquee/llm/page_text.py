@@ -31,8 +31,8 @@ MOST_DEPTH = 400
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|title|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
                     r"|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
 _SPACE = re.compile(r"\s+")
-_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-_HIDDEN = re.compile(r"""\bhidden\b(?!\s*=\s*["']?false)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
+_NO_DISPLAY = re.compile(r"(?:^|;)\s*display\s*:\s*none\b")
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
                     "strong sub sup time tt u var wbr br".split())
@@ -54,25 +54,58 @@ class Node:
     ``shape`` is equal for elements with equal trees of tags below them.
     """
 
-    __slots__ = ("tag", "children", "blocks", "never", "in_article", "constant", "shape")
+    __slots__ = ("tag", "children", "blocks", "never", "in_article", "constant", "shape", "above")
 
-    def __init__(self, tag: str, never: bool, in_article: bool = False):
-        self.tag, self.never, self.in_article, self.constant, self.shape = tag, never, in_article, 0, 0
+    def __init__(self, tag: str, never: bool, in_article: bool = False, above: Node | None = None):
+        self.tag, self.never, self.in_article, self.constant, self.shape, self.above = tag, never, in_article, 0, 0, above
         self.children: list[Node] = []
         self.blocks: list[list] = []
 
 
 def _unwanted(tag: str, attributes: str, inside_article: bool) -> bool:
+    """Whether an element looks like no content: by its tag, a whole class name, identifier or role, or as it is not shown."""
     if tag in _NEVER:
         return not (tag == "header" and inside_article)
-    if _HIDDEN.search(attributes):
-        return True
-    for _, value in _NAMES.findall(attributes):
-        if _NEVER_NAMES.intersection(re.split(r"[^a-z]+", value.strip("\"'").lower())):
-            return tag not in ("html", "body", "main", "article")
+    if tag in ("html", "body"):
+        return False
+    for name, value in _ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), value.strip("\"'").lower()
+        if name == "hidden" and value != "false" or name == "style" and _NO_DISPLAY.search(value):
+            return True
+        if name in ("class", "id", "role") and tag not in ("main", "article"):
+            names = _NEVER_NAMES.intersection(value.split())
+            if names and not (inside_article and names == {"header"}):
+                return True
     return False
 
 
+def _around(node: Node) -> Iterator[Node]:
+    """The elements that ``node`` is in, from the inside out."""
+    while node.above:
+        node = node.above
+        yield node
+
+
+def _spare_content(nodes: list[Node], found: list[tuple[Node, str]]) -> None:
+    """Keep what holds the main element, the longest article or its title, whatever it is called.
+
+    Articles in menus, asides and footers are teasers and do not count.
+    """
+    kept = [node for node in nodes if node.tag == "main"]
+    articles = [node for node in nodes if node.tag == "article" and not any(x.tag in ("nav", "aside", "footer") for x in _around(node))]
+    if articles:
+        length = dict.fromkeys(nodes, 0)
+        for node, text in found:
+            length[node] += len(text)
+        for node in reversed(nodes[1:]):
+            length[node.above] += length[node]
+        longest = max(articles, key=length.get)
+        kept += [longest, *[node for node in nodes if node.tag == "h1" and longest in _around(node)][:1]]
+    for node in kept:
+        for outer in _around(node):
+            outer.never = False
+
+
 def parse(page: str) -> tuple[Node, list[str]]:
     """The tree of block elements and its text blocks in page order.
 
@@ -80,13 +113,12 @@ def parse(page: str) -> tuple[Node, list[str]]:
     ends them.  White space in a block becomes one space.
     """
     root = Node("", False)
-    stack, nodes, blocks, text, at = [root], [root], [], [], 0
+    stack, nodes, found, text, at = [root], [root], [], [], 0
 
     def flush():
         block = _SPACE.sub(" ", html.unescape("".join(text))).strip()
-        if block and not stack[-1].never:
-            stack[-1].blocks.append([len(blocks), block])
-            blocks.append(block)
+        if block:
+            found.append((stack[-1], block))
         text.clear()
 
     for token in _TOKEN.finditer(page):
@@ -110,13 +142,23 @@ def parse(page: str) -> tuple[Node, list[str]]:
             stack.pop()
         if tag not in _VOID:
             above = stack[-1]
-            node = Node(tag, above.never or _unwanted(tag, token[4], above.in_article), above.in_article or tag == "article")
+            node = Node(tag, _unwanted(tag, token[4], above.in_article), above.in_article or tag == "article", above)
             stack[min(len(stack), MOST_DEPTH) - 1].children.append(node)
             stack.append(node)
             nodes.append(node)
     text.append(page[at:])
     flush()
+    if any(node.never for node in nodes):
+        _spare_content(nodes, found)
+    for node in nodes[1:]:
+        node.never = node.never or node.above.never
+    blocks = []
+    for node, block in found:
+        if not node.never:
+            node.blocks.append([len(blocks), block])
+            blocks.append(block)
     for node in reversed(nodes):
+        node.above = None
         node.shape = hash((node.tag, node.never, *(() if node.never else (child.shape for child in node.children))))
     return root, blocks
 

@@ -249,6 +249,18 @@ def test_page_text_leaves_out_the_template(spark):
     assert (got[20], got[21], got[22], got[23]) == ("", "", "plain text", "a\nb\nc")
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="layout has-sidebar"><article><h1>Title</h1><p>Story</article></div>',
+    '<div id="page" class="no-ads"><h1>Title</h1><p>Story</div>',
+    '<body style="overflow:hidden"><div class="hidden-xs"><h1>Title</h1><p>Story</div>',
+    '<article><div class="entry-header"><h1>Title</h1></div><p>Story<div class="comments"><p>me too</div></article>',
+    '<article><div class="header banner"><h1>Title</h1></div><p>Story</article><div class="related"><article>More</article></div>',
+    '<form><div class="search"><main><h1>Title</h1><p>Story<p hidden>no<p style="color:red; display: none">no</main></div></form>',
+])
+def test_wrappers_do_not_take_the_article_along(page):
+    assert page_text.extract([page]) == ["Title\nStory"]
+
+
 def test_tool_calls_are_linked_checked_and_ordered(spark):
     # Invented chat turns and tool calls.
     messages = spark.createDataFrame([(1, 0, "user", "Hi"), (1, 2, None, None)], "conv_id long, turn long, role string, text string")
