@@ -12,7 +12,8 @@ up per block and distinct word instead of per word of text:
 1. each block reports its most frequent words; the corpus' most frequent ones
    (a fixed number) are exchanged on their bigram counts until no move helps;
 2. every word is moved to the class that suits its neighbours in all blocks
-   together, and the pairs of classes are counted again with the new classes;
+   together, and the pairs of classes are counted again with the new classes, in
+   rounds until the training text gets hardly likelier;
 3. counts and classes are handed back to each block, which then scores its texts.
 """
 
@@ -35,6 +36,8 @@ from marquee.operators.lineage import materialise
 BLOCK_WORDS = 3_000_000
 FREQUENT_WORDS = 600
 CLASSES = 60
+# Words are exchanged until a round adds less than this to the log-likelihood of a word.
+LEAST_GAIN = 0.005
 # Taken off every known word's count and given to unknown words of its class.
 DISCOUNT = 0.5
 # Every text ends with this word, which no text can contain.
@@ -290,12 +293,25 @@ def _count_classes(blocks: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return cells[:width ** 2].reshape(width, width), cells[width ** 2:]
 
 
+def _likelihood(table: np.ndarray) -> float:
+    """Log-likelihood of the training text under its classes, a word on average, but for a constant."""
+    return (_information(table).sum() - 2 * _information(table.sum(0)).sum()) / max(1, table.sum())
+
+
 def _with_classes(blocks: DataFrame) -> tuple[DataFrame, np.ndarray, np.ndarray]:
-    """The numbered blocks with every word's class, and what ``_count_classes`` finds in them."""
+    """The numbered blocks with every word's class, and what ``_count_classes`` finds in them.
+
+    All words are exchanged in rounds until a round makes the training text hardly likelier.
+    """
     known, table = _frequent_classes(blocks)
     numbered = _numbered(blocks, known)
-    placed = numbered.drop("classes").join(_reassign(numbered, table), "block")
-    return placed, *_count_classes(placed)
+    placed, best = numbered, None
+    while True:
+        moved = numbered.drop("classes").join(_reassign(placed, table), "block")
+        table, distinct = _count_classes(moved)
+        if best and _likelihood(table) < _likelihood(best[1]) + LEAST_GAIN:
+            return max(best, (moved, table, distinct), key=lambda found: _likelihood(found[1]))
+        placed, best = moved, (moved, table, distinct)
 
 
 @dataclass(frozen=True)

@@ -231,6 +231,14 @@ def test_classes_do_not_depend_on_blocks(spark, monkeypatch):
     assert one.keys() == many.keys() and all(math.isclose(one[i], many[i], abs_tol=0.02 * 30) for i in one)
 
 
+def test_words_are_exchanged_until_it_hardly_helps(spark, sf001, monkeypatch):
+    tables, count = [], class_model._count_classes
+    monkeypatch.setattr(class_model, "_count_classes", lambda blocks: tables.append(count(blocks)) or tables[-1])
+    assert class_model.run_text_scores(spark, sf001).count()
+    likely = [class_model._likelihood(table) for table, _ in tables]
+    assert max(likely) > likely[0] + 0.05 and likely[-1] < likely[-2] + class_model.LEAST_GAIN
+
+
 def test_exchange_separates_word_kinds():
     pairs = np.zeros((8, 8))
     pairs[:4, 4:] = pairs[4:, :4] = 10
