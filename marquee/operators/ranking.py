@@ -22,10 +22,11 @@ def _cols(cols: Sequence[Column | str]) -> list[Column]:
 
 
 def number_within(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column | str],
-                  name: str = "top") -> DataFrame:
+                  name: str = "top", kind: str = "int") -> DataFrame:
     """Add ``name``: 1, 2, ... within each group in the given order.
 
     The order must end in a unique key so that numbers are determined.
+    ``kind`` is ``long`` where a group may hold over two thousand million rows.
     A window would sort each whole group inside one task.  Instead the rows
     are range-partitioned on (group, order), so a group holding a large
     share of the data spans many tasks of about equal size; each task
@@ -54,7 +55,7 @@ def number_within(df: DataFrame, partition_by: Sequence[str], order_by: Sequence
     same.append(placed["_slice"] == renamed["_s_slice"])
     numbered = placed.join(renamed, same, "inner").drop(
         *[f"_s_{c}" for c in partition_by], "_s_slice")
-    position = (F.col("_offset") + F.col("_index") - F.col("_first") + 1).cast("int")
+    position = (F.col("_offset") + F.col("_index") - F.col("_first") + 1).cast(kind)
     return numbered.withColumn(name, position).drop("_row_id", "_slice", "_index", "_first",
                                                     "_offset")
 
