@@ -145,7 +145,7 @@ def dataset_manifest(docs: DataFrame, fields: Sequence[str] = ("doc_id", "source
     which is hashed too.  A single leaf is its own subroot, and a single subroot
     the root.  ``proof`` lists the nodes before and after the path on every level;
     ``folded_root`` follows it.  Repeated rows are leaves of their own; an empty
-    table gives no rows.  Texts are read once and not moved.
+    table gives no rows.  Texts are hashed where they are read and not moved.
     """
     rows = docs.select(F.struct(order, *keep).alias("row"), docs[order].alias("rank"),
                        F.coalesce(F.concat(F.lit("="), docs[group].cast("string")), F.lit("")).alias("group"),

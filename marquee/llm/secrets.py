@@ -135,10 +135,13 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def _number_of(kind: str) -> Column:
+    return F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long")
+
+
 def run_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Number and places of the secrets in every document."""
     found = find_secrets(read_table(spark, root, "documents"))
-    counts = [F.size(F.filter("known", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in PATTERNS]
     return found.select(
-        "doc_id", *counts, F.sha2(_listed(F.col("known")), 256).alias("base_sha256"),
+        "doc_id", *[_number_of(kind).alias(f"n_{kind}") for kind in PATTERNS], F.sha2(_listed(F.col("known")), 256).alias("base_sha256"),
         _listed(F.array_sort(F.concat("known", "learned"))).alias("spans"), F.size("learned").cast("long").alias("n_learned"))

@@ -75,3 +75,19 @@ def test_few_rows(spark):
     row = secrets.find_secrets(docs).first()
     assert [s.value for s in row.known] == ["abcdefgh12"] and row.learned == []
     assert secrets.find_secrets(docs.limit(0)).collect() == []
+
+
+def test_places_of_secrets(spark, sf001):
+    """Counts, digest and places over the given documents."""
+    import hashlib
+
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
+    found = secrets.run_secrets(spark, sf001).collect()
+    assert len(found) == len(texts)
+    for row in found:
+        spans = plain(texts[row.doc_id])
+        listed = [f"{kind}:{start}:{end}" for start, kind, end in spans]
+        kinds = [kind for _, kind, _ in spans]
+        assert (row.n_assign, row.n_access, row.n_hex) == tuple(map(kinds.count, ("assign", "access", "hex")))
+        assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
+        assert set(listed) <= set(row.spans.split(",")) | {""} and row.spans.count(":") == 2 * (len(listed) + row.n_learned)
