@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.plans import (approximate, collaboration, feed, ingest, learning, localisation, people, quality, report_files, series,
-                           titles)
+from marquee.plans import (approximate, collaboration, documents, feed, ingest, learning, localisation, merging, people,
+                           quality, refresh, report_files, series, titles)
 from marquee.plans import building_blocks as blocks
 from marquee.plans import described_reports as described
 from marquee.plans import menu_reports as menu
@@ -333,11 +333,11 @@ def run_approx_credit_category_mix_sample(spark: SparkSession, root: str) -> Dat
 
 # Ratings feed, batch.
 
-def run_upsert_ratings_from_feed(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the feed into a ratings table started from the snapshot, publish
-    it as a new version, and return that version."""
+def run_upsert_ratings_from_feed(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge the feed into the ratings table kept in ``out`` (started from the
+    snapshot), publish it as a new version, and return that version."""
     c = Catalogue(spark, root)
-    table_dir = f"{new_run_dir(spark, 'ratings')}/title_ratings"
+    table_dir = out or f"{new_run_dir(spark, 'ratings')}/title_ratings"
     merged, _ = feed.merge_feed_into_ratings_table(spark, table_dir, c.rating_feed, c.title_ratings)
     return merged
 
@@ -357,78 +357,100 @@ def run_vote_corrections(spark: SparkSession, root: str) -> DataFrame:
 
 # Loading raw tables.
 
-def _ingest(spark: SparkSession, root: str, table: str) -> DataFrame:
+# Each replaces the load in the folder ``out``, if there is one.
+
+def _ingest(spark: SparkSession, root: str, table: str, out: str | None) -> DataFrame:
     raw = Catalogue(spark, root).table(table)
-    clean, _ = ingest.ingest_table(spark, raw, table, f"{new_run_dir(spark, 'ingest')}/{table}")
+    clean, _ = ingest.ingest_table(spark, raw, table, out or f"{new_run_dir(spark, 'ingest')}/{table}")
     return clean
 
 
-def run_ingest_title_basics(spark: SparkSession, root: str) -> DataFrame:
-    return _ingest(spark, root, "title_basics")
+def run_ingest_title_basics(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _ingest(spark, root, "title_basics", out)
+
+
+def run_ingest_title_akas(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _ingest(spark, root, "title_akas", out)
+
+
+def run_ingest_name_basics(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _ingest(spark, root, "name_basics", out)
 
 
-def run_ingest_title_akas(spark: SparkSession, root: str) -> DataFrame:
-    return _ingest(spark, root, "title_akas")
+def run_ingest_title_principals(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _ingest(spark, root, "title_principals", out)
 
 
-def run_ingest_name_basics(spark: SparkSession, root: str) -> DataFrame:
-    return _ingest(spark, root, "name_basics")
+def run_ingest_title_episode(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _ingest(spark, root, "title_episode", out)
 
 
-def run_ingest_title_principals(spark: SparkSession, root: str) -> DataFrame:
-    return _ingest(spark, root, "title_principals")
+def run_ingest_title_ratings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _ingest(spark, root, "title_ratings", out)
 
 
-def run_ingest_title_episode(spark: SparkSession, root: str) -> DataFrame:
-    return _ingest(spark, root, "title_episode")
+def run_refresh_catalogue(spark: SparkSession, root: str, home: str | None = None) -> DataFrame:
+    """Load all raw tables as the new clean catalogue in ``home`` and account for every row."""
+    c = Catalogue(spark, root)
+    return refresh.refresh_catalogue(spark, {name: c.table(name) for name in refresh.REFRESHED},
+                                     home or new_run_dir(spark, "catalogue"))
+
 
+def run_merge_duplicate_titles(spark: SparkSession, root: str, home: str | None = None) -> DataFrame:
+    """Merge titles entered under several keys; the merged tables become the current ones in ``home``."""
+    c = Catalogue(spark, root)
+    return merging.merge_duplicate_titles(spark, {name: c.table(name) for name in merging.MERGED},
+                                          home or new_run_dir(spark, "merged-titles"))
 
-def run_ingest_title_ratings(spark: SparkSession, root: str) -> DataFrame:
-    return _ingest(spark, root, "title_ratings")
+
+def run_title_documents(spark: SparkSession, root: str) -> DataFrame:
+    c = Catalogue(spark, root)
+    return documents.title_documents(c.title_basics, c.title_ratings, c.title_episode, c.title_akas, c.title_principals, c.name_basics)
 
 
 # Streaming jobs over the ratings feed: each processes the feed files under
-# ``root`` to the end and returns the job's output table.
+# ``root`` to the end and returns the job's output table.  With the same folder
+# ``work`` a later call goes on where the last one stopped.
 
-def _stream_work_dir(spark: SparkSession, name: str) -> str:
-    return f"{new_run_dir(spark, 'streams')}/{name}"
+def _stream_work_dir(spark: SparkSession, name: str, work: str | None) -> str:
+    return work or f"{new_run_dir(spark, 'streams')}/{name}"
 
 
-def run_ingest_rating_feed(spark: SparkSession, root: str) -> DataFrame:
-    work = _stream_work_dir(spark, "ingest_rating_feed")
+def run_ingest_rating_feed(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    work = _stream_work_dir(spark, "ingest_rating_feed", work)
     streams.run_to_completion(streams.start_ingest_rating_feed, spark, root, work)
     return streams.read_ingested_feed(spark, f"{work}/out")
 
 
-def run_stream_latest_ratings(spark: SparkSession, root: str) -> DataFrame:
-    work = _stream_work_dir(spark, "stream_latest_ratings")
+def run_stream_latest_ratings(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    work = _stream_work_dir(spark, "stream_latest_ratings", work)
     streams.run_to_completion(streams.start_stream_latest_ratings, spark, root, work)
     return streams.read_latest_ratings(spark, f"{work}/out")
 
 
-def run_stream_daily_feed_volume(spark: SparkSession, root: str) -> DataFrame:
-    work = _stream_work_dir(spark, "stream_daily_feed_volume")
+def run_stream_daily_feed_volume(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    work = _stream_work_dir(spark, "stream_daily_feed_volume", work)
     streams.run_to_completion(streams.start_stream_daily_feed_volume, spark, root, work)
     return streams.read_daily_feed_volume(spark, f"{work}/out")
 
 
-def run_stream_vote_gain_leaders(spark: SparkSession, root: str) -> DataFrame:
-    work = _stream_work_dir(spark, "stream_vote_gain_leaders")
+def run_stream_vote_gain_leaders(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    work = _stream_work_dir(spark, "stream_vote_gain_leaders", work)
     streams.run_to_completion(streams.start_stream_vote_gain, spark, root, work)
     return streams.read_vote_gain_leaders(spark, f"{work}/out")
 
 
-def run_stream_late_updates(spark: SparkSession, root: str) -> DataFrame:
-    work = _stream_work_dir(spark, "stream_late_updates")
+def run_stream_late_updates(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    work = _stream_work_dir(spark, "stream_late_updates", work)
     streams.run_to_completion(streams.start_stream_late_updates, spark, root, work)
     return streams.read_late_updates(spark, f"{work}/out")
 
 
 # Report files.
 
-def run_run_all_reports(spark: SparkSession, root: str) -> DataFrame:
-    out = f"{new_run_dir(spark, 'menu-reports')}"
-    return report_files.run_menu_reports(spark, Catalogue(spark, root), out)
+def run_run_all_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the eight menu reports to ``out``, skipping those it holds already."""
+    return report_files.run_menu_reports(spark, Catalogue(spark, root), out or new_run_dir(spark, "menu-reports"))
 
 
 def run_export_report_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -4,18 +4,19 @@ A fact table joined to a dimension on a key that one value dominates (one
 person holding a large share of all credits) sends all of that value's rows
 to one task of a shuffle join.  ``split_hot_key_join`` finds the values
 holding more than ``share`` of the fact rows with a frequent-items summary
-(at most ``1 / share`` candidates, so the list has a proven size bound) and
-joins their dimension rows by broadcast.  The other rows then meet the
-dimension in a shuffle join; rows already served take part under a hash of
-their own content, which spreads them over all tasks.
-
-The plan is the same at every size and reads the facts once besides the
-summary.  The dimension's key must be unique (as catalogue keys are), which
-bounds the broadcast side to one row per candidate.
+(at most ``1 / share`` candidates, so the list has a proven size bound).
+Their rows stay where they are and meet their dimension rows by broadcast;
+only the other rows go through a shuffle join.  The facts are scanned once for
+either part, as the keys are filters that reach the scan.
+
+The dimension's key must be unique (as catalogue keys are), which bounds the
+broadcast side to one row per candidate.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,30 +31,31 @@ def hot_values(df: DataFrame, key: str, share: float = DEFAULT_HOT_SHARE) -> Dat
     return items.select(F.explode(f"{key}_freqItems").alias(key)).where(F.col(key).isNotNull()).distinct()
 
 
+def hot_list(df: DataFrame, key: str, share: float = DEFAULT_HOT_SHARE) -> list:
+    """``hot_values`` as a list, at most ``1 / share`` long.
+
+    The summary may differ from run to run, so whoever treats hot and other keys
+    apart must read it once.
+    """
+    return sorted(row[0] for row in hot_values(df, key, share).collect())
+
+
 def split_hot_key_join(facts: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-                       share: float = DEFAULT_HOT_SHARE, hot: DataFrame | None = None) -> DataFrame:
+                       share: float = DEFAULT_HOT_SHARE, hot: Sequence | None = None) -> DataFrame:
     """``facts.join(dim, key, how)`` with the hot values of ``key`` joined by broadcast.
 
     ``how`` is ``inner`` or ``left`` (facts kept when the dimension has no row).
     ``hot`` may hold candidate values found upstream (for example on the raw
     table before ``facts`` was narrowed); by default they are found on
-    ``facts``.  Any candidate set gives the same result; the bound on its
-    size is what keeps the broadcast small.
+    ``facts``.  Any candidates give the same result; the bound on their
+    number is what keeps the broadcast small.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how!r}")
-    candidates = hot if hot is not None else hot_values(facts, key, share)
-    values = [c for c in dim.columns if c != key]
-    packed = dim.select(key, F.struct(*values).alias("_found"))
-    served = F.broadcast(packed.join(F.broadcast(candidates.select(key)), key, "left_semi")
-                         .withColumnRenamed("_found", "_hot"))
-    own = F.concat(F.lit("row "), F.xxhash64(*facts.columns).cast("string"))
-    left = facts.join(served, key, "left").withColumn(
-        "_key", F.when(F.col("_hot").isNull() & F.col(key).isNotNull(),
-                       F.concat(F.lit("key "), F.col(key).cast("string"))).otherwise(own))
-    right = packed.select(F.concat(F.lit("key "), F.col(key).cast("string")).alias("_key"), "_found")
-    joined = left.join(right, "_key", "left").withColumn("_found", F.coalesce("_hot", "_found"))
-    if how == "inner":
-        joined = joined.where(F.col("_found").isNotNull())
-    others = [c for c in facts.columns if c != key]
-    return joined.select(key, *others, *[F.col("_found")[c].alias(c) for c in values])
+    is_hot = F.col(key).isin(list(hot_list(facts, key, share) if hot is None else hot))
+    joined = (facts.where(is_hot).join(F.broadcast(dim.where(is_hot)), key, how)
+              .unionByName(facts.where(~is_hot).join(dim, key, how)))
+    if how == "left":
+        # Null keys find nothing, so they need not meet in one task.
+        joined = joined.unionByName(facts.where(F.col(key).isNull()), allowMissingColumns=True)
+    return joined

@@ -34,7 +34,8 @@ def approx_distinct_titles_per_region(akas: DataFrame) -> DataFrame:
 
 def approx_rating_quantiles_by_genre(basics: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per single genre: rated titles (exact) and estimated median and 90th percentile."""
-    rated = title_genres(basics).join(ratings.select("tconst", "average_rating"), "tconst")
+    rated = title_genres(basics.select("tconst", "genres").join(ratings.select("tconst", "average_rating"), "tconst"),
+                         "average_rating")
     q = F.percentile_approx("average_rating", [0.5, 0.9], QUANTILE_ACCURACY)
     return (rated.groupBy("genre").agg(F.count("*").alias("rated_titles"), q.alias("q"))
             .select("genre", "rated_titles", F.col("q")[0].alias("median_rating"),

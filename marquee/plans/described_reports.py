@@ -87,8 +87,9 @@ def title_genres(basics: DataFrame, *extra: str) -> DataFrame:
 
 def popular_by_genre(basics: DataFrame, ratings: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` best-rated titles of every single genre; a title competes in
-    each of its genres."""
-    rated = title_genres(basics, "primary_title").join(ratings, "tconst")
+    each of its genres, which are unfolded after the ratings are found."""
+    rated = title_genres(basics.select("tconst", "primary_title", "genres").join(ratings, "tconst"),
+                         "primary_title", "average_rating", "num_votes")
     ranked = top_n_per_group(
         rated, ["genre"],
         [F.col("average_rating").desc(), F.col("num_votes").desc(), "tconst"], n)

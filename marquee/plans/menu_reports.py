@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.years import decade_index
-from marquee.operators.joins import hot_values, split_hot_key_join
+from marquee.operators.joins import split_hot_key_join
 from marquee.operators.ranking import top_k, top_n_per_group
 
 
@@ -51,13 +51,12 @@ def credits_with_names(principals: DataFrame, names: DataFrame, basics: DataFram
 
     Person and title keys are unique in their tables, so the joins never
     multiply credits.  The credits are narrowed before either join.  One
-    person may hold a large share of all credits, so the person join splits
-    off the hot people and joins their credits by broadcast.
+    person may hold a large share of all credits, so hot people's credits get
+    their name by broadcast; each title holds only a few.
     """
     people = names.select("nconst", "primary_name")
     titles = basics.select("tconst", "primary_title")
-    hot_people = hot_values(principals, "nconst")
-    return split_hot_key_join(principals.join(titles, "tconst"), people, "nconst", hot=hot_people)
+    return split_hot_key_join(principals, people, "nconst").join(titles, "tconst")
 
 
 def actor_roles(principals: DataFrame, names: DataFrame, basics: DataFrame,

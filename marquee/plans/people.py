@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.text import character_list, distinct_list_items, list_items, normalized_name
-from marquee.operators.joins import hot_values, split_hot_key_join
+from marquee.operators.joins import hot_list, split_hot_key_join
 from marquee.operators.ranking import top_k_ranked
 from marquee.sources.schemas import NULL_MARKER
 
@@ -22,9 +22,8 @@ def person_filmography(principals: DataFrame, names: DataFrame, basics: DataFram
     """Distinct (person, title, category) credits of catalogued people and titles."""
     credits = principals.select("nconst", "tconst", "category").distinct()
     titles = basics.select("tconst", "primary_title", "title_type", "start_year")
-    with_titles = credits.join(titles, "tconst")
-    return (split_hot_key_join(with_titles, names.select("nconst", "primary_name"), "nconst",
-                               hot=hot_values(principals, "nconst"))
+    named = split_hot_key_join(credits, names.select("nconst", "primary_name"), "nconst", hot=hot_list(principals, "nconst"))
+    return (named.join(titles, "tconst")
             .select("nconst", "primary_name", "tconst", "primary_title", "title_type",
                     "start_year", "category"))
 
@@ -47,7 +46,7 @@ def director_rating_summary(principals: DataFrame, ratings: DataFrame, names: Da
     per_director = directed.groupBy("nconst").agg(
         F.count("*").alias("rated_titles"),
         F.avg("average_rating").alias("mean_rating"),
-        (F.sum(F.col("average_rating") * F.col("num_votes")) / F.sum("num_votes"))
+        F.try_divide(F.sum(F.col("average_rating") * F.col("num_votes")), F.sum("num_votes"))
         .alias("weighted_rating"),
         F.sum(F.col("num_votes").cast("long")).alias("votes"))
     return (per_director.where(F.col("rated_titles") >= min_titles)
@@ -149,8 +148,7 @@ def people_age_at_release(principals: DataFrame, names: DataFrame, basics: DataF
     credits = principals.select("tconst", "nconst", "category").distinct()
     born = names.where(F.col("birth_year").isNotNull()).select("nconst", "birth_year")
     released = basics.where(F.col("start_year").isNotNull()).select("tconst", "start_year")
-    return (split_hot_key_join(credits.join(released, "tconst"), born, "nconst",
-                               hot=hot_values(principals, "nconst"))
+    return (split_hot_key_join(credits, born, "nconst", hot=hot_list(principals, "nconst")).join(released, "tconst")
             .select("tconst", "nconst", "category", "start_year", "birth_year",
                     (F.col("start_year") - F.col("birth_year")).cast("int").alias("age")))
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.text import normalized_name
-from marquee.operators.joins import split_hot_key_join
+from marquee.operators.joins import hot_list, split_hot_key_join
 
 
 def repeated_rows(df: DataFrame, table_name: str) -> DataFrame:
@@ -75,7 +75,8 @@ def orphan_credits(principals: DataFrame, basics: DataFrame, names: DataFrame) -
     """Distinct credits whose title or person is missing, saying which."""
     credits = principals.select("tconst", "ordering", "nconst", "category").distinct()
     titled = credits.join(_found(basics, "tconst", "tconst", "title_found"), "tconst", "left")
-    flagged = (split_hot_key_join(titled, _found(names, "nconst", "nconst", "person_found"), "nconst", how="left")
+    flagged = (split_hot_key_join(titled, _found(names, "nconst", "nconst", "person_found"), "nconst", how="left",
+                                  hot=hot_list(principals, "nconst"))
                .withColumn("missing_title", F.col("title_found").isNull())
                .withColumn("missing_person", F.col("person_found").isNull()))
     return (flagged.where(F.col("missing_title") | F.col("missing_person"))

@@ -10,11 +10,18 @@ read, by the same total order they were cut with.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from marquee.plans.menu_reports import MENU
+from marquee.sources.catalogue import Catalogue
 from marquee.sources.csv_sink import read_csv, write_csv
+from marquee.sources.files import delete, exists, is_complete, rename
+from marquee.sources.schemas import NULL_MARKER
 
 
 def write_report(spark: SparkSession, df: DataFrame, path: str,
@@ -31,21 +38,16 @@ def run_menu_reports(spark: SparkSession, catalogue, out_root: str) -> DataFrame
 
     Each report is written to a staging folder and renamed into place only
     once complete, so a ``taskN`` folder is always whole.  A rerun after a
-    stop skips every report whose folder already exists and writes the
-    rest; it rewrites nothing.  Returns one row per report: its number,
+    stop skips every report whose folder is complete and writes the rest; it
+    rewrites nothing, and fails at a folder that something else left unfinished.  Returns one row per report: its number,
     name and the rows its folder holds.
     """
-    import uuid
-
-    from pyspark.sql import types as T
-
-    from marquee.plans.menu_reports import MENU
-    from marquee.sources.files import delete, exists, rename
-
     out_root = out_root.rstrip("/")
     rows = []
     for number, (name, build) in sorted(MENU.items()):
         final = f"{out_root}/task{number}"
+        if exists(spark, final) and not is_complete(spark, final):
+            raise FileExistsError(f"{final} is not a complete report; remove it to have it written")
         if not exists(spark, final):
             staging = f"{out_root}/_staging/task{number}-{uuid.uuid4().hex[:12]}"
             try:
@@ -63,3 +65,25 @@ def run_menu_reports(spark: SparkSession, catalogue, out_root: str) -> DataFrame
                            T.StructField("name", T.StringType()),
                            T.StructField("row_count", T.LongType())])
     return spark.createDataFrame(rows, schema)
+
+
+def reports_from_dumps(spark: SparkSession, dumps: str, out_root: str, null_marker: str | None = None) -> DataFrame:
+    """Run the eight menu reports on the tab-separated dumps in ``dumps``.
+
+    Writes ``out_root/task1`` to ``task8`` and fails before writing anything if one of
+    them exists.  Without a ``null_marker`` unknown values stay in text columns as the
+    dumps spell them, and reports group by that text.  Returns one row per report: its
+    number, name, the rows written and how many of them hold the text ``\\N``.
+    """
+    out_root = out_root.rstrip("/")
+    taken = [f"{out_root}/task{number}" for number in MENU if exists(spark, f"{out_root}/task{number}")]
+    if taken:
+        raise FileExistsError(f"already there: {', '.join(taken)}")
+    catalogue, rows = Catalogue(spark, dumps, "tsv", null_marker=null_marker), []
+    for number, (name, build) in sorted(MENU.items()):
+        report = build(catalogue)
+        written = write_report(spark, report, f"{out_root}/task{number}")
+        texts = [f.name for f in report.schema if isinstance(f.dataType, T.StringType)]
+        marked = F.greatest(*[F.coalesce(F.col(c) == NULL_MARKER, F.lit(False)) for c in texts], F.lit(False))
+        rows.append((number, name, *written.agg(F.count("*"), F.count(F.when(marked, 1))).first()))
+    return spark.createDataFrame(rows, "report int, name string, row_count long, marker_rows long")

@@ -33,13 +33,14 @@ def genre_statistics(basics: DataFrame, ratings: DataFrame) -> DataFrame:
     Title keys are unique, so a genre's titles are its rows once each genre
     is kept once per title.
     """
-    rows = (title_genres(basics).join(ratings, "tconst", "left")
+    rated = basics.select("tconst", "genres").join(ratings, "tconst", "left")
+    rows = (title_genres(rated, "average_rating", "num_votes")
             .withColumn("weighted", F.col("average_rating") * F.col("num_votes")))
     return rows.groupBy("genre").agg(
         F.count("*").alias("titles"),
         F.count("average_rating").alias("rated_titles"),
         F.avg("average_rating").alias("mean_rating"),
-        (F.sum("weighted") / F.sum("num_votes")).alias("weighted_rating"),
+        F.try_divide(F.sum("weighted"), F.sum("num_votes")).alias("weighted_rating"),
         F.sum(F.col("num_votes").cast("long")).alias("votes"))
 
 

@@ -22,7 +22,7 @@ def table_path(root: str, name: str, fmt: str = "parquet") -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
-               dialect: str = "clean", null_marker: str = NULL_MARKER) -> DataFrame:
+               dialect: str = "clean", null_marker: str | None = NULL_MARKER) -> DataFrame:
     """Read catalogue table ``name`` stored under ``root`` with its declared types.
 
     ``fmt`` is ``parquet`` (one ``<name>.parquet`` file or folder per table)
@@ -35,14 +35,15 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
 
 
 def read_tsv_dump(spark: SparkSession, path: str, name: str, dialect: str = "clean",
-                  null_marker: str = NULL_MARKER, mode: str = "PERMISSIVE",
+                  null_marker: str | None = NULL_MARKER, mode: str = "PERMISSIVE",
                   corrupt_column: str | None = None) -> DataFrame:
     """Read a tab-separated dump with one header line and the declared schema.
 
     ``raw`` keeps Spark's CSV defaults: quotes are honoured, and the null
     marker survives as text in string columns.  ``clean`` turns quoting off
     (the dumps never quote, and a stray quote would otherwise swallow the
-    rest of its line) and reads the null marker as null.
+    rest of its line) and reads ``null_marker`` as null; without a marker
+    (None) it stays as text in string columns and is null in the others.
 
     With ``corrupt_column`` set, a string column of that name is added that
     holds the raw line of every row that does not fit the declared types.
@@ -50,7 +51,9 @@ def read_tsv_dump(spark: SparkSession, path: str, name: str, dialect: str = "cle
     schema = SCHEMAS[name]
     reader = spark.read.option("header", True).option("sep", "\t").option("mode", mode)
     if dialect == "clean":
-        reader = reader.option("quote", "").option("nullValue", null_marker)
+        reader = reader.option("quote", "")
+        if null_marker is not None:
+            reader = reader.option("nullValue", null_marker)
     elif dialect != "raw":
         raise ValueError(f"unknown dialect {dialect!r}")
     if corrupt_column:
@@ -69,7 +72,7 @@ class Catalogue:
     """
 
     def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet",
-                 dialect: str = "clean", null_marker: str = NULL_MARKER):
+                 dialect: str = "clean", null_marker: str | None = NULL_MARKER):
         self.spark, self.root, self.fmt = spark, root, fmt
         self.dialect, self.null_marker = dialect, null_marker
 

@@ -69,6 +69,8 @@ def normalise(value):
         return None if math.isnan(value) else value
     if isinstance(value, dt.datetime) and value.tzinfo is not None:
         return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(value, dict):
+        value = list(value.values())
     if isinstance(value, (list, tuple)):
         return tuple(normalise(v) for v in value)
     return value

@@ -70,3 +70,14 @@ def test_arg_max_is_an_aggregate_not_a_window(cat, capsys):
 def test_reports_stay_in_the_jvm(cat, capsys, build):
     plan = plan_of(build(cat), capsys)
     assert "EvalPython" not in plan
+
+
+def test_hot_people_are_joined_where_their_credits_are(cat, capsys):
+    """The hot keys are filters of the scan, and only the other credits pass a shuffle."""
+    from marquee.operators.joins import split_hot_key_join
+
+    credits = cat.title_principals.select("nconst", "tconst")
+    joined = split_hot_key_join(credits, cat.name_basics.select("nconst", "primary_name"), "nconst", hot=["nm1"])
+    plan = plan_of(joined, capsys)
+    assert "PushedFilters: [IsNotNull(nconst), EqualTo(nconst,nm1)]" in plan
+    assert "Not(EqualTo(nconst,nm1))" in plan and "BroadcastHashJoin" in plan and "Union" in plan
