@@ -351,6 +351,11 @@ def run_rating_trend_per_title(spark: SparkSession, root: str) -> DataFrame:
     return feed.rating_trend_per_title(Catalogue(spark, root).rating_feed)
 
 
+def run_rating_at_release(spark: SparkSession, root: str) -> DataFrame:
+    c = Catalogue(spark, root)
+    return feed.rating_at_release(c.aka_releases, c.title_ratings, c.rating_feed)
+
+
 def run_vote_corrections(spark: SparkSession, root: str) -> DataFrame:
     return feed.vote_corrections(Catalogue(spark, root).rating_feed)
 
@@ -446,6 +451,12 @@ def run_stream_late_updates(spark: SparkSession, root: str, work: str | None = N
     return streams.read_late_updates(spark, f"{work}/out")
 
 
+def run_stream_rating_bursts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    work = _stream_work_dir(spark, "stream_rating_bursts", work)
+    streams.run_to_completion(streams.start_stream_rating_bursts, spark, root, work)
+    return streams.read_rating_bursts(spark, f"{work}/out")
+
+
 # Report files.
 
 def run_run_all_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

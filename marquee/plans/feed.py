@@ -204,6 +204,25 @@ def rating_history(ratings: DataFrame, updates: DataFrame) -> DataFrame:
     return changes.select("tconst", F.col("as_of").alias("valid_from"), F.lead("as_of").over(in_order).alias("valid_to"), "value.*")
 
 
+def rating_at_release(releases: DataFrame, ratings: DataFrame, updates: DataFrame) -> DataFrame:
+    """The rating and votes each title had on the days its localised names were released.
+
+    One row per distinct (title_id, ordering, released_on) with a known day.  Before the
+    first day of the feed the snapshot's values hold; both are null for titles without
+    any.  Each title's releases and periods of unchanged ratings are read once in order
+    of time, and every release takes the value last seen, so none of them are paired.
+    """
+    periods = rating_history(ratings, updates).select(
+        F.col("tconst").alias("title_id"), F.lit(None).cast("int").alias("ordering"), F.col("valid_from").alias("day"),
+        F.lit(False).alias("released"), F.struct("average_rating", "num_votes").alias("value"))
+    days = (releases.where("released_on is not null").select("title_id", "ordering", F.col("released_on").alias("day")).distinct()
+            .withColumn("released", F.lit(True)))
+    in_time = Window.partitionBy("title_id").orderBy(F.col("day").asc_nulls_first(), "released").rowsBetween(Window.unboundedPreceding, 0)
+    return (periods.unionByName(days, allowMissingColumns=True)
+            .withColumn("value", F.last("value", ignorenulls=True).over(in_time)).where("released")
+            .select("title_id", "ordering", F.col("day").alias("released_on"), "value.average_rating", "value.num_votes"))
+
+
 FEED_RATING_VOLATILITY_SQL = """
 WITH d AS (SELECT * FROM (SELECT tconst, as_of, average_rating,
                                  row_number() OVER (PARTITION BY tconst, as_of
@@ -275,3 +294,15 @@ SELECT tconst, as_of AS valid_from, lead(as_of) OVER (PARTITION BY tconst ORDER
   average_rating, num_votes
 FROM c WHERE i = 1 OR average_rating IS DISTINCT FROM r OR num_votes IS DISTINCT FROM n
 """
+
+RATING_AT_RELEASE_SQL = """
+WITH r AS (SELECT DISTINCT title_id, ordering, released_on FROM aka_releases WHERE released_on IS NOT NULL),
+f AS (SELECT r.*, u.average_rating, u.num_votes, u.tconst IS NOT NULL AS updated FROM r
+      LEFT JOIN (SELECT * FROM rating_feed WHERE average_rating IS NOT NULL AND num_votes IS NOT NULL) u
+        ON r.title_id = u.tconst AND u.as_of <= r.released_on
+      QUALIFY row_number() OVER (PARTITION BY r.title_id, r.ordering, r.released_on
+        ORDER BY u.as_of DESC NULLS LAST, u.loaded_at DESC, u.num_votes DESC, u.average_rating DESC) = 1)
+SELECT title_id, ordering, released_on, CASE WHEN updated THEN f.average_rating ELSE s.average_rating END AS average_rating,
+       CASE WHEN updated THEN f.num_votes ELSE s.num_votes END AS num_votes
+FROM f LEFT JOIN (SELECT DISTINCT * FROM title_ratings) s ON title_id = s.tconst
+"""

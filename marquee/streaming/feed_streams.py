@@ -23,7 +23,7 @@ available and stopping.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -294,6 +294,63 @@ def read_late_updates(spark: SparkSession, out_dir: str) -> DataFrame:
         "tconst", "as_of", "loaded_at", "average_rating", "num_votes", "lateness_hours")
 
 
+# Runs of quick updates.
+
+BURST_SCHEMA = T.StructType([
+    T.StructField("tconst", T.StringType()), T.StructField("first_loaded_at", T.TimestampType()),
+    T.StructField("last_loaded_at", T.TimestampType()), T.StructField("updates", T.LongType()),
+    T.StructField("lowest_rating", T.DoubleType()), T.StructField("highest_rating", T.DoubleType())])
+
+
+def joined_bursts(bursts: DataFrame, gap_minutes: int = 60) -> DataFrame:
+    """Runs of updates, joined where less than ``gap_minutes`` lie between them.
+
+    Runs join to the same result in any order, so a late update may close the gap
+    between two runs that were apart.
+    """
+    in_order = Window.partitionBy("tconst").orderBy("first_loaded_at", "last_loaded_at")
+    before = F.max("last_loaded_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.unix_micros("first_loaded_at") - F.unix_micros(before) >= gap_minutes * 60_000_000
+    numbered = bursts.withColumn("starts", F.coalesce(apart, F.lit(True)).cast("int")).withColumn("run", F.sum("starts").over(in_order))
+    return numbered.groupBy("tconst", "run").agg(
+        F.min("first_loaded_at").alias("first_loaded_at"), F.max("last_loaded_at").alias("last_loaded_at"),
+        F.sum("updates").alias("updates"), F.min("lowest_rating").alias("lowest_rating"),
+        F.max("highest_rating").alias("highest_rating")).drop("run")
+
+
+def start_stream_rating_bursts(stream: DataFrame, out_dir: str, checkpoint: str, trigger_once: bool = False,
+                               gap_minutes: int = 60) -> StreamingQuery:
+    """Keep all runs of updates per title current under ``out_dir/bursts``.
+
+    Two updates belong to one run if less than ``gap_minutes`` lie between their
+    deliveries.  Runs are kept as a table rather than as streaming state, which a
+    watermark would have to cut: an update may come any time later and still count.
+    Only titles with new updates are worked on; the runs of others are copied.
+    """
+    spark = stream.sparkSession
+    rows_dir, bursts_dir = f"{out_dir}/rows", f"{out_dir}/bursts"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        fresh = new_rows(batch.where(is_valid()), batch_id, [rows_dir]).persist()
+        _record(fresh, rows_dir, batch_id)
+        known = versioned.read_version(
+            spark, bursts_dir, BURST_SCHEMA, versioned.latest_version(spark, bursts_dir, below=batch_id))
+        single = fresh.select("tconst", F.col("loaded_at").alias("first_loaded_at"), F.col("loaded_at").alias("last_loaded_at"),
+                              F.lit(1).cast("long").alias("updates"), F.col("average_rating").alias("lowest_rating"),
+                              F.col("average_rating").alias("highest_rating"))
+        updated = fresh.select("tconst").distinct()
+        changed = joined_bursts(single.unionByName(known.join(updated, "tconst", "left_semi")), gap_minutes)
+        versioned.write_version(changed.unionByName(known.join(updated, "tconst", "left_anti")), bursts_dir, batch_id)
+        fresh.unpersist()
+
+    return _start(stream, checkpoint, handle, trigger_once)
+
+
+def read_rating_bursts(spark: SparkSession, out_dir: str, min_updates: int = 3) -> DataFrame:
+    """Runs of at least ``min_updates`` updates, as they stand."""
+    return versioned.read_current(spark, f"{out_dir}/bursts", BURST_SCHEMA).where(F.col("updates") >= min_updates)
+
+
 # Run a job over a feed already in place.
 
 def run_to_completion(start, spark: SparkSession, folder: str, work_dir: str,
@@ -344,3 +401,13 @@ SELECT DISTINCT tconst, as_of, loaded_at, average_rating, num_votes,
                    * CAST(86400000000 AS BIGINT)) / 3600000000) AS BIGINT) AS lateness_hours
 FROM rating_feed WHERE {_LATE_SQL}
 """
+
+STREAM_RATING_BURSTS_SQL = """
+WITH v AS (SELECT DISTINCT * FROM rating_feed WHERE average_rating IS NOT NULL AND num_votes IS NOT NULL),
+g AS (SELECT *, coalesce(epoch_us(loaded_at) - epoch_us(lag(loaded_at) OVER w) >= 3600000000, true) AS starts FROM v
+      WINDOW w AS (PARTITION BY tconst ORDER BY loaded_at)),
+b AS (SELECT *, sum(starts::INT) OVER (PARTITION BY tconst ORDER BY loaded_at RANGE UNBOUNDED PRECEDING) AS burst FROM g)
+SELECT tconst, min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at, count(*) AS updates,
+       min(average_rating) AS lowest_rating, max(average_rating) AS highest_rating
+FROM b GROUP BY tconst, burst HAVING count(*) >= 3
+"""

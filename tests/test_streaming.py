@@ -26,6 +26,7 @@ JOBS = {
                                  fs.STREAM_DAILY_FEED_VOLUME_SQL),
     "stream_vote_gain_leaders": (fs.start_stream_vote_gain, fs.read_vote_gain_leaders,
                                  fs.STREAM_VOTE_GAIN_LEADERS_SQL),
+    "stream_rating_bursts": (fs.start_stream_rating_bursts, fs.read_rating_bursts, fs.STREAM_RATING_BURSTS_SQL),
     "stream_late_updates": (fs.start_stream_late_updates, fs.read_late_updates,
                             fs.STREAM_LATE_UPDATES_SQL),
 }
@@ -138,3 +139,17 @@ def test_copies_across_batches_are_kept_once(spark, work_dir):
     quarantined = [(r.tconst, r.reason) for r in fs.read_feed_quarantine(spark, out).collect()]
     assert clean == ["tt0000001", "tt0000003"]
     assert quarantined == [("tt0000002", "missing rating or votes")]
+
+
+def test_a_late_update_joins_two_bursts(spark):
+    """Updates 50 minutes apart are one run, 60 minutes are two; the last row closes the gap between them."""
+    import datetime as dt
+
+    def rows(*minutes):
+        at = [dt.datetime(2026, 1, 1) + dt.timedelta(minutes=m) for m in minutes]
+        return spark.createDataFrame([("t", a, a, 1, 5.0 + i, 5.0 + i) for i, a in enumerate(at)], fs.BURST_SCHEMA)
+
+    apart = fs.joined_bursts(rows(0, 50, 110, 160))
+    assert sorted(r.updates for r in apart.collect()) == [2, 2]
+    joined = fs.joined_bursts(apart.unionByName(rows(80))).collect()
+    assert [(r.updates, r.lowest_rating, r.highest_rating) for r in joined] == [(5, 5.0, 8.0)]
