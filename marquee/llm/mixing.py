@@ -17,6 +17,8 @@ from marquee.llm.common import read_table, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 KEY_RANGES = 65_536
+# Up to this many sources, what concerns each of them is sent to all tasks.
+FEW_SOURCES = 10_000
 
 
 def _size(text: Column) -> Column:
@@ -51,6 +53,11 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], total_share: fl
         "most", F.coalesce(common["level"] * F.col("weight"), F.col("most"))).alias("target"))
 
 
+def _per_source(rows: DataFrame, sources: int) -> DataFrame:
+    """``rows``, one per source, to be joined with documents: these stay in place unless there are very many sources."""
+    return F.broadcast(rows) if sources <= FEW_SOURCES else rows
+
+
 def _cuts(sized: DataFrame, weights, total_share: float, max_repeats: float) -> DataFrame:
     """Per source: target, whole passes, and the key, words and rows at which the last pass stops."""
     spark_range = F.floor(F.col("key") / F.lit(2.0 ** 63 / KEY_RANGES))
@@ -60,18 +67,19 @@ def _cuts(sized: DataFrame, weights, total_share: float, max_repeats: float) ->
     plan = (targets.withColumn("passes", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0))
             .withColumn("rest", F.round(F.col("target") - F.col("passes") * F.col("source_size")).cast("long")))
     plan = stored(plan.withColumnRenamed("source", "of"), "mix-targets")
+    sources = plan.count()
     same = F.col("source").eqNullSafe(F.col("of"))
     in_order = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, 0)
     at = (ranges.withColumn("upto", F.sum("words").over(in_order)).join(plan.select("of", "rest"), same)
           .where("upto - words < rest and rest <= upto")
           .select("of", "part", (F.col("rest") - F.col("upto") + F.col("words")).alias("wanted")))
-    keys = (sized.withColumn("part_of", spark_range).join(at, same & (F.col("part_of") == F.col("part")))
+    keys = (sized.withColumn("part_of", spark_range).join(_per_source(at, sources), same & (F.col("part_of") == F.col("part")))
             .groupBy("of", "key", "wanted").agg(F.sum("size").alias("words"), F.count("*").alias("rows")))
     by_key = Window.partitionBy("of").orderBy("key").rowsBetween(Window.unboundedPreceding, 0)
     cut = (keys.withColumn("upto", F.sum("words").over(by_key)).where("upto - words < wanted and wanted <= upto")
            .select(F.col("of").alias("cut_of"), F.col("key").alias("cut_key"),
                    F.floor((F.col("wanted") - F.col("upto") + F.col("words")) / F.col("rows")).alias("cut_words")))
-    return plan.join(cut, F.col("of").eqNullSafe(F.col("cut_of")), "left").drop("cut_of")
+    return _per_source(stored(plan.join(cut, F.col("of").eqNullSafe(F.col("cut_of")), "left").drop("cut_of"), "mix-cuts"), sources)
 
 
 def _taken() -> Column:
@@ -101,18 +109,21 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0
     """The mix itself: each document once per pass that takes it, whole.
 
     Adds ``epoch`` (1 for the first pass) and ``take_words``, the words of that
-    copy inside the budget: all of them but for the document at the cut.  A
-    document without words is passed through once.
+    copy inside the budget: all of them but for the document at the cut.  If the
+    documents have a column of that name, it stays and the new one's name ends in
+    ``_``.  A document without words is passed through once.
     """
     names = docs.columns
+    epoch, take_words = (name + "_" * next(i for i in range(len(names) + 1) if name + "_" * i not in names) for name in ("epoch", "take_words"))
     keyed = docs.select(F.struct(*[docs[c] for c in names]).alias("doc"), docs["source"].alias("source"),
                         _key(docs).alias("key"), _size(docs["text"]).alias("size"))
     cuts = _cuts(stored(keyed.select("source", "key", "size"), "mix-sizes"), weights, total_share, max_repeats)
     epochs = F.greatest(F.ceil(F.col("taken") / F.greatest("size", F.lit(1))), (F.col("size") == 0).cast("long"))
     return (keyed.join(cuts, F.col("source").eqNullSafe(F.col("of")))
             .withColumn("taken", _taken()).where("taken > 0 or size = 0")
-            .withColumn("epoch", F.explode(F.sequence(F.lit(1), epochs.cast("int"))))
-            .select("doc.*", "epoch", F.least("size", F.col("taken") - (F.col("epoch") - 1) * F.col("size")).alias("take_words")))
+            .withColumn("pass", F.explode(F.sequence(F.lit(1), epochs.cast("int"))))
+            .select("doc.*", F.col("pass").alias(epoch),
+                    F.least("size", F.col("taken") - (F.col("pass") - 1) * F.col("size")).alias(take_words)))
 
 
 def run_source_mix(spark: SparkSession, root: str) -> DataFrame:
