@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,25 +84,31 @@ def _search_shard(texts: list[list[bytes]], block: tuple) -> tuple[list, list]:
 
 
 def _searcher(block):
-    def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def result(parts, texts):
-            frame = pd.concat(parts, ignore_index=True)
-            frame["__n_words"] = [len(text) for text in texts]
-            frame["__spans"], frame["__items"] = _search_shard(texts, block.value)
-            return frame
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def results(parts: list[pa.RecordBatch], texts: list[list[bytes]]) -> Iterator[pa.RecordBatch]:
+            spans, items = _search_shard(texts, block.value)
+            begin = 0
+            for part in parts:  # all other columns pass as they are
+                end = begin + part.num_rows
+                yield pa.record_batch(
+                    [*part.columns, pa.array([len(text) for text in texts[begin:end]], pa.int64()),
+                     pa.array(spans[begin:end], pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))),
+                     pa.array(items[begin:end], pa.list_(pa.string()))],
+                    [*part.schema.names, "__n_words", "__spans", "__items"])
+                begin = end
 
         parts, texts, size = [], [], 0
-        for frame in frames:
+        for batch in batches:
             begin = 0
-            for i, text in enumerate(frame["__text"]):
-                texts.append(letter_words(text))
+            for i, text in enumerate(batch["__text"]):
+                texts.append(letter_words(text.as_py()))
                 size += len(texts[-1])
                 if size >= SHARD_WORDS:
-                    yield result([*parts, frame.iloc[begin:i + 1]], texts)
+                    yield from results([*parts, batch.slice(begin, i + 1 - begin)], texts)
                     parts, texts, size, begin = [], [], 0, i + 1
-            parts.append(frame.iloc[begin:])
+            parts.append(batch.slice(begin))
         if texts:
-            yield result(parts, texts)
+            yield from results(parts, texts)
     return search
 
 
@@ -123,7 +129,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     for block in _blocks(benchmark, window):
         sent = spark.sparkContext.broadcast(block)
         schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in found.schema if f.name not in ("__n_words",))
-        found = found.drop("__n_words").mapInPandas(_searcher(sent), f"{schema}, {_FOUND}").select(
+        found = found.drop("__n_words").mapInArrow(_searcher(sent), f"{schema}, {_FOUND}").select(
             *[f"`{n}`" for n in names], "__text", "__n_words",
             F.concat("__all_spans", "__spans").alias("__all_spans"), F.array_union("__all_items", "__items").alias("__all_items"))
     # Spans of several passes may overlap: merge them in order of their start.

@@ -130,15 +130,18 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
             if len(frame):
                 yield pd.DataFrame({"doc_id": frame["doc_id"], "score": sent.value.score(np.stack(frame["stats"]))})
 
-    return docs.select("doc_id", "text").mapInPandas(score, "doc_id long, score double")
+    # As text, identifiers keep their value beside missing ones.
+    scored = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text").mapInPandas(score, "doc_id string, score double")
+    return scored.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType).alias("doc_id"), "score")
 
 
 def labelled_documents(docs: DataFrame, labels: DataFrame, most: int = TRAIN_ROWS) -> DataFrame:
     """``docs`` with their labels: at most ``most`` of them, picked by a hash of doc_id.
 
-    The picked labels are bounded by ``most`` and so joined by broadcast.
+    Of several labels for one document the highest counts.  The picked labels are bounded
+    by ``most`` and so joined by broadcast.
     """
-    picked = labels.where("doc_id is not null").dropDuplicates(["doc_id"]).orderBy(F.xxhash64(F.lit("train"), "doc_id"), "doc_id").limit(most)
+    picked = labels.where("doc_id is not null").groupBy("doc_id").agg(F.max("label").alias("label")).orderBy(F.xxhash64(F.lit("train"), "doc_id"), "doc_id").limit(most)
     return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
 
 

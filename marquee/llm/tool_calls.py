@@ -25,24 +25,29 @@ JSON_TYPES = {"string": "STRING", "integer": r"BIGINT|DECIMAL\(\d+,0\)", "number
 
 
 def call_levels(calls: DataFrame) -> DataFrame:
-    """(call_id, level) of calls (call_id, after): 0 without a predecessor, else one more than it.
+    """(call_id, level) of calls (call_id, after): 0 without predecessors, else one more than the highest of them.
 
-    Every round doubles how far each call looks back, so a chain of n calls takes
-    log2(n) rounds.  A predecessor that does not exist counts as none.  Calls that
-    wait for each other in a circle, or for one that does, get a null level.
+    ``after`` lists the calls that must come first; those that do not exist count as
+    none.  Every round doubles how far each call looks back, so a chain of n calls takes
+    log2(n) rounds.  Calls that wait for each other in a circle, or for one that does, get
+    a null level.
     """
-    calls = stored(calls.where("call_id is not null").groupBy("call_id").agg(F.min("after").alias("after")), "call-links")
-    known = calls.select(F.col("call_id").alias("after"))
-    links = stored(calls.join(known, "after", "left_semi").select("call_id", "after")
-                   .unionByName(calls.join(known, "after", "left_anti").select("call_id", F.lit(None).cast("string").alias("after")))
-                   .withColumn("level", F.col("after").isNotNull().cast("long")), "call-levels")
-    reach, total = 1, links.count()
-    while reach <= total and not links.where("after is not null").isEmpty():
-        ahead = links.select(F.col("call_id").alias("after"), F.col("after").alias("next"), F.col("level").alias("more"))
-        links = stored(links.join(ahead, "after", "left").select(
-            "call_id", F.col("next").alias("after"), (F.col("level") + F.coalesce("more", F.lit(0))).alias("level")), "call-levels")
+    calls = calls.where("call_id is not null")
+    levels = stored(calls.select("call_id").distinct().withColumn("level", F.lit(0).cast("long")), "call-levels")
+    # Pairs of calls with a path of exactly ``reach`` steps between them.
+    links = stored(calls.select("call_id", F.explode("after").alias("after")).distinct()
+                   .join(levels.select(F.col("call_id").alias("after")), "after", "left_semi"), "call-links")
+    reach, total = 1, levels.count()
+    while reach <= total and not links.isEmpty():
+        # The longest path back from a call goes ``reach`` steps, and on from the best place that these lead to.
+        further = (links.join(levels.withColumnRenamed("call_id", "after"), "after")
+                   .groupBy("call_id").agg((F.max("level") + reach).alias("further")))
+        levels = stored(levels.join(further, "call_id", "left").select("call_id", F.coalesce("further", "level").alias("level")), "call-levels")
+        links = stored(links.join(links.select(F.col("call_id").alias("after"), F.col("after").alias("next")), "after")
+                       .select("call_id", F.col("next").alias("after")).distinct(), "call-links")
         reach *= 2
-    return links.select("call_id", F.when(F.col("after").isNull(), F.col("level")).alias("level"))
+    endless = links.select("call_id", F.lit(True).alias("endless")).distinct()
+    return levels.join(endless, "call_id", "left").select("call_id", F.when(F.col("endless").isNull(), F.col("level")).alias("level"))
 
 
 def _fits(arguments: Column, fields: Mapping[str, tuple[str, bool]]) -> Column:
@@ -60,7 +65,7 @@ def format_chats(messages: DataFrame, calls: DataFrame, results: DataFrame,
     """Chat messages and linked tool calls, one canonical JSON line each.
 
     ``messages``: conv_id, turn, role, text.  ``calls``: conv_id, turn, call_id,
-    name, arguments (JSON text), after (a call it depends on, or null).
+    name, arguments (JSON text), after (array of the calls it depends on, or null).
     ``results``: call_id, content.  ``schemas``: per tool, each argument's JSON type
     and whether it is required.
 

@@ -14,6 +14,7 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +22,6 @@ from marquee.llm.common import letter_words, read_table, stored
 from marquee.llm.quality import labelled_documents
 
 PREFIXES = (4, 5, 6)
-MOST_FEATURES = 20_000
 # Texts count as toxic from this chance of a grade above 0.
 TOXIC_AT = 0.5
 
@@ -87,8 +87,7 @@ def fit_thresholds(present: np.ndarray, grades: np.ndarray, levels: int, penalty
 def fit_severity(graded: DataFrame, least_texts: int = 5, least_lift: float = 20.0) -> SeverityModel:
     """Fit on ``graded`` (doc_id, text, label): label 0 is harmless, higher grades are worse.
 
-    Candidate features occur in ``least_texts`` texts above grade 0 (the most frequent
-    ``MOST_FEATURES`` of them).  Those kept are ``least_lift`` times as frequent there as in
+    Candidate features occur in ``least_texts`` texts above grade 0.  Those kept are ``least_lift`` times as frequent there as in
     harmless texts.  Copies of a text count once here (``family``), so that its rare words
     do not pass for signs of toxicity.
     With fewer than ``least_texts`` such texts nothing is found toxic.
@@ -103,7 +102,7 @@ def fit_severity(graded: DataFrame, least_texts: int = 5, least_lift: float = 20
     graded = stored(graded.where("label is not null").select("text", F.col("label").cast("int").alias("label")), "graded-texts")
     often = [r["feature"] for r in graded.where("label > 0").select("text").mapInPandas(features, "family long, feature array<string>")
              .select("family", F.explode("feature").alias("feature")).distinct().groupBy("feature").count().where(F.col("count") >= least_texts)
-             .orderBy(F.desc("count"), "feature").limit(MOST_FEATURES).collect()]
+             .orderBy("feature").collect()]
     if not often:
         return SeverityModel({}, np.array([40.0]))
     sent = graded.sparkSession.sparkContext.broadcast({f: i for i, f in enumerate(often)})
@@ -145,15 +144,16 @@ def grade_texts(docs: DataFrame, model: SeverityModel) -> DataFrame:
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
-    def grade(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            chances = [sent.value.at_least(text) for text in frame.pop("__text")]
-            frame["__severity"] = [float(c.sum()) for c in chances]
-            frame["__toxic"] = [bool(c[0] >= TOXIC_AT) for c in chances]
-            yield frame
+    def grade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chances = [sent.value.at_least(text.as_py()) for text in batch["__text"]]
+            # All other columns pass as they are.
+            yield pa.record_batch([*batch.columns[:-1], pa.array([float(c.sum()) for c in chances], pa.float64()),
+                                   pa.array([bool(c[0] >= TOXIC_AT) for c in chances], pa.bool_())],
+                                  [*batch.schema.names[:-1], "__severity", "__toxic"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.select("*", docs["text"].alias("__text")).mapInPandas(grade, f"{fields}, __severity double, __toxic boolean")
+    return docs.select("*", docs["text"].alias("__text")).mapInArrow(grade, f"{fields}, __severity double, __toxic boolean")
 
 
 def toxic_labels(labels: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import hashlib
 import json
 import math
@@ -273,10 +274,10 @@ def test_tool_calls_are_linked_checked_and_ordered(spark):
     # Invented chat turns and tool calls.
     messages = spark.createDataFrame([(1, 0, "user", "Hi"), (1, 2, None, None)], "conv_id long, turn long, role string, text string")
     good = '{"q": "x", "n": 1}'
-    calls = [(1, 1, "a", "find", good, None), (1, 1, "b", "find", '{"n":"1","q":"x"}', "a"), (1, 1, "c", "find", good, "b"),
-             (1, 1, "d", "sing", "{}", "nowhere"), (1, 1, "e", "find", good, "f"), (1, 1, "f", "find", good, "e"),
+    calls = [(1, 1, "a", "find", good, None), (1, 1, "b", "find", '{"n":"1","q":"x"}', ["a"]), (1, 1, "c", "find", good, ["a", "b", "a"]),
+             (1, 1, "d", "sing", "{}", ["nowhere"]), (1, 1, "e", "find", good, ["f"]), (1, 1, "f", "find", good, ["a", "e"]),
              (1, 1, "g", "find", "{broken", None), (1, 1, "h", "find", '{"q":"x","z":2}', None)]
-    calls = spark.createDataFrame(calls, "conv_id long, turn long, call_id string, name string, arguments string, after string")
+    calls = spark.createDataFrame(calls, "conv_id long, turn long, call_id string, name string, arguments string, after array<string>")
     results = spark.createDataFrame([("a", "two"), ("a", "one"), ("b", "r"), ("zz", "r"), (None, "r")], "call_id string, content string")
     schema = {"find": {"q": ("string", True), "n": ("integer", False)}, "sing": {}}
     rows = tool_calls.format_chats(messages, calls, results, schema).collect()
@@ -288,6 +289,41 @@ def test_tool_calls_are_linked_checked_and_ordered(spark):
     assert all(json.dumps(json.loads(x), sort_keys=True, separators=(",", ":")) == x for x in lines.values())
 
 
+def test_calls_come_after_all_that_they_need(spark):
+    """Levels are the longest way back to a call without predecessors, on random graphs with and without circles."""
+    dice, needs = random.Random(11), {}
+    for graph in range(30):
+        size = dice.choice([1, 4, 12, 40])
+        for i in range(size):
+            low = 0 if graph % 5 else i + 1  # every fifth graph may have circles
+            others = range(size) if low and dice.random() < 0.1 else range(i)
+            needs[f"{graph}-{i}"] = [f"{graph}-{dice.choice(others)}" for _ in range(dice.randint(0, 3)) if len(others)]
+    calls = spark.createDataFrame([(k, v or None) for k, v in needs.items()], "call_id string, after array<string>")
+    level, waiting = {}, dict(needs)
+    while ready := {k: 1 + max((level[a] for a in v), default=-1) for k, v in waiting.items() if all(a in level for a in v)}:
+        level |= ready
+        waiting = {k: v for k, v in waiting.items() if k not in ready}
+    assert waiting, "some calls wait in circles"
+    assert {r.call_id: r.level for r in tool_calls.call_levels(calls).collect()} == level | dict.fromkeys(waiting)
+
+
+def test_values_pass_the_pipeline_unchanged(spark, tmp_path):
+    """Large numbers beside nulls, odd types, and columns named like those that the stages add."""
+    import corpus_pipeline
+
+    rows = [(2 ** 53 + 1 + i if i % 4 else None, prose(40 + i), "en", "a" if i % 3 else None, 2 ** 60 + i if i % 2 else None, i, "w" if i % 5 else None,
+             datetime.datetime(2026, 1, 1, 0, 0, i, i), None if i % 3 else [i, None]) for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, epoch int, take_words string, "
+                                       "at timestamp, list array<int>")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, prose(30))], "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    mixed = corpus_pipeline.run(spark, str(tmp_path))
+    assert mixed.columns == [*docs.columns, "epoch_", "take_words_"]
+    assert {str(tuple(r)[:-2]) for r in mixed.collect()} <= {str(tuple(r)) for r in docs.collect()}
+    assert mixed.select("text").distinct().count() >= 20
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     bench = spark.createDataFrame([], "item_id int, text string")
