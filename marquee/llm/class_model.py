@@ -30,10 +30,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.common import read_table, spaced_words, stored
-from marquee.operators.lineage import materialise
+from marquee.llm.common import free_shuffles, read_table, spaced_words, stored
+from marquee.session import ensure_checkpoint_dir
 
-BLOCK_WORDS = 3_000_000
+BLOCK_WORDS = 2_000_000
+# Different words whose neighbours a task counts at once.
+COUNTED_WORDS = 50_000
 FREQUENT_WORDS = 600
 CLASSES = 60
 # Words are exchanged until a round adds less than this to the log-likelihood of a word.
@@ -44,12 +46,33 @@ DISCOUNT = 0.5
 END = b" "
 
 
-def _pack(values: np.ndarray) -> bytes:
-    return pa.compress(values.astype(np.int32).tobytes(), codec="zstd", asbytes=True)
+def _squeezed(data: bytes) -> bytes:
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
 
 
-def _unpack(packed: bytes, size: int) -> np.ndarray:
-    return np.frombuffer(pa.decompress(packed, 4 * size, codec="zstd", asbytes=True), np.int32)
+def _restored(packed: bytes) -> bytes:
+    return pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), codec="zstd", asbytes=True)
+
+
+def _pack(values: np.ndarray, kind: type = np.int32) -> bytes:
+    return _squeezed(np.asarray(values).astype(kind).tobytes())
+
+
+def _unpack(packed: bytes, kind: type = np.int32) -> np.ndarray:
+    return np.frombuffer(_restored(packed), kind)
+
+
+def _pack_words(words: list[bytes]) -> bytes:
+    """Words hold no line breaks, so these can stand between them."""
+    return _squeezed(b"\n".join(words))
+
+
+def _unpack_words(packed: bytes) -> list[bytes]:
+    return _restored(packed).split(b"\n")
+
+
+def _joined(packed: pd.Series, kind: type = np.int32) -> np.ndarray:
+    return np.concatenate([_unpack(p, kind) for p in packed])
 
 
 def _blocks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -61,7 +84,7 @@ def _blocks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         top = np.argsort(-counts, kind="stable")[:FREQUENT_WORDS]
         names = list(words)
         return pd.DataFrame({"block": [secrets.randbits(62)], "docs": [ids], "trains": [trains], "lengths": [lengths.astype(np.int32)],
-                             "size": [len(codes)], "codes": [_pack(codes)], "words": [names], "counts": [counts],
+                             "codes": [_pack(codes)], "words": [_pack_words(names)], "counts": [_pack(counts)],
                              "top": [[{"word": names[i], "n": int(counts[i])} for i in top]]})
 
     words, texts, ids, trains, size = {END: 0}, [], [], [], 0
@@ -137,14 +160,14 @@ def _frequent_classes(blocks: DataFrame) -> tuple[dict[bytes, int], np.ndarray]:
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for row in frame.itertuples():
-                to_top = np.array([sent.value.get(w, width - 1) for w in row.words], np.int64)
-                word, before = _training(row, _unpack(row.codes, row.size))
+                to_top = np.array([sent.value.get(w, width - 1) for w in _unpack_words(row.words)], np.int64)
+                word, before = _training(row, _unpack(row.codes))
                 found = np.bincount(to_top[before] * width + to_top[word], minlength=width ** 2)
                 pair = np.flatnonzero(found)
                 yield pd.DataFrame({"pair": pair, "n": found[pair]})
 
     # At most FREQUENT_WORDS squared rows, however large the corpus.
-    found = (blocks.select("trains", "lengths", "size", "codes", "words").mapInPandas(count, "pair long, n long")
+    found = (blocks.select("trains", "lengths", "codes", "words").mapInPandas(count, "pair long, n long")
              .groupBy("pair").agg(F.sum("n").alias("n")).toPandas())
     pairs = np.zeros(width ** 2)
     pairs[found["pair"]] = found["n"]
@@ -157,7 +180,7 @@ def _frequent_classes(blocks: DataFrame) -> tuple[dict[bytes, int], np.ndarray]:
 def _numbered(blocks: DataFrame, known: dict[bytes, int]) -> DataFrame:
     """The blocks with their words looked up in the corpus' vocabulary, which is dealt in parts by a hash of the word.
 
-    ``order`` lists a block's words by part (``part``) and ``ids`` their numbers there.  ``counts`` (in all training
+    ``order`` lists a block's words by part (of which ``part`` and ``sizes`` tell) and ``ids`` their numbers there.  ``counts`` (in all training
     texts) and ``first`` (true in one block for each word) are in the order of the block's own numbers.  ``classes``
     are those of ``known``, and ``CLASSES`` for all other words, in the order of ``order``.
     """
@@ -166,46 +189,55 @@ def _numbered(blocks: DataFrame, known: dict[bytes, int]) -> DataFrame:
     def deal(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for row in frame.itertuples():
-                part = np.fromiter((crc32(w) % parts for w in row.words), np.int32, len(row.words))
+                words = _unpack_words(row.words)
+                part = np.fromiter((crc32(w) % parts for w in words), np.int32, len(words))
                 order = np.argsort(part, kind="stable").astype(np.int32)
                 found, start = np.unique(part[order], return_index=True)
-                yield pd.DataFrame({"part": found, "block": row.block, "codes": np.split(order, start[1:]),
-                                    "words": np.split(np.asarray(row.words, object)[order], start[1:]),
-                                    "counts": np.split(np.asarray(row.counts)[order], start[1:])})
+                mine = np.split(order, start[1:])
+                yield pd.DataFrame({"part": found, "block": row.block, "codes": list(map(_pack, mine)),
+                                    "words": [_pack_words([words[i] for i in codes]) for codes in mine],
+                                    "counts": [_pack(c) for c in np.split(_unpack(row.counts)[order], start[1:])]})
 
     def number(group: pd.DataFrame) -> pd.DataFrame:
-        ids, words = pd.factorize(np.concatenate(group["words"].to_numpy()))
-        counts = np.bincount(ids, np.concatenate(group["counts"].to_numpy()), len(words)).astype(np.int64)
+        lists = [_unpack_words(words) for words in group["words"]]
+        ids, words = pd.factorize(np.array([w for words in lists for w in words], object))
+        counts = np.bincount(ids, _joined(group["counts"]), len(words)).astype(np.int64)
         first = np.zeros(len(ids), bool)
         first[np.unique(ids, return_index=True)[1]] = True
         classes = np.array([sent.value.get(w, CLASSES) for w in words], np.int8)
-        ends = np.cumsum(group["codes"].map(len))[:-1]
-        return pd.DataFrame({"part": group["part"], "block": group["block"], "codes": group["codes"], "ids": np.split(ids.astype(np.int32), ends),
-                             "counts": np.split(counts[ids], ends), "first": np.split(first, ends), "classes": np.split(classes[ids], ends)})
+        ends = np.cumsum([len(words) for words in lists])[:-1]
+        return pd.DataFrame({
+            "part": group["part"], "block": group["block"], "codes": group["codes"], "ids": [_pack(i) for i in np.split(ids, ends)],
+            "counts": [_pack(c, np.int64) for c in np.split(counts[ids], ends)], "first": [_pack(f, bool) for f in np.split(first, ends)],
+            "classes": [_pack(c, np.int8) for c in np.split(classes[ids], ends)]})
 
     def gather(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("part")
-        order = np.concatenate(group["codes"].to_numpy())
+        order = _joined(group["codes"])
         back = np.argsort(order)
         return pd.DataFrame({
-            "block": group["block"].iloc[:1], "order": [order], "part": [np.repeat(group["part"], group["codes"].map(len)).to_numpy()],
-            "ids": [np.concatenate(group["ids"].to_numpy())], "counts": [np.concatenate(group["counts"].to_numpy())[back]],
-            "first": [np.concatenate(group["first"].to_numpy())[back]], "classes": [np.concatenate(group["classes"].to_numpy())]})
+            "block": group["block"].iloc[:1], "order": [_pack(order)], "part": [group["part"].to_numpy()],
+            "sizes": [[len(_unpack(codes)) for codes in group["codes"]]], "ids": [_pack(_joined(group["ids"]))],
+            "counts": [_pack(_joined(group["counts"], np.int64)[back], np.int64)], "first": [_pack(_joined(group["first"], bool)[back], bool)],
+            "classes": [_pack(_joined(group["classes"], np.int8), np.int8)]})
 
     looked_up = (blocks.select("block", "words", "counts")
-                 .mapInPandas(deal, "part int, block long, codes array<int>, words array<binary>, counts array<long>").groupBy("part")
-                 .applyInPandas(number, "part int, block long, codes array<int>, ids array<int>, counts array<long>, first array<boolean>, classes array<tinyint>")
-                 .groupBy("block").applyInPandas(gather, "block long, order array<int>, part array<int>, ids array<int>, counts array<long>, "
-                                                         "first array<boolean>, classes array<tinyint>"))
-    # Dealt by block once, so that only the classes move when they change.
+                 .mapInPandas(deal, "part int, block long, codes binary, words binary, counts binary").groupBy("part")
+                 .applyInPandas(number, "part int, block long, codes binary, ids binary, counts binary, first binary, classes binary")
+                 .groupBy("block").applyInPandas(gather, "block long, order binary, part array<int>, sizes array<int>, ids binary, "
+                                                         "counts binary, first binary, classes binary"))
+    # Dealt by block once, so that only the classes move when they change.  A checkpoint keeps that order.
     dealt = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return materialise(blocks.select("block", "docs", "trains", "lengths", "size", "codes").join(looked_up, "block").repartition(dealt, "block"))
+    ensure_checkpoint_dir(blocks.sparkSession)
+    return (blocks.select("block", "docs", "trains", "lengths", "codes").repartition(dealt, "block")
+            .join(looked_up, "block").checkpoint())
 
 
 def _by_code(row) -> np.ndarray:
     """The class of each of the block's words, in the order of the block's own numbers."""
-    of = np.empty(len(row.order), np.int64)
-    of[row.order] = row.classes
+    order = _unpack(row.order)
+    of = np.empty(len(order), np.int64)
+    of[order] = _unpack(row.classes, np.int8)
     return of
 
 
@@ -243,34 +275,51 @@ def _reassign(blocks: DataFrame, table: np.ndarray) -> DataFrame:
     def neighbours(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for row in frame.itertuples():
-                of, place = _by_code(row), np.empty(len(row.order), np.int64)
-                place[row.order] = np.arange(len(place))
-                word, before = _training(row, _unpack(row.codes, row.size))
+                of, order = _by_code(row), _unpack(row.order)
+                place = np.empty(len(order), np.int64)
+                place[order] = np.arange(len(place))
+                word, before = _training(row, _unpack(row.codes))
                 after = np.r_[word[1:], np.int32(0)][:len(word)]
-                at = place[word] * (2 * width)
-                key, n = np.unique(np.r_[at + of[before], at + width + of[after]], return_counts=True)
-                at, near = np.divmod(key, 2 * width)
-                part, start = np.unique(row.part, return_index=True)
-                cuts = np.searchsorted(at, start[1:])
-                yield pd.DataFrame({"part": part, "block": row.block, "ids": np.split(row.ids, start[1:]), "now": np.split(row.classes, start[1:]),
-                                    "word": np.split(row.ids[at], cuts), "near": np.split(near.astype(np.int8), cuts),
-                                    "n": np.split(n.astype(np.int32), cuts)})
+                at, near_before, near_after = place[word], of[before], width + of[after]
+                keys, counts = [], []
+                for low in range(0, len(place), COUNTED_WORDS):
+                    here = (at >= low) & (at < low + COUNTED_WORDS)
+                    cell = (at[here] - low) * (2 * width)
+                    found = np.bincount(np.r_[cell + near_before[here], cell + near_after[here]])
+                    keys.append(np.flatnonzero(found))
+                    counts.append(found[keys[-1]])
+                    keys[-1] += low * 2 * width
+                key, count = np.concatenate(keys), np.concatenate(counts)
+                start = np.r_[0, np.cumsum(row.sizes)[:-1]]
+                cuts = np.searchsorted(key, start[1:] * (2 * width))
+                # Steps between cells and their counts are small numbers, which pack well.
+                beside = [_pack(np.r_[np.diff(k, prepend=first * 2 * width), n])
+                          for first, k, n in zip(start, np.split(key, cuts), np.split(count, cuts))]
+                yield pd.DataFrame({"part": row.part, "block": row.block, "ids": [_pack(i) for i in np.split(_unpack(row.ids), start[1:])],
+                                    "now": [_pack(c, np.int8) for c in np.split(_unpack(row.classes, np.int8), start[1:])], "beside": beside})
 
     def choose(group: pd.DataFrame) -> pd.DataFrame:
-        ids, word, near, n = (np.concatenate(group[c].to_numpy()) for c in ("ids", "word", "near", "n"))
+        lists = [_unpack(ids) for ids in group["ids"]]
+        ids = np.concatenate(lists)
         now = np.zeros(ids.max() + 1, np.int64)
-        now[ids] = np.concatenate(group["now"].to_numpy())
-        key, which = np.unique(word.astype(np.int64) * (2 * width) + near, return_inverse=True)
-        of = best_classes(*np.divmod(key, 2 * width), np.bincount(which, n, len(key)), now, sent.value).astype(np.int8)
-        return pd.DataFrame({"part": group["part"], "block": group["block"], "classes": np.split(of[ids], np.cumsum(group["ids"].map(len))[:-1])})
+        now[ids] = _joined(group["now"], np.int8)
+        found = np.zeros(len(now) * 2 * width)
+        for mine, beside in zip(lists, group["beside"]):
+            step, n = _unpack(beside).reshape(2, -1)
+            at, near = np.divmod(np.cumsum(step, dtype=np.int64), 2 * width)
+            # A block lists each word once, so no cell occurs twice here.
+            found[mine[at].astype(np.int64) * (2 * width) + near] += n
+        key = np.flatnonzero(found)
+        of = best_classes(*np.divmod(key, 2 * width), found[key], now, sent.value).astype(np.int8)
+        return pd.DataFrame({"part": group["part"], "block": group["block"], "classes": [_pack(of[mine], np.int8) for mine in lists]})
 
     def gather(group: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"block": group["block"].iloc[:1], "classes": [np.concatenate(group.sort_values("part")["classes"].to_numpy())]})
+        return pd.DataFrame({"block": group["block"].iloc[:1], "classes": [_pack(_joined(group.sort_values("part")["classes"], np.int8), np.int8)]})
 
-    return stored(blocks.select("block", "trains", "lengths", "size", "codes", "order", "part", "ids", "classes")
-                  .mapInPandas(neighbours, "part int, block long, ids array<int>, now array<tinyint>, word array<int>, near array<tinyint>, n array<int>")
-                  .groupBy("part").applyInPandas(choose, "part int, block long, classes array<tinyint>")
-                  .groupBy("block").applyInPandas(gather, "block long, classes array<tinyint>"), "word-classes")
+    return stored(blocks.select("block", "trains", "lengths", "codes", "order", "part", "sizes", "ids", "classes")
+                  .mapInPandas(neighbours, "part int, block long, ids binary, now binary, beside binary")
+                  .groupBy("part").applyInPandas(choose, "part int, block long, classes binary")
+                  .groupBy("block").applyInPandas(gather, "block long, classes binary"), "word-classes")
 
 
 def _count_classes(blocks: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -281,12 +330,13 @@ def _count_classes(blocks: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         for frame in frames:
             for row in frame.itertuples():
                 of = _by_code(row)
-                word, before = _training(row, _unpack(row.codes, row.size))
+                word, before = _training(row, _unpack(row.codes))
+                new = _unpack(row.first, bool) & (_unpack(row.counts, np.int64) > 0)
                 yield pd.DataFrame({"cell": np.arange(width ** 2 + width), "n": np.r_[
                     np.bincount(of[before] * width + of[word], minlength=width ** 2),
-                    np.bincount(of[np.asarray(row.first, bool) & (np.asarray(row.counts) > 0)], minlength=width)]})
+                    np.bincount(of[new], minlength=width)]})
 
-    found = (blocks.select("trains", "lengths", "size", "codes", "order", "counts", "first", "classes")
+    found = (blocks.select("trains", "lengths", "codes", "order", "counts", "first", "classes")
              .mapInPandas(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas())
     cells = np.zeros(width ** 2 + width)
     cells[found["cell"]] = found["n"]
@@ -307,6 +357,7 @@ def _with_classes(blocks: DataFrame) -> tuple[DataFrame, np.ndarray, np.ndarray]
     numbered = _numbered(blocks, known)
     placed, best = numbered, None
     while True:
+        free_shuffles(blocks.sparkSession)
         moved = numbered.drop("classes").join(_reassign(placed, table), "block")
         table, distinct = _count_classes(moved)
         if best and _likelihood(table) < _likelihood(best[1]) + LEAST_GAIN:
@@ -360,16 +411,16 @@ def score_texts(docs: DataFrame, trains: Column) -> DataFrame:
     model).  Both give all unseen words together the chance of one unknown word.
     """
     blocks = stored(docs.select("doc_id", "text", F.coalesce(trains, F.lit(False)).alias("trains")).mapInPandas(
-        _blocks, "block long, docs array<long>, trains array<boolean>, lengths array<int>, size int, codes binary, "
-                 "words array<binary>, counts array<long>, top array<struct<word:binary,n:long>>"), "text-blocks")
+        _blocks, "block long, docs array<long>, trains array<boolean>, lengths array<int>, codes binary, "
+                 "words binary, counts binary, top array<struct<word:binary,n:long>>"), "text-blocks")
     placed, table, distinct = _with_classes(blocks)
     model = docs.sparkSession.sparkContext.broadcast(_fit(table, distinct))
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for row in frame.itertuples():
-                codes = np.r_[np.int32(0), _unpack(row.codes, row.size)]
-                counts = np.asarray(row.counts)[codes]
+                codes = np.r_[np.int32(0), _unpack(row.codes)]
+                counts = _unpack(row.counts, np.int64)[codes]
                 ours, base = model.value.score(counts, _by_code(row)[codes])
                 start = np.r_[0, np.cumsum(row.lengths)[:-1]]
                 yield pd.DataFrame({
@@ -377,7 +428,7 @@ def score_texts(docs: DataFrame, trains: Column) -> DataFrame:
                     "n_known": np.add.reduceat((counts[1:] > 0).astype(np.int64), start), "train_tokens": model.value.total,
                     "base_score": np.add.reduceat(base, start), "score": np.add.reduceat(ours, start)})
 
-    return placed.select("docs", "trains", "lengths", "size", "codes", "order", "counts", "classes").mapInPandas(
+    return placed.select("docs", "trains", "lengths", "codes", "order", "counts", "classes").mapInPandas(
         score, "doc_id long, trained boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
