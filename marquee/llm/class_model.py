@@ -221,16 +221,17 @@ def _numbered(blocks: DataFrame, known: dict[bytes, int]) -> DataFrame:
             "counts": [_pack(_joined(group["counts"], np.int64)[back], np.int64)], "first": [_pack(_joined(group["first"], bool)[back], bool)],
             "classes": [_pack(_joined(group["classes"], np.int8), np.int8)]})
 
-    looked_up = (blocks.select("block", "words", "counts")
+    looked_up = stored(blocks.select("block", "words", "counts")
                  .mapInPandas(deal, "part int, block long, codes binary, words binary, counts binary").groupBy("part")
                  .applyInPandas(number, "part int, block long, codes binary, ids binary, counts binary, first binary, classes binary")
                  .groupBy("block").applyInPandas(gather, "block long, order binary, part array<int>, sizes array<int>, ids binary, "
-                                                         "counts binary, first binary, classes binary"))
+                                                         "counts binary, first binary, classes binary"), "block-vocabulary")
+    free_shuffles(blocks.sparkSession)
     # Dealt by block once, so that only the classes move when they change.  A checkpoint keeps that order.
     dealt = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ensure_checkpoint_dir(blocks.sparkSession)
-    return (blocks.select("block", "docs", "trains", "lengths", "codes").repartition(dealt, "block")
-            .join(looked_up, "block").checkpoint())
+    return (blocks.select("block", "docs", "trains", "lengths", "codes").join(looked_up, "block")
+            .repartition(dealt, "block").checkpoint())
 
 
 def _by_code(row) -> np.ndarray:
