@@ -16,12 +16,14 @@ import html
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.common import read_table
 
+# Pages that learn a template together, at least, where a host has so many; never twice as many.
 GROUP_PAGES = 32
 # Template text is only told from content that copies share when this many different pages agree on it.
 LEAST_PAGES = 8
@@ -41,6 +43,8 @@ _NEVER_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
     "header menu nav navbar navigation newsletter notice notices popup promo promoted related search share sharing sidebar "
     "social sponsor sponsored subscribe toolbar widget complementary contentinfo".split())
+# Names ending in one of these, such as site-footer, count too, but for those that begin like has-sidebar.
+_NEVER_ENDS = re.compile(r"(?!(?:has|no|with|without|is|show|hide)[-_]).+[-_](?:sidebar|footer|nav|navbar|menu|comments)")
 # An open element of the first kind ends where one of the second begins.
 _ENDED_BY = {"p": frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav "
                             "ol p pre section table ul".split()),
@@ -54,10 +58,10 @@ class Node:
     ``shape`` is equal for elements with equal trees of tags below them.
     """
 
-    __slots__ = ("tag", "children", "blocks", "never", "in_article", "constant", "shape", "above")
+    __slots__ = ("tag", "children", "blocks", "never", "in_article", "shape", "above")
 
     def __init__(self, tag: str, never: bool, in_article: bool = False, above: Node | None = None):
-        self.tag, self.never, self.in_article, self.constant, self.shape, self.above = tag, never, in_article, 0, 0, above
+        self.tag, self.never, self.in_article, self.shape, self.above = tag, never, in_article, 0, above
         self.children: list[Node] = []
         self.blocks: list[list] = []
 
@@ -73,7 +77,7 @@ def _unwanted(tag: str, attributes: str, inside_article: bool) -> bool:
         if name == "hidden" and value != "false" or name == "style" and _NO_DISPLAY.search(value):
             return True
         if name in ("class", "id", "role") and tag not in ("main", "article"):
-            names = _NEVER_NAMES.intersection(value.split())
+            names = {n for n in value.split() if n in _NEVER_NAMES or _NEVER_ENDS.fullmatch(n)}
             if names and not (inside_article and names == {"header"}):
                 return True
     return False
@@ -89,16 +93,22 @@ def _around(node: Node) -> Iterator[Node]:
 def _spare_content(nodes: list[Node], found: list[tuple[Node, str]]) -> None:
     """Keep what holds the main element, the longest article or its title, whatever it is called.
 
-    Articles in menus, asides and footers are teasers and do not count.
+    Articles in menus, asides and footers are teasers and do not count.  A form with a
+    paragraph and over half of the page's text is a wrapper around the page.
     """
+    length = dict.fromkeys(nodes, 0)
+    for node, text in found:
+        length[node] += len(text)
+    for node in reversed(nodes[1:]):
+        length[node.above] += length[node]
+    for node in nodes:
+        if node.tag == "p":
+            for outer in _around(node):
+                if outer.tag == "form" and 2 * length[outer] > length[nodes[0]]:
+                    outer.never = False
     kept = [node for node in nodes if node.tag == "main"]
     articles = [node for node in nodes if node.tag == "article" and not any(x.tag in ("nav", "aside", "footer") for x in _around(node))]
     if articles:
-        length = dict.fromkeys(nodes, 0)
-        for node, text in found:
-            length[node] += len(text)
-        for node in reversed(nodes[1:]):
-            length[node.above] += length[node]
         longest = max(articles, key=length.get)
         kept += [longest, *[node for node in nodes if node.tag == "h1" and longest in _around(node)][:1]]
     for node in kept:
@@ -208,19 +218,29 @@ def _walk(node: Node) -> Iterator[Node]:
 
 
 def extract(pages: list[str]) -> list[str]:
-    """The main text of pages of one host: blocks in page order, joined by line breaks."""
-    parsed = [parse(page) for page in pages]
-    different = {tuple(blocks): tree for tree, blocks in parsed}
-    template: set[str] = set()
+    """The main text of pages of one host: blocks in page order, joined by line breaks.
+
+    A block is template if it stands in the same place of the tree, with the same text, on
+    every page.  What an article holds is never template, and a text equal to a template's
+    stays wherever else it occurs.
+    """
+    parsed = [(tree, tuple(blocks)) for tree, blocks in map(parse, pages)]
+    different = {blocks: tree for tree, blocks in parsed}
+    template: dict[tuple, set[int]] = {blocks: set() for blocks in different}
     if len(different) >= LEAST_PAGES:
-        model, *others = different.values()
-        for other in others:
+        (first, model), *others = different.items()
+        same: dict[Node, list[tuple[tuple, Node]]] = {node: [(first, node)] for node in _walk(model) if node.blocks and not node.in_article}
+        for blocks, other in others:
             pairs: list = []
             _match(model, other, pairs)
             for a, b in pairs:
-                a.constant += [x[1] for x in a.blocks] == [x[1] for x in b.blocks]
-        template = {block for node in _walk(model) if node.constant == len(others) for _, block in node.blocks}
-    return ["\n".join(block for block in blocks if block not in template) for _, blocks in parsed]
+                if a in same and [x[1] for x in a.blocks] == [x[1] for x in b.blocks]:
+                    same[a].append((blocks, b))
+        for twins in same.values():
+            if len(twins) == len(different):
+                for blocks, node in twins:
+                    template[blocks].update(place for place, _ in node.blocks)
+    return ["\n".join(block for place, block in enumerate(blocks) if place not in template[blocks]) for _, blocks in parsed]
 
 
 def _extract_groups(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -232,7 +252,9 @@ def _extract_groups(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         waiting = frame if waiting is None else pd.concat([waiting, frame], ignore_index=True)
         run = (waiting["host"] != waiting["host"].shift()).cumsum()
-        groups = [g.iloc[i:i + GROUP_PAGES] for _, g in waiting.groupby(run) for i in range(0, len(g), GROUP_PAGES)]
+        # No host leaves a rest of a few pages, which would be too few to learn from.
+        groups = [g.iloc[part] for _, g in waiting.groupby(run)
+                  for part in np.array_split(np.arange(len(g)), max(1, len(g) // GROUP_PAGES))]
         for group in groups[:-1]:
             yield result(group)
         waiting = groups[-1].reset_index(drop=True) if groups else None

@@ -307,6 +307,20 @@ def test_calls_come_after_all_that_they_need(spark):
     assert {r.call_id: r.level for r in tool_calls.call_levels(calls).collect()} == level | dict.fromkeys(waiting)
 
 
+def test_template_is_decided_by_place():
+    """A heading that all articles share stays, as does a template's text inside a story."""
+    page = "<body><div>Our site</div><article><h2>Ingredients</h2><p>{}</p></article><div>Write to us</div></body>"
+    stories = [f"Story {i}" for i in range(9)] + ["Our site"]
+    assert page_text.extract([page.format(s) for s in stories]) == [f"Ingredients\n{s}" for s in stories]
+
+
+def test_forms_and_names_around_a_page():
+    wrapped = "<body><form action='/'><h1>Title</h1><p>A long story.</p><input name='x'></form><form>Search</form></body>"
+    assert page_text.extract([wrapped]) == ["Title\nA long story."]
+    named = "<div class='left-sidebar'>Links</div><div class='has-sidebar'><p>Story</p></div><div class='site-footer'>About us</div>"
+    assert page_text.extract([named]) == ["Story"]
+
+
 def test_values_pass_the_pipeline_unchanged(spark, tmp_path):
     """Large numbers beside nulls, odd types, and columns named like those that the stages add."""
     import corpus_pipeline
