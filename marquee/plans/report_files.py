@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.plans.menu_reports import MENU
+from marquee.plans import menu_reports
 from marquee.sources.catalogue import Catalogue
 from marquee.sources.csv_sink import read_csv, write_csv
 from marquee.sources.files import delete, exists, is_complete, rename
@@ -44,7 +44,7 @@ def run_menu_reports(spark: SparkSession, catalogue, out_root: str) -> DataFrame
     """
     out_root = out_root.rstrip("/")
     rows = []
-    for number, (name, build) in sorted(MENU.items()):
+    for number, (name, build) in sorted(menu_reports.MENU.items()):
         final = f"{out_root}/task{number}"
         if exists(spark, final) and not is_complete(spark, final):
             raise FileExistsError(f"{final} is not a complete report; remove it to have it written")
@@ -76,11 +76,11 @@ def reports_from_dumps(spark: SparkSession, dumps: str, out_root: str, null_mark
     number, name, the rows written and how many of them hold the text ``\\N``.
     """
     out_root = out_root.rstrip("/")
-    taken = [f"{out_root}/task{number}" for number in MENU if exists(spark, f"{out_root}/task{number}")]
+    taken = [f"{out_root}/task{number}" for number in menu_reports.MENU if exists(spark, f"{out_root}/task{number}")]
     if taken:
         raise FileExistsError(f"already there: {', '.join(taken)}")
     catalogue, rows = Catalogue(spark, dumps, "tsv", null_marker=null_marker), []
-    for number, (name, build) in sorted(MENU.items()):
+    for number, (name, build) in sorted(menu_reports.MENU.items()):
         report = build(catalogue)
         written = write_report(spark, report, f"{out_root}/task{number}")
         texts = [f.name for f in report.schema if isinstance(f.dataType, T.StringType)]
