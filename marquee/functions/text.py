@@ -59,6 +59,11 @@ def distinct_list_items(c: Column | str, markers: tuple[str, ...] = UNKNOWN_LIST
     return F.array_distinct(list_items(c, markers))
 
 
+# A JSON list of strings, as a whole text (Java regular expression).
+_STRING = r'\s*+"[^"\\]*+(?:\\.[^"\\]*+)*+"\s*+'
+STRING_LIST = rf"\s*+\[(?:{_STRING}(?:,{_STRING})*+|\s*+)\]\s*+"
+
+
 def character_list(c: Column | str) -> Column:
     """Parse character list text such as ``["A","B"]`` into an array.
 
@@ -67,7 +72,7 @@ def character_list(c: Column | str) -> Column:
     """
     c = _col(c)
     parsed = F.from_json(c, T.ArrayType(T.StringType()))
-    is_list = F.ltrim(c).startswith("[") & F.rtrim(c).endswith("]")
+    is_list = F.regexp_like(c, F.lit(f"^(?:{STRING_LIST})\\z"))
     return F.when(c.isNotNull() & (c != NULL_MARKER) & is_list, parsed)
 
 

@@ -160,3 +160,21 @@ def test_jobs_go_on_in_the_same_folder(spark, sf0001, home):
         first = run(spark, sf0001, f"{home}/{run.__name__}").count()
         assert run(spark, sf0001, f"{home}/{run.__name__}").count() == first
     assert sorted(n for n in os.listdir(f"{home}/run_ingest_title_ratings/clean")) == ["v=0", "v=1"]
+
+
+def test_character_lists_are_read_as_a_whole(spark):
+    from marquee.functions.text import character_list
+
+    texts = {'["A"]': ["A"], ' [ "A" , "B\\"]" ] ': ["A", 'B"]'], "[]": [], "['A']": None, '["A",1]': None, '[{"a":1}]': None,
+             '["A"] and ["B"]': None, "A": None, "\\N": None, '["' + "x" * 50_000 + '"]': ["x" * 50_000]}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", character_list("t").alias("names"))
+    assert {r.t: r.names for r in rows.collect()} == texts
+
+
+def test_no_credits_give_no_collaborations(spark):
+    from marquee.plans import collaboration
+    from marquee.sources.schemas import TITLE_PRINCIPALS
+
+    nothing = spark.createDataFrame([], TITLE_PRINCIPALS)
+    assert collaboration.collaboration_distance(nothing).collect() == []
+    assert collaboration.collaboration_pagerank(nothing).collect() == []
