@@ -227,7 +227,7 @@ def _numbered(blocks: DataFrame, known: dict[bytes, int]) -> DataFrame:
                  .groupBy("block").applyInPandas(gather, "block long, order binary, part array<int>, sizes array<int>, ids binary, "
                                                          "counts binary, first binary, classes binary"), "block-vocabulary")
     free_shuffles(blocks.sparkSession)
-    # Dealt by block once, so that only the classes move when they change.  A checkpoint keeps that order.
+    # Dealt by block, as the classes are that join them in every round.
     dealt = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ensure_checkpoint_dir(blocks.sparkSession)
     return (blocks.select("block", "docs", "trains", "lengths", "codes").join(looked_up, "block")
