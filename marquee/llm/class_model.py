@@ -30,8 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.common import free_shuffles, read_table, spaced_words, stored
-from marquee.session import ensure_checkpoint_dir
+from marquee.llm.common import dealt_once, free_shuffles, read_table, spaced_words, stored
 
 BLOCK_WORDS = 2_000_000
 # Different words whose neighbours a task counts at once.
@@ -227,11 +226,8 @@ def _numbered(blocks: DataFrame, known: dict[bytes, int]) -> DataFrame:
                  .groupBy("block").applyInPandas(gather, "block long, order binary, part array<int>, sizes array<int>, ids binary, "
                                                          "counts binary, first binary, classes binary"), "block-vocabulary")
     free_shuffles(blocks.sparkSession)
-    # Dealt by block, as the classes are that join them in every round.
-    dealt = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ensure_checkpoint_dir(blocks.sparkSession)
-    return (blocks.select("block", "docs", "trains", "lengths", "codes").join(looked_up, "block")
-            .repartition(dealt, "block").checkpoint())
+    # New classes join the blocks in every round.
+    return dealt_once(blocks.select("block", "docs", "trains", "lengths", "codes").join(looked_up, "block"), "block")
 
 
 def _by_code(row) -> np.ndarray:

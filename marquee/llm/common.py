@@ -7,7 +7,7 @@ import gc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.session import new_run_dir
+from marquee.session import ensure_checkpoint_dir, new_run_dir
 
 # Separators around words of letters and digits: every ASCII byte but 0-9 and
 # a-z.  Bytes above 0x7F belong to other scripts' letters and stay.
@@ -29,6 +29,23 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def dealt_once(df: DataFrame, key: str) -> DataFrame:
+    """Deal the rows of ``df`` by ``key``, so that later joins on ``key`` leave them where they are.
+
+    A checkpoint written by an adaptive plan forgets how its rows are dealt, so this one
+    plan is not adaptive.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return df.repartition(parts, key).sortWithinPartitions(key).checkpoint()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
 def free_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of finished rounds.
 

@@ -13,8 +13,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.llm import (class_model, decontamination, exact_copies, mixing, near_copies, page_text, quality, token_ledger,
-                         tool_calls, toxicity)
+from marquee.llm import (class_model, common, decontamination, exact_copies, mixing, near_copies, page_text, quality,
+                         token_ledger, tool_calls, toxicity)
 from marquee.llm.common import letter_words
 from marquee.llm.fm_index import FmIndex, suffix_order
 from marquee.session import new_run_dir
@@ -223,6 +223,20 @@ def test_class_model_is_a_distribution_and_beats_frequencies(spark):
     assert math.isclose(sum(after), 1)
 
 
+def test_counts_and_word_frequencies_match_brute_force(spark, texts):
+    docs = table(spark, texts)
+    got = class_model.score_texts(docs, F.col("doc_id") % 4 != 1).collect()
+    words = {None if i == 3 else i: [*"".join(c.lower() if c.isascii() else c for c in t or "").split(), " "] for i, t in enumerate(texts)}
+    seen = Counter(w for i, found in words.items() if i is not None and i % 4 != 1 for w in found)
+    total = sum(seen.values())
+    assert len(got) == len(texts)
+    for row in got:
+        found = words[row.doc_id]
+        base = sum(math.log10((seen[w] + 0.5) / (total + 0.5 * (len(seen) + 1))) for w in found)
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(found), sum(w in seen for w in found), total)
+        assert math.isclose(row.base_score, base, rel_tol=1e-9)
+
+
 def test_classes_do_not_depend_on_blocks(spark, monkeypatch):
     monkeypatch.setattr(class_model, "FREQUENT_WORDS", 20)
     left, right = [f"l{i}" for i in range(60)], [f"r{i}" for i in range(60)]
@@ -232,6 +246,14 @@ def test_classes_do_not_depend_on_blocks(spark, monkeypatch):
     assert one.keys() == many.keys() and all(math.isclose(one[i], many[i], abs_tol=0.02 * 30) for i in one)
 
 
+def test_rows_dealt_once_stay_where_they_are(spark):
+    rows = common.dealt_once(spark.range(100).selectExpr("id AS block", "id * 2 AS codes"), "block")
+    joined = rows.join(spark.range(100).selectExpr("id AS block", "id * 3 AS classes").hint("merge"), "block")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and spark.conf.get("spark.sql.adaptive.enabled") == "true"
+    assert joined.where("codes = 2 * block AND classes = 3 * block").count() == 100
+
+
 def test_words_are_exchanged_until_it_hardly_helps(spark, sf001, monkeypatch):
     tables, count = [], class_model._count_classes
     monkeypatch.setattr(class_model, "_count_classes", lambda blocks: tables.append(count(blocks)) or tables[-1])
