@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.plans import (approximate, collaboration, documents, feed, ingest, learning, localisation, merging, people,
-                           quality, refresh, report_files, series, titles)
+                           quality, refresh, region_catalogues, relational, report_files, series, suggestions, titles)
 from marquee.plans import building_blocks as blocks
 from marquee.plans import described_reports as described
 from marquee.plans import menu_reports as menu
@@ -413,6 +413,26 @@ def run_title_documents(spark: SparkSession, root: str) -> DataFrame:
     return documents.title_documents(c.title_basics, c.title_ratings, c.title_episode, c.title_akas, c.title_principals, c.name_basics)
 
 
+def run_relational_catalogue(spark: SparkSession, root: str, home: str | None = None) -> DataFrame:
+    """Write the catalogue as ten relational tables, the current ones in ``home``, and count their rows."""
+    c = Catalogue(spark, root)
+    return relational.relational_catalogue(spark, {name: c.table(name) for name in relational.RELATIONAL},
+                                           home or new_run_dir(spark, "relational"))
+
+
+def run_region_catalogues(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write every region's own catalogue to a folder in ``out``, which must not exist yet."""
+    c = Catalogue(spark, root)
+    return region_catalogues.write_region_catalogues(
+        spark, region_catalogues.names_by_region(c.title_akas, c.title_basics, c.title_ratings),
+        out or new_run_dir(spark, "region-catalogues"))
+
+
+def run_suggest_missing_genres(spark: SparkSession, root: str) -> DataFrame:
+    c = Catalogue(spark, root)
+    return suggestions.suggest_missing_genres(c.title_basics, c.title_principals)
+
+
 # Streaming jobs over the ratings feed: each processes the feed files under
 # ``root`` to the end and returns the job's output table.  With the same folder
 # ``work`` a later call goes on where the last one stopped.

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,6 +14,8 @@ from marquee.operators.joins import split_hot_key_join
 NAMES = "array<struct<region:string,title:string>>"
 CREDITS = "array<struct<ordering:int,nconst:string,primary_name:string,category:string,characters:string>>"
 
+DOCUMENT_TABLES = ("title_basics", "title_ratings", "title_episode", "title_akas", "title_principals", "name_basics")
+
 
 def _cleaned(df: DataFrame, *columns: str) -> DataFrame:
     """``columns`` with the null marker read as null."""
@@ -56,6 +60,23 @@ def title_documents(basics: DataFrame, ratings: DataFrame, episodes: DataFrame,
         F.coalesce("credits", F.array().cast(CREDITS)).alias("credits"))
 
 
+def sync_title_documents(spark: SparkSession, old: Mapping[str, DataFrame], new: Mapping[str, DataFrame], out: str) -> DataFrame:
+    """(tconst, change) of every title whose document differs between two deliveries of the tables.
+
+    ``out``, a new folder, gets what a search index needs to follow: the new documents in
+    ``change=added`` and ``change=changed``, and in ``change=removed`` rows with the key
+    alone.  Documents are compared whole, lists included; null equals null.
+    """
+    def whole(tables: Mapping[str, DataFrame], side: str) -> DataFrame:
+        documents = title_documents(*[tables[name] for name in DOCUMENT_TABLES]).where(F.col("tconst").isNotNull())
+        return documents.select("tconst", F.struct(*[c for c in documents.columns if c != "tconst"]).alias(side))
+
+    differ = whole(old, "old").join(whole(new, "new"), "tconst", "full").where(~F.col("old").eqNullSafe(F.col("new")))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    differ.select("tconst", change.alias("change"), "new.*").write.partitionBy("change").parquet(out)
+    return spark.read.schema("tconst string, change string").parquet(out)
+
+
 def _text(column: str) -> str:
     return f"nullif({column}, '\\N')"
 

@@ -12,8 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee import jobs
-from marquee.plans import linking, merging, refresh
+from marquee.plans import linking, merging, refresh, relational
 from marquee.plans.changes import table_changes
+from marquee.plans.documents import DOCUMENT_TABLES, sync_title_documents, title_documents
+from marquee.plans.region_catalogues import write_region_catalogues
 from marquee.plans.report_files import reports_from_dumps
 from marquee.sources.catalogue import Catalogue
 from marquee.sources.releases import current_release
@@ -178,3 +180,46 @@ def test_no_credits_give_no_collaborations(spark):
     nothing = spark.createDataFrame([], TITLE_PRINCIPALS)
     assert collaboration.collaboration_distance(nothing).collect() == []
     assert collaboration.collaboration_pagerank(nothing).collect() == []
+
+
+def test_an_index_follows_the_written_document_changes(spark, root, home):
+    """Old documents with the changes applied are the new documents."""
+    c = Catalogue(spark, root)
+    old = {name: c.table(name) for name in DOCUMENT_TABLES}
+    new = {**old, "title_basics": old["title_basics"].where("right(tconst, 1) <> '2'"),
+           "title_akas": old["title_akas"].where("ordering <> 1"), "name_basics": old["name_basics"].where("right(nconst, 1) <> '3'")}
+    old["title_basics"] = old["title_basics"].where("right(tconst, 1) <> '4'")
+    found = sync_title_documents(spark, old, new, f"{home}/changes").collect()
+    assert {r.change for r in found} == {"added", "removed", "changed"} and len({r.tconst for r in found}) == len(found)
+
+    before, after = ({r.tconst: r for r in title_documents(*[t[name] for name in DOCUMENT_TABLES]).collect()} for t in (old, new))
+    written = spark.read.parquet(f"{home}/changes")
+    for row in written.select(*next(iter(after.values())).__fields__, "change").collect():
+        if row.change == "removed":
+            del before[row.tconst]
+        else:
+            assert (row.tconst in before) == (row.change == "changed") and before.get(row.tconst) != row[:-1]
+            before[row.tconst] = row[:-1]
+    assert before == after
+    assert sync_title_documents(spark, new, new, f"{home}/none").count() == 0
+
+
+def test_every_reference_finds_its_row(spark, root, home):
+    report = {r.table_name: r for r in jobs.run_relational_catalogue(spark, root, home).collect()}
+    tables = {name: spark.read.parquet(f"{current_release(spark, home)}/{name}.parquet") for name in report}
+    assert len(tables) == 10 and all(t.count() == t.distinct().count() == report[name].row_count for name, t in tables.items())
+    for target, key, references in (("titles", "tconst", [*relational.TITLE_KEYS, ("title_genres", "tconst"), ("credit_characters", "tconst")]),
+                                    ("people", "nconst", [*relational.PERSON_KEYS, ("known_for", "nconst"), ("person_professions", "nconst")])):
+        there = {r[0] for r in tables[target].select(key).collect()}
+        for table, column in references:
+            assert {r[0] for r in tables[table].select(column).collect()} - {None} <= there, (table, column)
+
+
+def test_regions_of_any_text_have_a_folder(spark, home):
+    # Made-up regions that folder names or type guessing could change.
+    regions = ["", "007", "ua", "UA", "a/b=c %", "null", "__HIVE_DEFAULT_PARTITION__"]
+    titles = spark.createDataFrame([(r, "tt1", " Name ", 7.5, None) for r in regions],
+                                   "region string, tconst string, name string, average_rating double, num_votes int")
+    back = write_region_catalogues(spark, titles, f"{home}/regions")
+    assert sorted(back.collect()) == sorted(titles.collect())
+    assert len([f for f in os.listdir(f"{home}/regions") if f.startswith("catalogue=region-")]) == len(regions)
