@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from marquee.functions.text import distinct_list_items
 from marquee.operators.best import best_per_key
 from marquee.operators.joins import hot_list, split_hot_key_join
+from marquee.operators.lineage import materialise
 
 
-def main_genres(credits: DataFrame, titles: DataFrame) -> DataFrame:
+def main_genres(credits: DataFrame) -> DataFrame:
     """(nconst, genre): the genre of most of a person's titles, the smallest name among equals.
 
-    ``credits`` holds distinct (tconst, nconst), ``titles`` one row per title with its list of ``genres``.
+    ``credits`` holds distinct (tconst, nconst) with the title's list of ``genres``.
     """
-    made = credits.join(titles.where(F.size("genres") > 0), "tconst").select("nconst", F.explode("genres").alias("genre"))
+    made = credits.select("nconst", F.explode("genres").alias("genre"))
     counted = made.groupBy("nconst", "genre").agg(F.count("*").alias("titles"))
     return best_per_key(counted, ["nconst"], [("titles", "desc"), ("genre", "asc")], ["genre"])
 
@@ -27,13 +28,14 @@ def suggest_missing_genres(basics: DataFrame, principals: DataFrame) -> DataFram
     person counts once per title.  Without voters the genre is null and both are 0.
     """
     titles = basics.groupBy("tconst").agg(F.array_distinct(F.flatten(F.collect_set(distinct_list_items("genres")))).alias("genres"))
-    credits = principals.where(F.col("nconst").isNotNull()).select("tconst", "nconst").distinct()
-    unknown = titles.where(F.size("genres") == 0).select("tconst")
-    votes = split_hot_key_join(credits.join(unknown, "tconst"), main_genres(credits, titles), "nconst", hot=hot_list(principals, "nconst"))
+    # Credits are joined to their titles once; people's genres and their votes both come from the result.
+    credits = materialise(principals.where(F.col("nconst").isNotNull()).select("tconst", "nconst").distinct().join(titles, "tconst"))
+    asked = credits.where(F.size("genres") == 0).select("tconst", "nconst")
+    votes = split_hot_key_join(asked, main_genres(credits), "nconst", hot=hot_list(credits, "nconst"))
     counted = votes.groupBy("tconst", "genre").agg(F.count("*").alias("people"))
     chosen = counted.groupBy("tconst").agg(F.min(F.struct(-F.col("people"), "genre")).alias("best"), F.max("people").alias("people"),
                                            F.sum("people").alias("voters"))
-    return unknown.join(chosen, "tconst", "left").select(
+    return titles.where(F.size("genres") == 0).join(chosen, "tconst", "left").select(
         "tconst", "best.genre", F.coalesce("people", F.lit(0)).alias("people"), F.coalesce("voters", F.lit(0)).alias("voters"))
 
 
