@@ -3,6 +3,12 @@
 from __future__ import annotations
 
 from marquee.operators import pairs
+from marquee.plans import collaboration
+from marquee.sources.catalogue import Catalogue
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
 
 
 def test_tasks_follow_the_number_of_pairs(spark, monkeypatch):
@@ -11,3 +17,9 @@ def test_tasks_follow_the_number_of_pairs(spark, monkeypatch):
     dealt = pairs.dealt_pairs(cast, "t", "p")
     assert dealt.count() == 780
     assert dealt.rdd.getNumPartitions() == 78 + spark.sparkContext.defaultParallelism
+
+
+def test_plans_move_no_more_than_they_need(spark, sf0001):
+    c = Catalogue(spark, sf0001)
+    # Titles that share too few people are dropped before any pair is shuffled.
+    assert "array_intersect" in _plan(collaboration.similar_titles_by_cast(c.title_principals))
