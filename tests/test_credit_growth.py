@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from marquee.operators import pairs
+from marquee.operators.graph import membership_components
 from marquee.plans import collaboration
 from marquee.sources.catalogue import Catalogue
 
@@ -11,6 +12,11 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_components_of_a_long_chain_need_few_rounds(spark):
+    chain = spark.createDataFrame([(f"p{i + j:03}", f"t{i}") for i in range(100) for j in (0, 1)], "p string, t string")
+    assert {r.component for r in membership_components(chain, "p", "t", max_rounds=8).collect()} == {"p000"}
+
+
 def test_tasks_follow_the_number_of_pairs(spark, monkeypatch):
     monkeypatch.setattr(pairs, "PAIRS_PER_TASK", 10)
     cast = spark.createDataFrame([("t", f"p{i}") for i in range(40)], "t string, p string")
