@@ -17,6 +17,9 @@ from marquee.operators.joins import hot_list, split_hot_key_join
 from marquee.operators.ranking import top_k_ranked
 from marquee.sources.schemas import NULL_MARKER
 
+# Credits that one task joins to their titles and counts.
+CREDITS_PER_TASK = 1_000_000
+
 
 def person_filmography(principals: DataFrame, names: DataFrame, basics: DataFrame) -> DataFrame:
     """Distinct (person, title, category) credits of catalogued people and titles."""
@@ -83,14 +86,22 @@ def credit_counts_rollup(principals: DataFrame, basics: DataFrame) -> DataFrame:
     ``level`` is 2 for a (type, category) row, 1 for a type subtotal and 0
     for the grand total; it comes from the grouping itself, so a null type
     or category in the data is never taken for a subtotal.
+
+    A person's credits become one row per (type, category) first, dealt into tasks of
+    a steady size; every level is summed from these rows and no set of people is held.
     """
-    joined = principals.select("tconst", "nconst", "category").join(
+    tasks = principals.count() // CREDITS_PER_TASK + principals.sparkSession.sparkContext.defaultParallelism
+    joined = principals.select("tconst", "nconst", "category").repartition(tasks, "tconst").join(
         basics.select("tconst", "title_type"), "tconst")
-    rolled = joined.rollup("title_type", "category").agg(
-        (F.lit(2) - F.grouping("title_type") - F.grouping("category")).cast("int").alias("level"),
-        F.count("*").alias("credits"),
-        F.count_distinct("nconst").alias("people"))
-    return rolled.select("level", "title_type", "category", "credits", "people")
+    counted = joined.groupBy("nconst", "title_type", "category").agg(F.count("*").alias("credits"))
+
+    def summed(level: int, *keys: str) -> DataFrame:
+        people = counted if level == 2 else counted.groupBy("nconst", *keys).agg(F.sum("credits").alias("credits"))
+        given = [F.col(c) if c in keys else F.lit(None).cast("string").alias(c) for c in ("title_type", "category")]
+        # Without keys an empty table would still give a row.
+        return (people.groupBy(F.lit(level).alias("level"), *keys).agg(F.sum("credits").alias("credits"), F.count("nconst").alias("people"))
+                .select("level", *given, "credits", "people"))
+    return summed(2, "title_type", "category").unionByName(summed(1, "title_type")).unionByName(summed(0))
 
 
 def profession_counts(names: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from marquee.operators import pairs
 from marquee.operators.graph import membership_components
-from marquee.plans import collaboration
+from marquee.plans import collaboration, people
 from marquee.sources.catalogue import Catalogue
 
 
@@ -27,5 +27,6 @@ def test_tasks_follow_the_number_of_pairs(spark, monkeypatch):
 
 def test_plans_move_no_more_than_they_need(spark, sf0001):
     c = Catalogue(spark, sf0001)
+    assert "Expand" not in _plan(people.credit_counts_rollup(c.title_principals, c.title_basics))
     # Titles that share too few people are dropped before any pair is shuffled.
     assert "array_intersect" in _plan(collaboration.similar_titles_by_cast(c.title_principals))
