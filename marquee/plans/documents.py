@@ -46,7 +46,7 @@ def title_documents(basics: DataFrame, ratings: DataFrame, episodes: DataFrame,
                       distinct_list_items("genres").alias("genres")))
     localised = (_cleaned(akas, "title_id", "region", "title").groupBy(F.col("title_id").alias("tconst"))
                  .agg(F.sort_array(F.collect_set(F.struct("region", "title"))).alias("names")))
-    credits = _cleaned(principals, "tconst", "ordering", "nconst", "category", "characters").distinct()
+    credits = _cleaned(principals, "tconst", "ordering", "nconst", "category", "characters")
     people = _cleaned(names, "nconst", "primary_name").groupBy("nconst").agg(F.min("primary_name").alias("primary_name"))
     credited = (split_hot_key_join(credits, people, "nconst", how="left").groupBy("tconst")
                 .agg(F.sort_array(F.collect_set(F.struct("ordering", "nconst", "primary_name", "category", "characters"))).alias("credits")))

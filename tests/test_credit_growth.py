@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 from marquee.operators import pairs
 from marquee.operators.graph import membership_components
-from marquee.plans import collaboration, people
+from marquee.plans import collaboration, documents, people
 from marquee.sources.catalogue import Catalogue
 
 
@@ -30,3 +32,5 @@ def test_plans_move_no_more_than_they_need(spark, sf0001):
     assert "Expand" not in _plan(people.credit_counts_rollup(c.title_principals, c.title_basics))
     # Titles that share too few people are dropped before any pair is shuffled.
     assert "array_intersect" in _plan(collaboration.similar_titles_by_cast(c.title_principals))
+    whole = documents.title_documents(*[c.table(name) for name in documents.DOCUMENT_TABLES])
+    assert not re.search(r"hashpartitioning\(tconst#\d+, ordering#", _plan(whole))
