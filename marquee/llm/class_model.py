@@ -30,7 +30,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.common import dealt_once, free_shuffles, read_table, spaced_words, stored
+from marquee.llm.common import dealt_once, read_table, spaced_words, stored
+from marquee.operators.lineage import free_shuffles
 
 BLOCK_WORDS = 2_000_000
 # Different words whose neighbours a task counts at once.

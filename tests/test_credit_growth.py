@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from marquee.operators import pairs
-from marquee.operators.graph import membership_components
+from marquee.operators.graph import membership_components, membership_pagerank, pagerank
 from marquee.plans import collaboration, documents, people
 from marquee.sources.catalogue import Catalogue
 
@@ -14,6 +16,22 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_pagerank_settles_in_few_rounds_with_and_without_pairs(spark):
+    # A ring of 12 people and one pair apart; p0 and p1 share two titles, p99 works alone.
+    credits = [(f"p{p % 12}", f"t{t}") for t in range(12) for p in (t, t + 1)] + [("p0", "u"), ("p1", "u"), ("q0", "v"), ("q1", "v"), ("p99", "w")]
+    people_ = sorted({p for p, _ in credits})
+    near = {p: {q for q, t in credits for r, s in credits if s == t and r == p and q != p} for p in people_}
+    want = dict.fromkeys(people_, 1 / len(people_))
+    for _ in range(300):
+        alone = sum(want[p] for p in people_ if not near[p])
+        want = {p: 0.15 / len(people_) + 0.85 * (sum(want[q] / len(near[q]) for q in near[p]) + alone / len(people_)) for p in people_}
+    edges = spark.createDataFrame([(p, q) for p in people_ for q in near[p]], "src string, dst string")
+    nodes = spark.createDataFrame([(p,) for p in people_], "node string")
+    for got in (pagerank(edges, nodes, max_rounds=25),
+                membership_pagerank(spark.createDataFrame(credits, "p string, t string"), "p", "t", max_rounds=25)):
+        assert {r.node: r.pr for r in got.collect()} == pytest.approx(want, rel=1e-3)
+
+
 def test_components_of_a_long_chain_need_few_rounds(spark):
     chain = spark.createDataFrame([(f"p{i + j:03}", f"t{i}") for i in range(100) for j in (0, 1)], "p string, t string")
     assert {r.component for r in membership_components(chain, "p", "t", max_rounds=8).collect()} == {"p000"}
