@@ -1,9 +1,10 @@
 """Near-duplicate documents by weighted MinHash.
 
-Texts become sets of five-word shingles weighted by TF-IDF.  Improved consistent
-weighted sampling draws shingles so that two texts draw the same one with a
-probability equal to their weighted Jaccard similarity.  Texts that agree on a band
-of draws are candidates; the full weighted sets decide.
+Texts become sets of five-word shingles weighted by TF-IDF: every shingle's texts are
+counted over the whole corpus, copies once.  Improved consistent weighted sampling draws
+shingles so that two texts draw the same one with a probability equal to their weighted
+Jaccard similarity.  Texts that agree on a band of draws are candidates; the full weighted
+sets decide.
 
 Within a band's bucket, texts are compared with its centres, not with each other, so
 candidates grow with the documents and not with the square of a group.  Buckets that
@@ -27,9 +28,14 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # A pair of similarity 0.8 shares one of 12 bands of 3 draws with probability 0.9998.
 BANDS, BAND_DRAWS = 12, 3
-# Shingles on a larger share of the documents than this weigh less, down to 0 for those on all.
-COMMON_SHARE = 0.05
+# Shingles whose texts are counted together, and shingles of the texts weighed together.
 BLOCK_SHINGLES = 1_000_000
+# A text that shares its smallest shingle with earlier ones in two of so many orders passes for a copy.
+COPY_ORDERS = 4
+# Texts are compared with further centres while at least one pair in so many is alike.
+MANY_ALIKE = 50
+# Pairs with the same centre that are compared in one place.
+CENTRE_PAIRS = 2_000
 # Draws are made for so many shingles at once, which stay in the processor's cache.
 DRAW_SHINGLES = 30_000
 # Texts whose shingles are in memory together.
@@ -96,41 +102,75 @@ def weighted_draws(shingles: np.ndarray, weights: np.ndarray, starts: np.ndarray
     return drawn
 
 
-def common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes of shingles on over ``COMMON_SHARE`` of the documents, and their IDF weights below 1.
+def _smallest(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Number of shingles per text, and the smallest one in each of ``COPY_ORDERS`` orders."""
+    for frame in frames:
+        found = [shingle_counts(text)[0] for text in frame.pop("text")]
+        frame["size"] = [len(shingles) for shingles in found]
+        frame["smallest"] = [np.array([_mixed(shingles * _ODD + np.uint64(i)).min() for i in range(COPY_ORDERS)], np.uint64).view(np.int64)
+                             if len(shingles) else np.zeros(0, np.int64) for shingles in found]
+        yield frame
 
-    Of documents with the same smallest shingle, copies of one text mostly, one per
-    block counts: a text does not become common by being copied.  Blocks report
-    shingles from 40% of the share on.  There are at most a text's mean number of
-    shingles divided by the share, whatever the number of documents.
+
+def _distinct_shingles(texts: pd.DataFrame) -> tuple[list, np.ndarray, np.ndarray]:
+    """``shingle_counts`` of every text, all their distinct shingles in order, and where each text's are among these."""
+    found = [shingle_counts(text) for text in texts["text"]]
+    return found, *np.unique(np.concatenate([np.zeros(0, np.uint64), *(shingles for shingles, _ in found)]), return_inverse=True)
+
+
+def _sum_texts(lists: pd.DataFrame) -> pd.DataFrame:
+    """Replace each block's numbers of texts with a shingle by the sums over all blocks."""
+    _, place = np.unique(np.frombuffer(b"".join(lists["shingles"]), np.uint32), return_inverse=True)
+    sums = np.bincount(place, np.frombuffer(b"".join(lists["texts"]), np.uint32))[place].astype(np.uint32)
+    ends = np.cumsum([len(shingles) // 4 for shingles in lists["shingles"]])
+    return pd.DataFrame({"block": lists["block"], "part": lists["part"], "texts": [t.tobytes() for t in np.split(sums, ends[:-1])]})
+
+
+def sketched(docs: DataFrame) -> DataFrame:
+    """Weighted shingle sets and band keys of ``docs`` (text and other columns, which stay).
+
+    A shingle's weight is (1 + log10 of its count in the text) times its IDF over all
+    texts: 1 if one text has it, near 0 if all have it.  Texts are dealt to blocks.  Each
+    block lists its distinct shingles, the lists are added up by ranges of shingles, and
+    every block gets the sums back in the order of its list.  Within a range 32 bits tell
+    shingles apart: of a million, one in 4,000 is taken for another.
+
+    A text does not make its shingles common by being copied: copies, exact or near, are
+    told by their smallest shingles (``COPY_ORDERS``) and count once.
     """
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def result():
-            shingles, counts = np.unique(np.concatenate(list(seen.values())), return_counts=True)
-            often = counts >= max(2, 0.4 * COMMON_SHARE * len(seen))
-            return pd.DataFrame({"shingle": np.r_[shingles[often].view(np.int64), 0], "docs": np.r_[counts[often], 0],
-                                 "all": np.r_[np.zeros(often.sum(), np.int64), len(seen)]})
-
-        seen, size = {}, 0
-        for frame in frames:
-            for text in frame["text"]:
-                shingles, _ = shingle_counts(text)
-                if len(shingles) and seen.setdefault(int(shingles[0]), shingles) is shingles:
-                    size += len(shingles)
-                    if size >= BLOCK_SHINGLES:
-                        yield result()
-                        seen, size = {}, 0
-        if seen:
-            yield result()
-
-    counted = stored(docs.select("text").mapInPandas(count, "shingle long, docs long, all long")
-                     .groupBy("shingle").agg(F.sum("docs").alias("docs"), F.sum("all").alias("all")), "common-shingles")
-    total = counted.agg(F.sum("all")).first()[0] or 0
-    common = counted.where(F.col("docs") > max(2, COMMON_SHARE * total)).select("shingle", "docs").toPandas()
-    shingles = common["shingle"].to_numpy(np.int64).view(np.uint64)
-    weights = np.log(np.maximum(total / common["docs"].to_numpy(float), 1.05)) / np.log(1 / COMMON_SHARE)
-    order = np.argsort(shingles)
-    return shingles[order], weights[order]
+    given = docs.withColumn("__text_key", F.xxhash64(*docs.columns))
+    sizes = stored(given.select("__text_key", "text").mapInPandas(_smallest, "__text_key long, size long, smallest array<bigint>"), "text-sizes")
+    counted = stored(sizes.select("__text_key", F.explode("smallest").alias("shingle")).groupBy("shingle").agg(F.min("__text_key").alias("__text_key"))
+                     .groupBy("__text_key").count().where(F.col("count") > COPY_ORDERS - 2).select("__text_key"), "counted-texts")
+    total = max(1, counted.count())
+    blocks = (sizes.agg(F.sum("size")).first()[0] or 0) // BLOCK_SHINGLES + 1
+    range_bits = max(1, int(blocks - 1).bit_length())
+    block = F.pmod("__text_key", F.lit(blocks)).alias("__block")
+
+    def listed(texts: pd.DataFrame, counted_texts: pd.DataFrame) -> pd.DataFrame:
+        found, shingles, place = _distinct_shingles(texts)
+        counts = texts["__text_key"].isin(counted_texts["__text_key"]) & ~texts["__text_key"].duplicated()
+        having = np.bincount(place, np.repeat(counts.to_numpy(float), [len(own) for own, _ in found]), len(shingles)).astype(np.uint32)
+        parts, starts = np.unique(shingles >> np.uint64(64 - range_bits), return_index=True)
+        low = ((shingles << np.uint64(range_bits)) >> np.uint64(32)).astype(np.uint32)
+        ends = [*starts[1:], len(shingles)]
+        return pd.DataFrame({"block": texts["__block"].iloc[0] if len(texts) else 0, "part": parts.astype(np.int64),
+                             "shingles": [low[a:b].tobytes() for a, b in zip(starts, ends)],
+                             "texts": [having[a:b].tobytes() for a, b in zip(starts, ends)]})
+
+    def sketch(texts: pd.DataFrame, sums: pd.DataFrame) -> pd.DataFrame:
+        found, _, place = _distinct_shingles(texts)
+        having = np.frombuffer(b"".join(sums.sort_values("part")["texts"]), np.uint32)
+        rarity = (np.log((total + 1) / np.maximum(having, 1)) / np.log(total + 1))[place]
+        return _sketch(texts.drop(columns=["text", "__text_key", "__block"]), found, rarity)
+
+    dealt = given.select("*", block).groupBy("__block")
+    lists = dealt.cogroup(counted.select("*", block).groupBy("__block")).applyInPandas(
+        listed, "block long, part long, shingles binary, texts binary")
+    sums = lists.groupBy("part").applyInPandas(_sum_texts, "block long, part long, texts binary")
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text")
+    return dealt.cogroup(sums.groupBy("block")).applyInPandas(
+        sketch, f"{fields}, node binary, bands array<bigint>, shingles binary, weights binary")
 
 
 def _bands(texts: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
@@ -143,37 +183,26 @@ def _bands(texts: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def _sketcher(common):
-    def weighted(text: str | None) -> tuple:
-        """(shingles, weights, node): node is a fingerprint of the shingles and their counts."""
-        known, lower = common.value
-        shingles, counts = shingle_counts(text)
-        if not len(shingles):
-            return shingles, counts, None
-        weights = 1 + np.log10(counts)
-        if len(known):
-            at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
-            weights = np.where(known[at] == shingles, weights * lower[at], weights)
+def _sketch(frame: pd.DataFrame, found: list[tuple[np.ndarray, np.ndarray]], rarity: np.ndarray) -> pd.DataFrame:
+    """Add node, bands, shingles and weights to ``frame``: node is a fingerprint of a text's shingles and their counts."""
+    nodes, sets, weights, end = [], [], [], 0
+    bands, waiting, size = [np.zeros(0, np.int64)] * len(found), [], 0
+    for i, (shingles, counts) in enumerate(found):
         many = counts.astype(np.uint64)
-        return shingles, weights, np.array([(_mixed(shingles + many) * _ODD).sum(), _mixed(shingles * _ODD ^ many).sum()], np.uint64).tobytes()
-
-    def sketch(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in (whole.iloc[i:i + SKETCH_TEXTS].copy() for whole in frames for i in range(0, max(1, len(whole)), SKETCH_TEXTS)):
-            found = [weighted(text) for text in frame.pop("text")]
-            bands, waiting, size = [np.zeros(0, np.int64)] * len(found), [], 0
-            for i, (shingles, _, node) in enumerate(found):
-                if node:
-                    waiting.append(i)
-                    size += len(shingles)
-                if waiting and (size >= DRAW_SHINGLES or i == len(found) - 1):
-                    for j, keys in zip(waiting, _bands([found[k][:2] for k in waiting])):
-                        bands[j] = keys
-                    waiting, size = [], 0
-            frame["node"], frame["bands"] = [node for _, _, node in found], bands
-            frame["shingles"] = [(shingles >> np.uint64(32)).astype(np.uint32).tobytes() for shingles, _, _ in found]
-            frame["weights"] = [np.clip(np.round(weights * 32), 1, 255).astype(np.uint8).tobytes() for _, weights, _ in found]
-            yield frame
-    return sketch
+        nodes.append(np.array([(_mixed(shingles + many) * _ODD).sum(), _mixed(shingles * _ODD ^ many).sum()], np.uint64).tobytes()
+                     if len(shingles) else None)
+        own = (1 + np.log10(counts)) * rarity[end:end + len(shingles)]
+        end += len(shingles)
+        sets.append((shingles >> np.uint64(32)).astype(np.uint32).tobytes())
+        weights.append(np.clip(np.round(own * 32), 1, 255).astype(np.uint8).tobytes())
+        if len(shingles):
+            waiting.append((i, shingles, own))
+            size += len(shingles)
+        if waiting and (size >= DRAW_SHINGLES or i == len(found) - 1):
+            for (j, _, _), keys in zip(waiting, _bands([text[1:] for text in waiting])):
+                bands[j] = keys
+            waiting, size = [], 0
+    return frame.assign(node=nodes, bands=bands, shingles=sets, weights=weights)
 
 
 def similarity(a: bytes, a_weights: bytes, b: bytes, b_weights: bytes) -> float:
@@ -193,9 +222,16 @@ def _verify(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The (node, centre) rows of ``pairs`` whose full shingle sets are similar."""
-    its = sets.select(F.col("node").alias("centre"), F.col("shingles").alias("its_shingles"), F.col("weights").alias("its_weights"))
-    return pairs.join(sets, "node").join(its, "centre").mapInPandas(_verify, "node binary, centre binary")
+    """The (node, centre) rows of ``pairs`` whose full shingle sets are similar.
+
+    A centre of many pairs is sent to several places, each of which compares a part of them.
+    """
+    busy = pairs.groupBy("centre").agg(F.ceil(F.count("*") / CENTRE_PAIRS).alias("places")).where("places > 1")
+    places = F.coalesce("places", F.lit(1))
+    its = (sets.select(F.col("node").alias("centre"), F.col("shingles").alias("its_shingles"), F.col("weights").alias("its_weights"))
+           .join(busy, "centre", "left").withColumn("place", F.explode(F.sequence(F.lit(0).cast("long"), places - 1))).drop("places"))
+    placed = pairs.join(busy, "centre", "left").select("node", "centre", F.pmod(F.xxhash64("node"), places).alias("place"))
+    return placed.join(sets, "node").join(its, ["centre", "place"]).mapInPandas(_verify, "node binary, centre binary")
 
 
 def _near_classes(sketches: DataFrame) -> DataFrame:
@@ -205,22 +241,43 @@ def _near_classes(sketches: DataFrame) -> DataFrame:
     members = stored(members.join(shared, "band"), "band-members")
     # The text that the others were made from shares the most bands with the most texts.
     typical = members.groupBy("node").agg(F.sum(F.log2("size")).alias("typical"))
-    ranked = members.join(typical, "node")
-    centres = (ranked.groupBy("band").agg(F.max(F.struct("typical", "node"))["node"].alias("a"), F.min("node").alias("b"), F.max("node").alias("c"))
-               .select("band", F.explode(F.array_distinct(F.array("a", "b", "c"))).alias("centre")))
-    pairs = stored(members.join(centres, "band").where("node != centre")
-                   .select(F.least("node", "centre").alias("node"), F.greatest("node", "centre").alias("centre")).distinct(), "candidates")
-    wanted = pairs.select("node").union(pairs.select("centre")).distinct()
-    sets = stored(sketches.join(wanted, "node", "left_semi").groupBy("node")
+    members = stored(members.drop("size").join(typical, "node"), "typical-members")
+    sets = stored(sketches.join(typical, "node", "left_semi").groupBy("node")
                   .agg(F.first("shingles").alias("shingles"), F.first("weights").alias("weights")), "shingle-sets")
-    labels = components(_compared(pairs, sets))
-    named = members.join(labels, "node", "left").select("band", "node", F.coalesce("label", "node").alias("label"))
+    # Each text is compared with one centre first.  Texts that this puts in one class need not meet again.
+    centres = members.groupBy("band").agg(F.max(F.struct("typical", "node")).alias("centre"))
+    closest = stored(members.join(centres, "band").groupBy("node").agg(F.max("centre")["node"].alias("centre")).where("node != centre"), "closest")
+    labels = components(_compared(closest, sets))
+    turn, compared, found = 0, 1, 1
+    # While many are alike, other centres join more classes.  What is left then is for the exact search.
+    while found * MANY_ALIKE > compared:
+        named = _named(members, labels)
+        text, order = F.struct("node", "label"), F.xxhash64("node", F.lit(turn))
+        centres = (named.groupBy("band").agg(F.max(F.struct("typical", "node", "label")).alias("a"), F.min_by(text, order).alias("b"),
+                                             F.max_by(text, order).alias("c"))
+                   .select("band", F.explode(F.array_distinct(F.array(F.struct("a.node", "a.label"), "b", "c"))).alias("its")))
+        pairs = stored(named.join(centres, "band").where("label != its.label")
+                       .select(F.least("node", "its.node").alias("node"), F.greatest("node", "its.node").alias("centre")).distinct(), "candidates")
+        links = stored(_labelled(_compared(pairs, sets), named.select("node", "label").distinct()), "centre-links")
+        labels = _joined_classes(labels, links)
+        turn, compared, found = turn + 1, pairs.count(), links.count()
+    named = _named(members, labels)
     mixed = named.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("size"))
     unsure = named.join(mixed.where("low != high and size > 3"), "band", "left_semi").select("node", "label").distinct()
-    # Bands of up to three texts are done: each of their texts was compared with the others.
+    # Bands of up to three texts are done: each of their texts was compared with the others, or is in their class.
     return _joined_classes(labels, stored(_links_between(unsure, sets), "links-between"))
 
 
+def _named(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """``members`` with their label; a text without a class is its own."""
+    return members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+
+
+def _labelled(links: DataFrame, texts: DataFrame) -> DataFrame:
+    """``links`` with the labels of both ends, from ``texts`` (node, label)."""
+    return links.join(texts, "node").join(texts.select(F.col("node").alias("centre"), F.col("label").alias("its_label")), "centre")
+
+
 def _postings(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in (whole.iloc[i:i + SKETCH_TEXTS] for whole in frames for i in range(0, len(whole), SKETCH_TEXTS)):
         weights = [np.frombuffer(w, np.uint8) for w in frame["weights"]]
@@ -255,8 +312,7 @@ def _links_between(texts: DataFrame, sets: DataFrame) -> DataFrame:
     alike = (F.col("label") != F.col("its_label")) & (F.least("left", "its_left") >= needed)
     pairs = stored(others.join(its, "shingle").where(alike)
                    .select(F.least("node", "centre").alias("node"), F.greatest("node", "centre").alias("centre")).distinct(), "pairs-between")
-    found = _compared(pairs, sets)
-    return (found.join(texts, "node").join(texts.select(F.col("node").alias("centre"), F.col("label").alias("its_label")), "centre"))
+    return _labelled(_compared(pairs, sets), texts)
 
 
 def _joined_classes(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -296,10 +352,9 @@ def near_copies(docs: DataFrame) -> DataFrame:
     Texts without words (null, empty, signs only) are alone.  Returns doc_id,
     class_id, class_size, kept (true for the document that stays) and __key.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(common_shingles(docs))
-    given = docs.select("doc_id", row_key(docs["doc_id"], docs["text"]).alias("__key"), "text")
-    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in given.schema if f.name != "text")
-    sketches = stored(given.mapInPandas(_sketcher(sent), f"{fields}, node binary, bands array<bigint>, shingles binary, weights binary"), "sketches")
+    # As text, since whole numbers beside a null lose digits in pandas.
+    given = docs.select(F.col("doc_id").cast("string"), row_key(docs["doc_id"], docs["text"]).alias("__key"), "text")
+    sketches = stored(sketched(given).withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType)), "sketches")
     labels = _near_classes(sketches)
     # A text without words is a class of its own, told apart by its row key.
     named = stored(sketches.select("doc_id", "__key", "node").join(labels, "node", "left")

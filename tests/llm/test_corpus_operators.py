@@ -10,6 +10,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -102,6 +103,44 @@ def test_near_copies(spark, texts):
     assert kept.columns == docs.columns and kept.count() == sum(r.kept for r in rows)
 
 
+@pytest.mark.parametrize("block_shingles", [1_000_000, 700])
+def test_every_shingle_is_weighed_by_its_number_of_texts(spark, monkeypatch, block_shingles):
+    monkeypatch.setattr(near_copies, "BLOCK_SHINGLES", block_shingles)
+    rng, common, rare = random.Random(8), "a line on every second page", "a line that only three pages have"
+    texts, smallest = [], set()
+    while len(texts) < 80:
+        i = len(texts)
+        text = " ".join(str(rng.random()) for _ in range(50)) + (" " + common if i % 2 else "") + (" " + rare if i < 3 else "")
+        own = set(next(near_copies._smallest([pd.DataFrame({"text": [text]})]))["smallest"][0])
+        if not own & smallest:
+            texts.append(text)
+            smallest |= own
+    having = Counter(s for t in texts for s in near_copies.shingle_counts(t)[0].tolist())
+    assert {1, 3, 40} <= set(having.values())
+    # Copies of a text do not make its shingles common.
+    rows = near_copies.sketched(spark.createDataFrame(list(enumerate([*texts, *[texts[5]] * 30, None])), "doc_id long, text string").repartition(7)).collect()
+    assert len(rows) == 111
+    for r in rows:
+        shingles, counts = near_copies.shingle_counts(texts[r.doc_id if r.doc_id < 80 else 5] if r.doc_id < 110 else None)
+        expected = [32 * (1 + np.log10(c)) * np.log(81 / having[s]) / np.log(81) for s, c in zip(shingles.tolist(), counts)]
+        assert np.allclose(np.frombuffer(r.weights, np.uint8), np.maximum(1, np.round(expected)), atol=1)
+
+
+def test_a_large_class_is_compared_with_one_centre(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "CENTRE_PAIRS", 20)
+    compared, base = [], prose(300).split()
+    whole = near_copies._compared
+
+    def counting(pairs, sets):
+        compared.append(pairs.count())
+        return whole(pairs, sets)
+
+    monkeypatch.setattr(near_copies, "_compared", counting)
+    docs = table(spark, [" ".join(w if i != k else "new" for i, w in enumerate(base)) for k in range(10, 290, 2)])
+    assert {r.class_size for r in near_copies.near_copies(docs).collect()} == {140}
+    assert sum(compared) < 1.5 * 140
+
+
 def test_links_between_classes_are_all_found(spark):
     """Texts around a common passage, too unlike for one class, with some similar pairs among them."""
     rng = np.random.default_rng(3)
