@@ -111,19 +111,33 @@ def fit_severity(graded: DataFrame, least_texts: int = 5, least_lift: float = 20
         number = sent.value
         for frame in frames:
             yield pd.DataFrame({"label": frame["label"], "family": [family(text) for text in frame["text"]], "found": [
-                [number[f] for f in text_features(text) & number.keys()] for text in frame["text"]]})
+                np.array([number[f] for f in text_features(text) & number.keys()], np.int32).tobytes() for text in frame["text"]]})
 
-    rows = stored(graded.mapInPandas(lookup, "label int, family long, found array<int>"), "graded-features")
+    rows = stored(graded.mapInPandas(lookup, "label int, family long, found binary"), "graded-features")
     harmful = F.col("label") > 0
     texts = rows.select("family", harmful.alias("bad")).distinct().groupBy().agg(F.count_if("bad"), F.count_if(~F.col("bad"))).first()
-    counts = (rows.select("family", harmful.alias("bad"), F.explode("found").alias("feature")).distinct().groupBy("feature")
-              .agg(F.count_if("bad").alias("bad"), F.count_if(~F.col("bad")).alias("good")).toPandas())
+    width = len(often)
+
+    def tally(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Families with each feature, harmless and harmful ones apart; a family's texts follow each other."""
+        families, latest = np.zeros((2, width), np.int64), np.full((2, width), -1, np.int64)
+        for frame in frames:
+            for label, its_family, found in zip(frame["label"], frame["family"], frame["found"]):
+                bad, features = int(label > 0), np.frombuffer(found, np.int32)
+                new = features[latest[bad, features] != its_family]
+                latest[bad, new] = its_family
+                families[bad, new] += 1
+        used = np.flatnonzero(families.any(axis=0))
+        yield pd.DataFrame({"feature": used, "bad": families[1, used], "good": families[0, used]})
+
+    counts = (rows.repartition("family").sortWithinPartitions("family").mapInPandas(tally, "feature long, bad long, good long")
+              .groupBy("feature").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).toPandas())
     lift = (counts["bad"] / max(1, texts[0])) / ((counts["good"] + 0.5) / max(1, texts[1]))
     kept = np.sort(counts["feature"][(lift >= least_lift) & (counts["bad"] >= least_texts)].to_numpy(np.int64))
 
     def narrow(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            found = [np.flatnonzero(np.isin(kept, f)).astype(np.int32).tobytes() for f in frame["found"]]
+            found = [np.flatnonzero(np.isin(kept, np.frombuffer(f, np.int32))).astype(np.int32).tobytes() for f in frame["found"]]
             yield pd.DataFrame({"label": frame["label"], "found": found})
 
     marked = rows.mapInPandas(narrow, "label int, found binary").toPandas()
@@ -143,17 +157,18 @@ def grade_texts(docs: DataFrame, model: SeverityModel) -> DataFrame:
     Null and empty texts have no features and are harmless.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
+    at = [name.lower() for name in docs.columns].index("text")
 
     def grade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chances = [sent.value.at_least(text.as_py()) for text in batch["__text"]]
-            # All other columns pass as they are.
-            yield pa.record_batch([*batch.columns[:-1], pa.array([float(c.sum()) for c in chances], pa.float64()),
+            chances = [sent.value.at_least(text.as_py()) for text in batch.column(at)]
+            # All given columns pass as they are.
+            yield pa.record_batch([*batch.columns, pa.array([float(c.sum()) for c in chances], pa.float64()),
                                    pa.array([bool(c[0] >= TOXIC_AT) for c in chances], pa.bool_())],
-                                  [*batch.schema.names[:-1], "__severity", "__toxic"])
+                                  [*batch.schema.names, "__severity", "__toxic"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.select("*", docs["text"].alias("__text")).mapInArrow(grade, f"{fields}, __severity double, __toxic boolean")
+    return docs.mapInArrow(grade, f"{fields}, __severity double, __toxic boolean")
 
 
 def toxic_labels(labels: DataFrame) -> DataFrame:

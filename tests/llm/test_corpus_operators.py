@@ -234,6 +234,13 @@ def test_toxicity_finds_abusive_words_and_their_forms(spark):
     assert toxicity.fit_severity(spark.createDataFrame([], "doc_id long, text string, label int")).at_least("x")[0] < 0.01
 
 
+def test_texts_are_sent_once_to_be_graded(spark):
+    docs = table(spark, [prose(20), None])
+    graded = toxicity.grade_texts(docs, toxicity.SeverityModel({}, np.array([40.0])))
+    sent = graded._jdf.queryExecution().optimizedPlan().children().head().output()
+    assert sent.size() == len(docs.columns) and graded.count() == 2
+
+
 def test_rare_abusive_words_count_however_many_texts_are_toxic(spark):
     # "grobian" and "lumpazi" are made up as abusive words for this test.
     bad = [prose(20) + (" lumpazi" if i < 12 else " grobian") for i in range(1500)]
