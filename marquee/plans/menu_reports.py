reports_from_raw_dumps: parse each dump once and count rows while writing

Symptom: Eight reports over six text dumps parsed the same text again and again: titles five times, people and credits three times each. Every written report was then read back only to count its rows.
Evidence: On 0.09 GB of tables the job read 14,275,408 rows, writing the dumps included, and took 682 CPU seconds a GB; titles, people and credits took most of the parsing.
Fix: What several reports or joins need of titles, people and actors' credits is parsed once and kept on the executors' disks until all reports are written. Rows are counted by the write itself.
Effect: at 1 GB of input CPU 1884 -> 893 s, shuffle 1.66 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 12.37 -> 6.71 GB, longest task 46 -> 8 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 6084 -> 3669 s, shuffle 9.87 -> 9.87 GB, spill 0.00 -> 0.00 GB, read 74.29 -> 40.31 GB, longest task 27 -> 25 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1591 -> 920 s, shuffle 1.54 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 12.37 -> 6.63 GB, longest task 30 -> 10 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -19,6 +19,9 @@ from marquee.functions.years import decade_index
 from marquee.operators.joins import split_hot_key_join
 from marquee.operators.ranking import top_k, top_n_per_group
 
+# The category whose credits report 4 lists.
+ROLE_CATEGORY = "actor"
+
 
 def titles_in_region(akas: DataFrame, region: str = "UA") -> DataFrame:
     """Report 1: localised titles whose region equals ``region`` exactly.
@@ -60,7 +63,7 @@ def credits_with_names(principals: DataFrame, names: DataFrame, basics: DataFram
 
 
 def actor_roles(principals: DataFrame, names: DataFrame, basics: DataFrame,
-                category: str = "actor") -> DataFrame:
+                category: str = ROLE_CATEGORY) -> DataFrame:
     """Report 4: every credit of one exact category with name, characters and title."""
     credits = principals.where(F.col("category") == F.lit(category))
     return (credits_with_names(credits, names, basics)
@@ -155,6 +158,15 @@ MENU = {
     8: ("top_rated_by_genre_string", lambda c: top_rated_by_genre_string(c.title_basics, c.title_ratings)),
 }
 
+# Table -> the part of it that all reports together need, for the tables they read several times.
+MENU_PARTS = {
+    "title_basics": lambda basics: basics.select("tconst", "title_type", "primary_title", "start_year", "end_year",
+                                                 "runtime_minutes", "genres"),
+    "name_basics": lambda names: names.select("nconst", "primary_name", "birth_year"),
+    "title_principals": lambda principals: (principals.where(F.col("category") == F.lit(ROLE_CATEGORY))
+                                            .select("tconst", "nconst", "category", "characters")),
+}
+
 
 # Each report's result in SQL over tables named as in the catalogue, for
 # cross-checking the DataFrame plans on another engine.

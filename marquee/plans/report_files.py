@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from types import SimpleNamespace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,7 +23,7 @@ from marquee.plans import menu_reports
 from marquee.sources.catalogue import Catalogue
 from marquee.sources.csv_sink import read_csv, write_csv
 from marquee.sources.files import delete, exists, is_complete, rename
-from marquee.sources.schemas import NULL_MARKER
+from marquee.sources.schemas import DUMP_FILES, NULL_MARKER
 
 
 def write_report(spark: SparkSession, df: DataFrame, path: str,
@@ -74,16 +76,27 @@ def reports_from_dumps(spark: SparkSession, dumps: str, out_root: str, null_mark
     them exists.  Without a ``null_marker`` unknown values stay in text columns as the
     dumps spell them, and reports group by that text.  Returns one row per report: its
     number, name, the rows written and how many of them hold the text ``\\N``.
+
+    Parsing text costs more than most reports.  What several reports or joins read is
+    therefore parsed once and kept on the executors' disks until all are written.
     """
     out_root = out_root.rstrip("/")
     taken = [f"{out_root}/task{number}" for number in menu_reports.MENU if exists(spark, f"{out_root}/task{number}")]
     if taken:
         raise FileExistsError(f"already there: {', '.join(taken)}")
     catalogue, rows = Catalogue(spark, dumps, "tsv", null_marker=null_marker), []
-    for number, (name, build) in sorted(menu_reports.MENU.items()):
-        report = build(catalogue)
-        written = write_report(spark, report, f"{out_root}/task{number}")
-        texts = [f.name for f in report.schema if isinstance(f.dataType, T.StringType)]
-        marked = F.greatest(*[F.coalesce(F.col(c) == NULL_MARKER, F.lit(False)) for c in texts], F.lit(False))
-        rows.append((number, name, *written.agg(F.count("*"), F.count(F.when(marked, 1))).first()))
+    held = {name: part(getattr(catalogue, name)).persist(StorageLevel.DISK_ONLY)
+            for name, part in menu_reports.MENU_PARTS.items()}
+    tables = SimpleNamespace(**{name: held.get(name, getattr(catalogue, name)) for name in DUMP_FILES})
+    try:
+        for number, (name, build) in sorted(menu_reports.MENU.items()):
+            report, counts = build(tables), Observation()
+            texts = [f.name for f in report.schema if isinstance(f.dataType, T.StringType)]
+            marked = F.greatest(*[F.coalesce(F.col(c) == NULL_MARKER, F.lit(False)) for c in texts], F.lit(False))
+            counted = report.observe(counts, F.count(F.lit(1)).alias("rows"), F.count(F.when(marked, 1)).alias("marked"))
+            write_report(spark, counted, f"{out_root}/task{number}")
+            rows.append((number, name, counts.get["rows"], counts.get["marked"]))
+    finally:
+        for table in held.values():
+            table.unpersist()
     return spark.createDataFrame(rows, "report int, name string, row_count long, marker_rows long")

@@ -12,12 +12,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee import jobs
-from marquee.plans import linking, merging, refresh, relational
+from marquee.plans import linking, merging, refresh, relational, report_files
 from marquee.plans.changes import table_changes
 from marquee.plans.documents import DOCUMENT_TABLES, sync_title_documents, title_documents
 from marquee.plans.region_catalogues import write_region_catalogues
 from marquee.plans.report_files import reports_from_dumps
 from marquee.sources.catalogue import Catalogue
+from marquee.sources.csv_sink import write_csv
 from marquee.sources.releases import current_release
 
 
@@ -153,6 +154,38 @@ def test_reports_from_dumps_never_touch_a_written_folder(spark, home):
     assert os.listdir(home) == ["task8"]
 
 
+# Made-up dumps: unknown values, a repeated credit and title key, a credit without its person.
+DUMPS = {
+    "title.basics.tsv": ["tt1\tmovie\tOne\tOne\t0\t1990\t1995\t130\tDrama", "tt2\tmovie\t\\N\tTwo\t0\t1990\t\\N\t\\N\t\\N",
+                         "tt3\tmovie\tThree\tThree\t0\t1990\t1995\t10\tDrama", "tt3\tmovie\tThree\tThree\t0\t1990\t1995\t10\tDrama"],
+    "title.akas.tsv": ["tt1\t1\t\\N\tUA\t\\N\t\\N\t\\N\t0", "tt1\t2\tOne\t\\N\t\\N\t\\N\t\\N\t0"],
+    "name.basics.tsv": ["nm1\tAnn\t1850\t\\N\t\\N\t\\N", "nm2\t\\N\t1899\t\\N\t\\N\t\\N", "nm3\tBob\t\\N\t\\N\t\\N\t\\N"],
+    "title.principals.tsv": ["tt1\t1\tnm1\tactor\t\\N\t[\"A\"]", "tt1\t1\tnm1\tactor\t\\N\t[\"A\"]", "tt2\t1\tnm3\tactor\t\\N\t[\"B\"]",
+                             "tt3\t1\tnm3\tactor\t\\N\t[\"B\"]", "tt1\t2\tnm9\tactor\t\\N\t\\N", "tt1\t3\tnm2\tdirector\t\\N\t\\N"],
+    "title.episode.tsv": ["tt2\ttt1\t1\t\\N"],
+    "title.ratings.tsv": ["tt1\t7.5\t10", "tt2\t8.5\t10"]}
+
+
+def test_reports_parse_a_dump_once_and_count_rows_as_they_write(spark, home, monkeypatch):
+    plans = []
+
+    def write_only(spark, df, path):
+        plans.append(df._jdf.queryExecution().withCachedData().toString())
+        write_csv(df, path)
+
+    monkeypatch.setattr(report_files, "write_report", write_only)
+    for folder, filled, want in (("some", True, [(1, 1), (2, 1), (1, 0), (5, 1), (2, 1), (1, 1), (1, 0), (2, 1)]), ("none", False, [(0, 0)] * 8)):
+        os.makedirs(f"{home}/{folder}")
+        for name, lines in DUMPS.items():
+            with open(f"{home}/{folder}/{name}", "w") as f:
+                f.write("\n".join(["header", *(lines if filled else [])]) + "\n")
+        got = reports_from_dumps(spark, f"{home}/{folder}", f"{home}/{folder}-reports").collect()
+        assert [(r.row_count, r.marker_rows) for r in got] == want
+        assert not spark.sparkContext._jsc.getPersistentRDDs(), "nothing stays on the executors"
+    assert all("InMemoryRelation" in plans[n - 1] for n in (2, 3, 4, 6, 7, 8))
+    assert not re.search(r"(?m)^\W*Relation .*csv", plans[3]), "people, titles and credits are joined from what was parsed"
+
+
 def test_jobs_go_on_in_the_same_folder(spark, sf0001, home):
     reports = jobs.run_run_all_reports(spark, sf0001, f"{home}/reports").collect()
     written = {n: os.stat(f"{home}/reports/{n}/_SUCCESS").st_mtime_ns for n in os.listdir(f"{home}/reports")}
