sync_title_documents: send named credits to their titles as plain rows

Symptom: Comparing two deliveries shuffled eleven times the size of the tables, and most of it was credits.
Evidence: On 0.09 GB of tables 993 MB were shuffled. After credits get their people's names, each delivery sent them on as 238 MB of lists that mostly held a single credit. The busiest people were also looked for once per delivery, with slightly different answers, so that even an unchanged credit table was shuffled twice.
Fix: Credits are dealt by title first and gathered there, which takes 178 MB per delivery. The busiest people are looked for once, in the new delivery, and serve both.
Effect: at 1 GB of input CPU 1455 -> 1450 s, shuffle 10.12 -> 7.99 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 2.69 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 378 -> 454 MB; at 6 GB of input CPU 7065 -> 5552 s, shuffle 60.07 -> 48.47 GB, spill 23.86 -> 8.65 GB, read 18.95 -> 16.09 GB, longest task 29 -> 23 s, peak JVM execution memory of a task 656 -> 656 MB; with hot keys, at 1 GB of input CPU 1481 -> 1279 s, shuffle 9.41 -> 7.55 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 2.56 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 378 -> 454 MB.

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.functions.text import distinct_list_items, null_if_marker
-from marquee.operators.joins import split_hot_key_join
+from marquee.operators.joins import hot_list, split_hot_key_join
 
 NAMES = "array<struct<region:string,title:string>>"
 CREDITS = "array<struct<ordering:int,nconst:string,primary_name:string,category:string,characters:string>>"
@@ -29,7 +29,7 @@ def _single(df: DataFrame, *columns: str) -> DataFrame:
 
 
 def title_documents(basics: DataFrame, ratings: DataFrame, episodes: DataFrame, akas: DataFrame, principals: DataFrame,
-                    names: DataFrame) -> DataFrame:
+                    names: DataFrame, busy: Sequence[str] | None = None) -> DataFrame:
     """One row per title with its rating, place in a series, localised names and credits.
 
     ``genres`` holds each single genre once, in stored order; ``names`` the distinct
@@ -39,7 +39,9 @@ def title_documents(basics: DataFrame, ratings: DataFrame, episodes: DataFrame,
     rows change nothing.
 
     A list is gathered per title and no longer than the document that needs it; the few
-    people with a large share of all credits get their names by broadcast.
+    people with a large share of all credits get their names by broadcast.  ``busy`` may
+    hold their keys; by default they are looked for in ``principals``.  Named credits travel
+    to their title as plain rows, as lists of one or two of them would be larger.
     """
     titles = (basics.select("tconst", "title_type", "primary_title", "start_year", "genres").distinct()
               .select(*[null_if_marker(c).alias(c) for c in ("tconst", "title_type", "primary_title")], "start_year",
@@ -48,7 +50,7 @@ def title_documents(basics: DataFrame, ratings: DataFrame, episodes: DataFrame,
                  .agg(F.sort_array(F.collect_set(F.struct("region", "title"))).alias("names")))
     credits = _cleaned(principals, "tconst", "ordering", "nconst", "category", "characters")
     people = _cleaned(names, "nconst", "primary_name").groupBy("nconst").agg(F.min("primary_name").alias("primary_name"))
-    credited = (split_hot_key_join(credits, people, "nconst", how="left").groupBy("tconst")
+    credited = (split_hot_key_join(credits, people, "nconst", how="left", hot=busy).repartition("tconst").groupBy("tconst")
                 .agg(F.sort_array(F.collect_set(F.struct("ordering", "nconst", "primary_name", "category", "characters"))).alias("credits")))
     joined = titles
     for part in (_single(ratings, "average_rating", "num_votes"),
@@ -67,8 +69,10 @@ def sync_title_documents(spark: SparkSession, old: Mapping[str, DataFrame], new:
     ``change=added`` and ``change=changed``, and in ``change=removed`` rows with the key
     alone.  Documents are compared whole, lists included; null equals null.
     """
+    busy = hot_list(new["title_principals"], "nconst")
+
     def whole(tables: Mapping[str, DataFrame], side: str) -> DataFrame:
-        documents = title_documents(*[tables[name] for name in DOCUMENT_TABLES]).where(F.col("tconst").isNotNull())
+        documents = title_documents(*[tables[name] for name in DOCUMENT_TABLES], busy=busy).where(F.col("tconst").isNotNull())
         return documents.select("tconst", F.struct(*[c for c in documents.columns if c != "tconst"]).alias(side))
 
     differ = whole(old, "old").join(whole(new, "new"), "tconst", "full").where(~F.col("old").eqNullSafe(F.col("new")))
