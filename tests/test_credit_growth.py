@@ -57,6 +57,21 @@ def test_plans_move_no_more_than_they_need(spark, sf0001):
     assert "Exchange hashpartitioning(tconst#" in whole[gathered:travelled]
 
 
+def test_collaborations_deal_credits_by_title_once(spark, sf0001):
+    c = Catalogue(spark, sf0001)
+    plan = _plan(collaboration.person_collaboration_strength(c.title_principals, c.title_ratings))
+    assert not re.search(r"hashpartitioning\((nconst#\d+, tconst#|tconst#\d+, nconst#)", plan)
+
+
+def test_collaborations_of_odd_rows(spark):
+    """Missing keys make no pairs; repeated credits and ratings count once, a rating without a value counts as one."""
+    credits = [("t1", "b"), ("t1", "a"), ("t1", "a"), ("t1", None), ("t2", "a"), ("t2", "b"), ("t3", "a"), ("t3", "b"), ("t4", "c"), (None, "a"), (None, "b")]
+    ratings = [("t1", 7.0), ("t1", 7.0), ("t2", None), (None, 1.0)]
+    got = collaboration.person_collaboration_strength(spark.createDataFrame(credits, "tconst string, nconst string"),
+                                                      spark.createDataFrame(ratings, "tconst string, average_rating double"))
+    assert list(map(tuple, got.collect())) == [("a", "b", 3, 2, 7.0)]
+
+
 def test_busy_people_are_looked_for_once_in_two_deliveries(spark, sf0001, tmp_path, monkeypatch):
     looked = []
     monkeypatch.setattr(documents, "hot_list", lambda *args: looked.append(args) or ["nm0"])
